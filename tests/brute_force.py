@@ -10,6 +10,7 @@ import zipfile
 import zlib
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 from tidyledger.schema import DOMAIN_FIELDS, FIELDS, LEASE_COLUMNS, NUMBER_FIELDS, SALE_KEY, UPPER_CASE_FIELDS
 from tidyledger.sources.csv_scan import NULL_MARKERS
@@ -141,8 +142,9 @@ def standardized(record):
             row[name] = to_number(row[name])
         elif row[name] is not None:
             row[name] = " ".join((row[name].upper() if name in UPPER_CASE_FIELDS else row[name]).split())
-    year = row["lease_commence_date"]
-    row["lease_commence_date"] = int(year) if year is not None and year.is_integer() and abs(year) < 2**63 else None
+    if row["lease_commence_date"] is not None:
+        year = Decimal(record["lease_commence_date"])
+        row["lease_commence_date"] = int(year) if abs(year) < 2**63 and year % 1 == 0 else None
     return row | {"month_date": to_month(row["month"])}
 
 

@@ -27,8 +27,8 @@ def segment_buildings(sales: DataFrame, segments: int = 6, minimum_sales: int =
     )
     buildings = materialize(buildings.where(f"sale_count >= {minimum_sales}"), "buildings")
     scales = listed(f"struct(avg({a}) AS mean, if(min({a}) < max({a}), stddev_pop({a}), 0) AS spread)" for a in _AXES)
-    found, scales = aggregate(buildings, [], found="count(*)", scales=f"array({scales})").first()
-    if not found:
+    scales = aggregate(buildings, [], scales=f"array({scales})").first().scales
+    if not any(scale.spread for scale in scales):
         return with_columns(buildings, segment="0")
 
     point = (f"({axis} - {mean!r}D) / {spread!r}D" if spread else "0D" for axis, (mean, spread) in zip(_AXES, scales))
