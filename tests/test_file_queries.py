@@ -199,10 +199,9 @@ def test_resale_run_per_download(spark, data_dir, downloads, tmp_path):
     ]
     assert_same_rows(runs.resale_run_per_download(spark, data_dir, str(tmp_path)), expected)
 
-    manifests = {path.parent.name: json.loads(path.read_text()) for path in tmp_path.glob("manifests/*/*.json")}
-    assert {name: manifest["row_counts"] for name, manifest in manifests.items()} == {
-        f"download_id={download_id}": run.counts for download_id, run in good.items()
-    }
+    manifests = [json.loads(line) for path in tmp_path.glob("manifests/*.json") for line in path.read_text().splitlines()]
+    counts = [{"download_id": download_id, "row_counts": run.counts} for download_id, run in good.items()]
+    assert_same_rows(pick(manifests, "download_id", "row_counts"), counts)
     hashed = [{"member_path": None, "download_id": key} | row for key, run in good.items() for row in run.hashed]
     assert_same_rows(spark.read.parquet(str(tmp_path / "hashed")), hashed)
 

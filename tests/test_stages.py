@@ -92,7 +92,7 @@ def test_only_prices_strictly_outside_the_bounds_are_flagged(spark):
     assert column(flagged, "txn_id", by="txn_id") == [6, 18]
 
 
-def test_identifiers_use_the_calendar_month_and_skip_unusable_prices(spark):
+def test_identifiers_use_the_calendar_month_and_skip_unusable_prices(spark, monkeypatch):
     rows = transactions(
         {"resale_price": 400000.0},
         {"resale_price": 513578.0, "month_date": date(2016, 1, 31), "block": "12A"},
@@ -102,8 +102,9 @@ def test_identifiers_use_the_calendar_month_and_skip_unusable_prices(spark):
     )
     hashed = stages.require_distinct_hashes(stages.with_hash(stages.with_identifier(frame(spark, rows, "flat_transactions"))))
     assert column(hashed, "resale_identifier", by="txn_id") == ["S0194501T", "S0124501T", "S0004501T", None, None]
+    monkeypatch.setattr(stages, "identifier_hash", lambda _: "'same'")
     with pytest.raises(stages.HashCollisionError):
-        stages.require_distinct_hashes(hashed.selectExpr("resale_identifier", "'same' AS hashed_resale_identifier"))
+        stages.require_distinct_hashes(hashed)
 
 
 def test_each_check_can_fail(spark):

@@ -15,6 +15,7 @@ from tidyledger.operators.frames import aggregate, listed, row_hash, union_all,
 from tidyledger.operators.lookup import Lookup
 from tidyledger.operators.outliers import is_outlier, quartiles, with_bounds
 from tidyledger.operators.quantiles import summarize
+from tidyledger.operators.sizing import spread
 from tidyledger.session import run_together
 from tidyledger.storage import materialize
 
@@ -91,7 +92,7 @@ class PriceModel:
 def _with_features(sales: DataFrame) -> DataFrame:
     features = _CATEGORIES | _MEASURES
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(with_columns(sales, **features))
+    return hasher.transform(with_columns(spread(sales, by="txn_id"), **features))
 
 
 def value_later_sales(sales: DataFrame, first_year: int, model_path: str) -> DataFrame:
@@ -125,7 +126,7 @@ def review_prices(sales: DataFrame, folds: int = 3, multiplier: float = 1.5) ->
         "txn_id", "resale_price", "predicted_price AS expected_price", "resale_price / predicted_price AS price_ratio"
     )
     ratios = materialize(ratios, "ratios")
-    spread = summarize(with_columns(ratios, everything="true"), ["everything"], **quartiles("price_ratio"))
-    bounds = aggregate(with_bounds(spread, multiplier), [], low="nvl(max(lower_bound), 0)", high="nvl(max(upper_bound), 0)")
+    overall = summarize(with_columns(ratios, everything="true"), ["everything"], **quartiles("price_ratio"))
+    bounds = aggregate(with_bounds(overall, multiplier), [], low="nvl(max(lower_bound), 0)", high="nvl(max(upper_bound), 0)")
     low, high = (f"double('{bound!r}')" for bound in bounds.first())
     return with_columns(ratios, needs_review=is_outlier("price_ratio", low, high))

@@ -12,8 +12,9 @@ def has_band_format(storey_range: str) -> str:
 
 def is_descending(storey_range: str) -> str:
     """Whether both ends read as numbers and the first is greater, in any format, such as '12-10'."""
-    first, last = (parse_number(f"{end}({storey_range}, 2)") for end in ("left", "right"))
-    return f"coalesce({first} > {last}, false)"
+    first, last = (f"{end}({storey_range}, 2)" for end in ("left", "right"))
+    as_numbers = f"coalesce({parse_number(first)} > {parse_number(last)}, false)"
+    return f"if({has_band_format(storey_range)}, {first} > {last}, {as_numbers})"
 
 
 def _floor(storey_range: str, end: str) -> str:

@@ -28,6 +28,12 @@ def squeeze_spaces(text: str) -> str:
     return f"trim(regexp_replace({text}, r'{_SPACE}+', ' '))"
 
 
+def needs_squeezing(texts: Iterable[str]) -> str:
+    """One cheap test for many texts. If it is false, a plain `trim` does all that `squeeze_spaces` would."""
+    joined = f"concat_ws('|', {', '.join(texts)})"
+    return rf"({joined} RLIKE r'\A[ -~]*+[^ -~]' OR contains({joined}, '  '))"
+
+
 def strip_spaces(text: str) -> str:
     """Drop white space at the ends only."""
     return rf"regexp_replace({text}, r'\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z', '')"

@@ -54,6 +54,10 @@ class Lookup:
             matches.append("_row_salt = _table_salt")
         return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*hidden, "_row_salt", "_table_salt")
 
+    def once(self, joined: DataFrame) -> DataFrame:
+        """Make a result of `join` cheap to read many times: store it if the join shuffles."""
+        return joined if self.fits_broadcast else materialize(joined, "joined")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `table` once; see `Lookup`."""

@@ -30,6 +30,8 @@ GROUP_ROWS = Limit("spark.tidyledger.groupRows", 200_000)
 # Files and archive members are read in parts of about this size.
 PART_BYTES = Limit("spark.tidyledger.partBytes", 16 * MEBIBYTE)
 
+_BYTES_WORTH_A_TASK = MEBIBYTE // 8
+
 
 def largest_input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that `rows` reads. An unknown size counts as huge."""
@@ -40,3 +42,11 @@ def largest_input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of `rows` are so small that guarding against skew would cost more than it saves."""
     return not rows.isStreaming and largest_input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a small input out to several cores ahead of costly work per row. A large one has splits enough."""
+    if not is_small(rows):
+        return rows
+    tasks = largest_input_bytes(rows) // _BYTES_WORTH_A_TASK + 1
+    return rows.repartition(min(tasks, rows.sparkSession.sparkContext.defaultParallelism), by)

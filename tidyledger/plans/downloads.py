@@ -14,15 +14,9 @@ from tidyledger.functions.text import literals
 from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups
+from tidyledger.operators.sizing import is_small
 from tidyledger.operators.survivorship import best_rows
-from tidyledger.plans.audit import (
-    QUALITY_CHECKS,
-    ROW_COUNTS,
-    audit,
-    withdraw_manifest,
-    write_manifest,
-    write_manifests,
-)
+from tidyledger.plans.audit import QUALITY_CHECKS, ROW_COUNTS, audit, manifests, withdraw_manifest, write_manifest
 from tidyledger.plans.intake import Intake, NothingSelectedError, Selection
 from tidyledger.plans.run import Run, checked_audit
 from tidyledger.plans.zones import Zones
@@ -101,27 +95,29 @@ class Preflight:
 def run_each(downloads: DataFrame, output_dir: str, config: RunConfig) -> DataFrame:
     """Run the whole job on every download by itself, and return each one's status, counts and checks.
 
-    All runs share one plan, keyed by `download_id`. Each zone is one Parquet dataset ordered by
-    that column, so a filter on it reads a single run without a folder per run and zone.
+    All runs share one plan, keyed by `download_id`. Each zone is one Parquet dataset whose files are
+    sorted by that column, so a filter on it reads a single run, and `manifests` holds one JSON line
+    per run. A folder per run and zone would mean millions of tiny files.
     """
     preflight = Preflight(downloads, config)
     selection, terms = preflight.select(preflight.good), RunTerms.of(config).per("download_id")
     zones = Zones(selection.master, terms, reused=True)
+    run_order = ["download_id", "member_path", "source_row_number"]
 
     def write_zone(name: str) -> None:
-        zones.outputs[name].orderBy("download_id", "member_path", "source_row_number").write.parquet(
-            f"{output_dir}/{name}", mode="overwrite"
-        )
+        rows = zones.outputs[name]
+        ordered = rows.sortWithinPartitions("download_id") if is_small(rows) else rows.orderBy(*run_order)
+        ordered.write.parquet(f"{output_dir}/{name}", mode="overwrite")
 
     figures, *_ = run_together(
         downloads.sparkSession,
         [
-            partial(materialize, audit(zones, selection.sources), "audit"),
+            lambda: materialize(audit(zones, selection.sources), "audit"),
             partial(write_snapshot, selection.files, f"{output_dir}/raw"),
             *(partial(write_zone, name) for name in zones.outputs),
         ],
     )
-    write_manifests(figures, terms, f"{output_dir}/manifests")
+    manifests(figures, terms, "download_id").write.json(f"{output_dir}/manifests", mode="overwrite")
     outcome = figures.selectExpr("download_id", "source_file_count", *ROW_COUNTS, *QUALITY_CHECKS)
     return lookup(preflight.statuses.selectExpr("download_id", "status"), outcome, ["download_id"])
 

@@ -136,7 +136,7 @@ class Intake:
     def select(self, verdicts: DataFrame) -> Selection:
         """The selected and sound files among some of the `verdicts`."""
         chosen = Lookup(verdicts.where("status = 'OK'").selectExpr(*self.files.keys), self.files.keys)
-        records = chosen.join(self._lines.where(IS_RECORD).drop("header", "fault"), "semi")
+        records = chosen.once(chosen.join(self._lines.where(IS_RECORD).drop("header", "fault"), "semi"))
         return Selection(
             files=self.files.with_parts(chosen.join(self.files.parts, "semi")),
             sources=with_columns(chosen.table, source_file=self.files.full_name),

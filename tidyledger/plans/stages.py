@@ -16,13 +16,14 @@ from tidyledger.functions.lease import lease_label, months_left
 from tidyledger.functions.months import parse_month
 from tidyledger.functions.numbers import is_positive, parse_number, parse_whole_number
 from tidyledger.functions.storeys import has_band_format, is_descending
-from tidyledger.functions.text import category_value, squeeze_spaces
-from tidyledger.operators.frames import aggregate, with_columns
+from tidyledger.functions.text import category_value, needs_squeezing, squeeze_spaces
+from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.operators.lookup import Lookup
 from tidyledger.operators.outliers import is_outlier, quartiles, with_bounds
 from tidyledger.operators.profiling import value_counts
 from tidyledger.operators.quantiles import summarize
 from tidyledger.operators.rules import Rule, failure_reason
+from tidyledger.operators.sizing import spread
 from tidyledger.operators.survivorship import highest_first, mark_best, with_survivor
 from tidyledger.schema import (
     ANOMALY_REASON,
@@ -44,7 +45,7 @@ IS_INVALID = f"failure_reason <> '{DUPLICATE_REASON}'"
 
 # The month as filed decides what is staged; the month without stray white space decides the rest.
 RAW_MONTH = parse_month("month")
-SALE_MONTH = parse_month(squeeze_spaces("month"))
+SALE_MONTH = f"coalesce({RAW_MONTH}, {parse_month(squeeze_spaces('month'))})"
 
 
 def is_stageable(config: Config) -> str:
@@ -61,24 +62,29 @@ def select_sources(records: DataFrame, config: Config, *, reused: bool = False)
 def stage(records: DataFrame, config: Config, sources: Lookup | None = None) -> DataFrame:
     """The staging master: the stageable rows of the selected sources, unchanged."""
     sources = sources or select_sources(records, config)
-    return sources.join(records.where(is_stageable(config)), "semi")
+    if sources.fits_broadcast:
+        return sources.join(records.where(is_stageable(config)), "semi")
+    # A row in the period selects its own file, so only the few unreadable months need the shuffle.
+    in_period = records.where(RunTerms.of(config).covers(RAW_MONTH))
+    return in_period.union(sources.once(sources.join(records.where(f"{RAW_MONTH} IS NULL"), "semi")))
 
 
 def standardize(master: DataFrame) -> DataFrame:
     """Tidy white space and case, type the numbers and add `month_date`. Unreadable values become null."""
-    texts = {
-        name: category_value(name) if name in UPPER_CASE_FIELDS else squeeze_spaces(name)
-        for name in FIELDS
-        if name not in NUMBER_FIELDS
-    }
+    texts = [name for name in FIELDS if name not in NUMBER_FIELDS]
+    squeezed = f"transform(array({listed(texts)}), text -> {squeeze_spaces('text')})"
+    # The lambda also keeps this step out of the generated code around it, which would otherwise
+    # outgrow what the JVM compiles and run three times slower.
     typed = with_columns(
-        master,
-        **texts,
+        spread(with_columns(master, month_date=SALE_MONTH), by="month_date"),
+        _squeezed=f"if({needs_squeezing(texts)}, {squeezed}, NULL)",
         floor_area_sqm=parse_number("floor_area_sqm"),
         lease_commence_date=parse_whole_number("lease_commence_date"),
         resale_price=parse_number("resale_price"),
     )
-    return with_columns(typed, month_date=parse_month("month"))
+    tidy = {name: f"coalesce(_squeezed[{index}], trim({name}))" for index, name in enumerate(texts)}
+    tidy |= {name: f"upper({tidy[name]})" for name in UPPER_CASE_FIELDS}
+    return with_columns(typed, **tidy).drop("_squeezed")
 
 
 def category_counts(master: DataFrame, config: Config) -> DataFrame:
@@ -150,18 +156,18 @@ def with_remaining_lease(rows: DataFrame, config: Config, only: str = "true") ->
     ).drop("_months")
 
 
-def mark_duplicates(rows: DataFrame, run_keys: Sequence[str] = (), row_id: Sequence[str] = ()) -> DataFrame:
+def mark_duplicates(rows: DataFrame, within: Sequence[str] = (), row_id: Sequence[str] = ()) -> DataFrame:
     """Give all but the highest-priced row of each sale the duplicate `failure_reason`.
 
-    Rows that already have a reason do not compete. Ties go to the lowest `row_id`, which defaults
-    to the lineage; a table without any falls back to the order in which its rows are read.
+    Rows compete only if they have no reason yet and agree on the columns in `within`. Ties go to the
+    lowest `row_id`, which defaults to the lineage or, failing that, to the order in which rows are read.
     """
     if "failure_reason" not in rows.columns:
         rows = with_columns(rows, failure_reason="string(NULL)")
     row_id = row_id or source_order(rows)
     if not row_id:
         rows, row_id = materialize(with_columns(rows, _row="monotonically_increasing_id()"), "numbered"), ["_row"]
-    marked = mark_best(rows, [*run_keys, *SALE_KEY], highest_first("resale_price"), row_id, competes=IS_KEPT)
+    marked = mark_best(rows, [*within, *SALE_KEY], highest_first("resale_price"), row_id, competes=IS_KEPT)
     reason = f"if(is_best, NULL, coalesce(failure_reason, '{DUPLICATE_REASON}'))"
     return with_columns(marked, failure_reason=reason).drop("is_best", "_row")
 
@@ -232,14 +238,14 @@ def with_hash(identified: DataFrame) -> DataFrame:
     return with_columns(identified, hashed_resale_identifier=identifier_hash("resale_identifier"))
 
 
-def require_distinct_hashes(hashed: DataFrame) -> DataFrame:
-    """Return the result of `with_hash` after making sure that no two identifiers share a hash."""
-    pairs = hashed.selectExpr("resale_identifier", "hashed_resale_identifier").distinct()
+def require_distinct_hashes(identified: DataFrame) -> DataFrame:
+    """Return `identified` after making sure that `with_hash` gives no two of its identifiers the same hash."""
+    pairs = with_hash(identified.selectExpr("resale_identifier").distinct())
     counts = aggregate(pairs, [], clear="count(resale_identifier)", hashes="count(DISTINCT hashed_resale_identifier)")
     clear, hashes = counts.first()
     if clear != hashes:
         raise HashCollisionError(clear, hashes)
-    return hashed
+    return identified
 
 
 class HashCollisionError(RuntimeError):

@@ -45,7 +45,9 @@ class Zones:
 
     @cached_property
     def _ledger_plan(self) -> DataFrame:
-        return stages.mark_duplicates(stages.validate(self.staging, self.terms, self._accepted), self.terms.run_keys)
+        # Duplicates share their month anyway. Saying so spares rows that are spread by month a second shuffle.
+        validated = stages.validate(self.staging, self.terms, self._accepted)
+        return stages.mark_duplicates(validated, within=[*self.terms.run_keys, "month_date"])
 
     @cached_property
     def _stored_ledger(self) -> DataFrame:
@@ -92,7 +94,7 @@ class Zones:
     def cleaned(self) -> DataFrame:
         """The sales with their remaining lease and unusual prices flagged."""
         rows = stages.flag_prices(stages.with_remaining_lease(self.sales, self.terms), self.terms, self.price_bounds)
-        return self._arranged(rows, _CLEANED_COLUMNS)
+        return self.price_bounds.once(self._arranged(rows, _CLEANED_COLUMNS))
 
     @cached_property
     def review(self) -> DataFrame:
@@ -108,7 +110,7 @@ class Zones:
     def transformed(self) -> DataFrame:
         """The cleaned zone with the resale identifier."""
         rows = stages.with_identifier(self.cleaned, self.peer_prices)
-        return self._arranged(rows, [*_CLEANED_COLUMNS, "resale_identifier"])
+        return self.peer_prices.once(self._arranged(rows, [*_CLEANED_COLUMNS, "resale_identifier"]))
 
     @cached_property
     def hashed(self) -> DataFrame:

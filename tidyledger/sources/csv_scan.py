@@ -63,29 +63,22 @@ def scan_lines(files: FileSet, fields: Fields = FIELDS, null_markers: Sequence[s
     Row 1 of a file is its header and the only one with the `header` names; `IS_RECORD` picks the
     others. Every file has a row, even one that could not be read, so that its `fault` shows.
     """
-    records = _blocks(files, fields.values() if isinstance(fields, Mapping) else fields).selectExpr(
-        *files.keys,
-        "fault",
-        "names",
-        "places",
-        "first_row",
-        rf"posexplode_outer(regexp_extract_all(block, r'\G{RECORD}')) AS (place, record)",
-    )
-    records = with_columns(records, cells=_cells("record"), source_row_number="first_row + place")
+    blocks = _blocks(files, fields.values() if isinstance(fields, Mapping) else fields)
+    records = blocks.selectExpr("*", rf"posexplode_outer(regexp_extract_all(block, r'\G{RECORD}')) AS (place, record)")
     fault = f"""CASE
         WHEN contains(record, '"') AND record RLIKE r'{LEAVES_QUOTE_OPEN}' THEN '{OPEN_QUOTE}'
         WHEN size(cells) > size(names) THEN '{SURPLUS_FIELDS}'
         ELSE fault
     END"""
-    aligned = records.selectExpr(
+    cells = {name: f"get(cells, places[{index}])" for index, name in enumerate(fields)}
+    return with_columns(records, cells=_cells("record")).selectExpr(
         *files.keys,
-        *(f"{_unquoted(f'get(cells, places[{index}])')} AS {name}" for index, name in enumerate(fields)),
+        *(f"if({cell} IN ({literals(null_markers)}), NULL, {cell}) AS {name}" for name, cell in cells.items()),
         f"{files.base_name} AS source_file",
-        "source_row_number",
-        "if(source_row_number = 1, names, NULL) AS header",
+        "first_row + place AS source_row_number",
+        "if(first_row + place = 1, names, NULL) AS header",
         f"{fault} AS fault",
     )
-    return with_columns(aligned, **{name: f"if({name} IN ({literals(null_markers)}), NULL, {name})" for name in fields})
 
 
 def read_records(files: FileSet, fields: Fields = FIELDS, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
@@ -96,12 +89,10 @@ def read_records(files: FileSet, fields: Fields = FIELDS, null_markers: Sequence
 
 
 def _cells(record: str) -> str:
-    quoted = rf"regexp_extract_all({record} || ',', r'\G({FIELD}),')"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ',', -1))"""
-
-
-def _unquoted(cell: str) -> str:
-    return rf"""if(startswith({cell}, '"'), regexp_replace({cell}, r'\A"|"("?)', '$1'), {cell})"""
+    """The fields of a record without their quotes. Most records have none and need only a split."""
+    unquoted = r"""if(startswith(cell, '"'), regexp_replace(cell, r'\A"|"("?)', '$1'), cell)"""
+    with_quotes = rf"transform(regexp_extract_all({record} || ',', r'\G({FIELD}),'), cell -> {unquoted})"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ',', -1))"""
 
 
 def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
@@ -124,7 +115,7 @@ def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
         "records_before",
         "blocks",
         f"{fault} AS fault",
-        f"transform({_cells(header)}, cell -> {_unquoted('cell')}) AS names",
+        f"{_cells(header)} AS names",
     )
     blocks = headed.selectExpr(
         *files.keys, "records_before", "fault", "names", "posexplode_outer(blocks) AS (place, block)"
