@@ -59,6 +59,7 @@ def as_if_huge(set_limit):
     set_limit(sizing.SMALL_INPUT_BYTES, -1)
     set_limit(sizing.BROADCAST_BYTES, -1)
     set_limit(sizing.GROUP_ROWS, 16)
+    set_limit(sizing.GROUP_VALUES, 16)
 
 
 @pytest.fixture(params=["small", "huge"])

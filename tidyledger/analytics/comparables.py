@@ -58,7 +58,7 @@ def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
         *pool, "nearby", "explode(asked) AS floor_area_sqm"
     )
     ranked = """transform(flatten(nearby), offer -> struct(
-        round(abs(offer.area - floor_area_sqm), 6) AS gap, offer.age, offer.txn_id, offer.price_per_sqm))"""
+        rint(abs(offer.area - floor_area_sqm) * 1000000) AS gap, offer.age, offer.txn_id, offer.price_per_sqm))"""
     chosen = with_columns(cells, chosen=f"slice(sort_array({ranked}), 1, {count})").where("size(nearby) > 0")
     middle = "(get(rates, int((size(rates) - 1) div 2)) + get(rates, int(size(rates) div 2))) / 2"
     return with_columns(chosen, rates="sort_array(chosen.price_per_sqm)").selectExpr(

@@ -39,7 +39,7 @@ def lease_outlook(transactions: DataFrame, configs: DataFrame) -> DataFrame:
         "config_id", "lease_years", "as_of_date", "explode(sequence(1L, year(as_of_date))) AS lease_commence_date"
     )
     terms = with_columns(
-        lookup(cohorts, allowed, ["lease_commence_date"], "inner"),
+        cohorts.join(allowed, "lease_commence_date"),
         months=months_left("lease_commence_date", "as_of_date", "lease_years"),
     )
     return aggregate(

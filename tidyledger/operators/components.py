@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame
 
 from tidyledger.operators.frames import aggregate
 from tidyledger.operators.lookup import Lookup, lookup
-from tidyledger.operators.sizing import GROUP_ROWS
+from tidyledger.operators.sizing import GROUP_VALUES
 from tidyledger.storage import materialize
 
-# An edge is two numbers, far smaller than the rows that `GROUP_ROWS` is meant for.
-_EDGES_PER_GROUP_ROW = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every end of `edges` (`left`, `right`); a component is named after one of its nodes.
@@ -32,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, level: int) -> DataFrame:
     edges = materialize(edges.where("left <> right").distinct(), "edges")
-    capacity = GROUP_ROWS.of(edges.sparkSession) * _EDGES_PER_GROUP_ROW
+    capacity = GROUP_VALUES.of(edges.sparkSession)
     tasks = max(1, math.ceil(2 * edges.count() / capacity))
     pieces = (
         edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
@@ -44,7 +41,7 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     if tasks == 1:
         return pieces
 
-    chosen = Lookup(aggregate(pieces, ["node"], piece="min(component)"), ["node"], reused=True)
+    chosen = Lookup(aggregate(pieces, ["node"], piece="min(component)"), ["node"], store=True)
     merged = _contract(chosen.join(pieces).selectExpr("piece AS left", "component AS right"), level + 1)
     labels = lookup(chosen.table, merged.toDF("piece", "component"), ["piece"])
     return materialize(labels.selectExpr("node", "coalesce(component, piece) AS component"), "components")

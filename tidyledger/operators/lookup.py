@@ -27,10 +27,13 @@ class Lookup:
     Null keys match each other.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, reused: bool = False) -> None:
-        """Prepare `table`. Pass `reused` when several actions will run joins with it."""
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, store: bool = False) -> None:
+        """Store and measure `table`, unless the small size of its inputs already bounds it.
+
+        Pass `store` if it can be far larger than those inputs, or if several actions will join with it.
+        """
         self.keys = tuple(keys)
-        if is_small(table) and not reused:
+        if not store and is_small(table):
             self.table, self.fits_broadcast = table, True
         else:
             self.table, size = _store_and_measure(table)

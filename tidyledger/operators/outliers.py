@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.quantiles import Quantile, summarize
+from tidyledger.operators.sizing import GROUP_VALUES
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
 
@@ -52,7 +53,7 @@ def trim_repeatedly(rows: DataFrame, keys: Sequence[str], value: str, multiplier
     Adds `removed_in`: the pass, from 1, that removed the row, or null if it remains. A group's
     whole history is the short list of its bounds per pass, so the rows are joined just once.
     """
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows, keys, limit=GROUP_VALUES)
     if crowded is None:
         history = _history_in_one_task(rows, keys, value, multiplier)
     else:

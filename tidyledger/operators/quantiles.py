@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
 from tidyledger.operators.lookup import Lookup, lookup
-from tidyledger.operators.sizing import GROUP_ROWS
+from tidyledger.operators.sizing import GROUP_VALUES
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
 
@@ -37,7 +37,7 @@ def median(value: str) -> Quantile:
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **columns: Quantile | str) -> DataFrame:
     """Group by `keys` and compute each named `Quantile` or SQL aggregate."""
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows, keys, limit=GROUP_VALUES)
     if crowded is None:
         return _summarize_by_sorting(rows, keys, columns, sortable="true")
 
@@ -135,7 +135,7 @@ def _finer_ranges(values: DataFrame, keys: Sequence[str], ranges: DataFrame) ->
     """Split each range evenly, or into single values once it is small. Its ends always split off."""
     inside = lookup(values, ranges, keys, "inner").where("_value BETWEEN _low AND _high")
     bucket = f"""CASE
-        WHEN _rows <= {GROUP_ROWS.of(values.sparkSession)} THEN _value
+        WHEN _rows <= {GROUP_VALUES.of(values.sparkSession)} THEN _value
         WHEN _value = _low THEN -1
         WHEN _value = _high THEN {_BUCKETS_PER_RANGE + 1}
         ELSE rint(try_divide(_value - _low, _high - _low) * {_BUCKETS_PER_RANGE})

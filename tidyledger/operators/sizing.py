@@ -22,11 +22,13 @@ class Limit:
 
 
 # An input of this size is a fraction of one ordinary scan task, so none of its groups can overload one.
-SMALL_INPUT_BYTES = Limit("spark.tidyledger.smallInputBytes", 16 * MEBIBYTE)
+SMALL_INPUT_BYTES = Limit("spark.tidyledger.smallInputBytes", 8 * MEBIBYTE)
 # The largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.tidyledger.broadcastBytes", 64 * MEBIBYTE)
 # A group with more rows than this is spread over many tasks.
 GROUP_ROWS = Limit("spark.tidyledger.groupRows", 200_000)
+# The most bare numbers of one group, or edges of one graph, that a task holds in memory.
+GROUP_VALUES = Limit("spark.tidyledger.groupValues", 2_000_000)
 # Files and archive members are read in parts of about this size.
 PART_BYTES = Limit("spark.tidyledger.partBytes", 16 * MEBIBYTE)
 
@@ -48,5 +50,5 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal a small input out to several cores ahead of costly work per row. A large one has splits enough."""
     if not is_small(rows):
         return rows
-    tasks = largest_input_bytes(rows) // _BYTES_WORTH_A_TASK + 1
+    tasks = max(largest_input_bytes(rows) // _BYTES_WORTH_A_TASK, 2)
     return rows.repartition(min(tasks, rows.sparkSession.sparkContext.defaultParallelism), by)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidyledger.operators.frames import aggregate, listed
-from tidyledger.operators.sizing import GROUP_ROWS, is_small
+from tidyledger.operators.sizing import GROUP_ROWS, Limit, is_small
 from tidyledger.storage import materialize
 
 # A group at the limit is expected to show this many rows in the probe and is reported from half
@@ -16,9 +16,9 @@ _PROBE_ROWS_AT_LIMIT = 100
 
 
 def crowded_groups(
-    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = (), **aggregates: str
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = (), limit: Limit = GROUP_ROWS, **aggregates: str
 ) -> DataFrame | None:
-    """The keys of the groups near or above `GROUP_ROWS`, or None if there are none.
+    """The keys of the groups near or above `limit`, or None if there are none.
 
     A thin random probe estimates group sizes, as Spark does for a range partitioning. Callers
     use the answer only to route rows; every row still takes part in their results. The table
@@ -27,12 +27,12 @@ def crowded_groups(
     """
     if is_small(rows):
         return None
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    share = min(1.0, _PROBE_ROWS_AT_LIMIT / limit)
+    most_rows = limit.of(rows.sparkSession)
+    share = min(1.0, _PROBE_ROWS_AT_LIMIT / most_rows)
     if row_id:
         probe = rows.where(f"xxhash64({listed(row_id)}) / power(2, 64) + 0.5 <= {share!r}D")
     else:
         probe = rows.sample(fraction=share, seed=0)
     sizes = aggregate(probe, keys, estimated_rows=f"count(*) / {share!r}D", **aggregates)
-    crowded = materialize(sizes.where(f"estimated_rows * 2 > {limit}"), "crowded-groups")
+    crowded = materialize(sizes.where(f"estimated_rows * 2 > {most_rows}"), "crowded-groups")
     return None if crowded.isEmpty() else crowded

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.operators.frames import aggregate, listed, with_columns
-from tidyledger.operators.lookup import lookup
+from tidyledger.operators.lookup import Lookup
 
 # Two gaps give about twice the squared length in keys, so longer texts are matched by thirds.
 _LONGEST_FOR_TWO_GAPS = 48
@@ -52,7 +52,7 @@ def _matches_by_gaps(unknown: DataFrame, known: DataFrame, scope: Sequence[str])
     offered = _with_gaps(known.where(f"length(suggestion) <= {_LONGEST_FOR_TWO_GAPS + 2}"), "suggestion")
     best = aggregate(offered, key, best="min(struct(-weight AS lack, suggestion))")
     asked = _with_gaps(unknown.where(f"length(value) <= {_LONGEST_FOR_TWO_GAPS}"), "value")
-    return lookup(asked, best, key, "inner").selectExpr(
+    return Lookup(best, key, store=True).join(asked, "inner").selectExpr(
         *scope, "value", "best.suggestion", "-best.lack AS weight", "if(tail IS NULL, 1, 2) AS distance"
     )
 

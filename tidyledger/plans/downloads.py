@@ -15,16 +15,12 @@ from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups
 from tidyledger.operators.sizing import is_small
-from tidyledger.operators.survivorship import best_rows
-from tidyledger.plans.audit import QUALITY_CHECKS, ROW_COUNTS, audit, manifests, withdraw_manifest, write_manifest
-from tidyledger.plans.intake import Intake, NothingSelectedError, Selection
-from tidyledger.plans.run import Run, checked_audit
+from tidyledger.plans.audit import QUALITY_CHECKS, ROW_COUNTS, audit, manifests
+from tidyledger.plans.intake import Intake, Selection
 from tidyledger.plans.zones import Zones
 from tidyledger.schema import FIELDS, SALE_KEY
 from tidyledger.session import run_together
-from tidyledger.sinks.catalog import ZoneCatalog
-from tidyledger.sinks.csv import write_csv
-from tidyledger.sinks.raw import FETCH_ORDER, VersionedRawZone, write_snapshot
+from tidyledger.sinks.raw import FETCH_ORDER, write_snapshot
 from tidyledger.sources.archives import unpack
 from tidyledger.sources.files import FileSet
 from tidyledger.storage import materialize
@@ -154,27 +150,3 @@ def version_changes(downloads: DataFrame, config: RunConfig) -> DataFrame:
         added="sum(greatest(only_new - only_old, 0))",
         withdrawn="sum(greatest(only_old - only_new, 0))",
     )
-
-
-def scheduled_load(downloads: DataFrame, output_dir: str, catalog: ZoneCatalog, config: RunConfig) -> Run:
-    """Store new downloads, then publish the zones of each path's newest good version.
-
-    Processing reads the raw zone and not the downloads, so it starts only once they are safe, and
-    versions from earlier loads still count. Every later step replaces its output, so a retry is safe.
-    """
-    spark = downloads.sparkSession
-    raw = VersionedRawZone(spark, f"{output_dir}/raw")
-    raw.load(downloads)
-    fetches = raw.fetches.read()
-    preflight = Preflight(union_all([raw.with_content(fetches), fetches.where("sha256 IS NULL")]), config)
-    refused = preflight.statuses.where("status <> 'OK'")
-    write_csv(with_columns(refused, missing_columns="array_join(missing_columns, ', ')"), f"{output_dir}/refused")
-    if preflight.good.isEmpty():
-        raise NothingSelectedError
-
-    selection = preflight.select(best_rows(preflight.good, ["path"], [f"{name} DESC" for name in FETCH_ORDER]))
-    result = checked_audit(Zones(selection.master, config, reused=True), selection.sources, config)
-    withdraw_manifest(spark, output_dir)
-    catalog.publish(result.zones.outputs)
-    write_manifest(spark, output_dir, result.manifest)
-    return result

@@ -2,6 +2,10 @@
 
     stage -> standardize -> validate -> mark_duplicates -> with_remaining_lease
           -> flag_prices -> with_identifier -> with_hash
+
+The SQL lambdas in `standardize` and in the category rules have a second purpose: Spark does not fuse
+a step that holds one with its neighbours. Fused, these steps make a method too long for the JVM to
+compile, which runs three times slower.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def is_stageable(config: Config) -> str:
 def select_sources(records: DataFrame, config: Config, *, reused: bool = False) -> Lookup:
     """The `source_file` values that have a record in the period."""
     in_period = records.where(RunTerms.of(config).covers(RAW_MONTH))
-    return Lookup(in_period.selectExpr("source_file").distinct(), ["source_file"], reused=reused)
+    return Lookup(in_period.selectExpr("source_file").distinct(), ["source_file"], store=reused)
 
 
 def stage(records: DataFrame, config: Config, sources: Lookup | None = None) -> DataFrame:
@@ -73,8 +77,6 @@ def standardize(master: DataFrame) -> DataFrame:
     """Tidy white space and case, type the numbers and add `month_date`. Unreadable values become null."""
     texts = [name for name in FIELDS if name not in NUMBER_FIELDS]
     squeezed = f"transform(array({listed(texts)}), text -> {squeeze_spaces('text')})"
-    # The lambda also keeps this step out of the generated code around it, which would otherwise
-    # outgrow what the JVM compiles and run three times slower.
     typed = with_columns(
         spread(with_columns(master, month_date=SALE_MONTH), by="month_date"),
         _squeezed=f"if({needs_squeezing(texts)}, {squeezed}, NULL)",
@@ -100,8 +102,12 @@ def accepted_categories(counts: DataFrame, run_keys: Sequence[str] = (), *, reus
     One table serves all three columns, so it is computed and broadcast once.
     """
     keys = [*run_keys, "value"]
-    accepted = aggregate(counts.where("in_domain"), keys, accepted_in="collect_set(column_name)")
-    return Lookup(accepted, keys, reused=reused)
+    accepted = aggregate(counts.where("in_domain AND value IS NOT NULL"), keys, accepted_in="collect_set(column_name)")
+    return Lookup(accepted, keys, store=reused)
+
+
+def _is_accepted(category: str) -> str:
+    return f"exists({category}_accepted_in, name -> name = '{category}')"
 
 
 def validation_rules(config: Config) -> list[Rule]:
@@ -110,9 +116,9 @@ def validation_rules(config: Config) -> list[Rule]:
     return [
         Rule("INVALID_MONTH_FORMAT", "month", "month_date IS NOT NULL"),
         Rule("MONTH_OUT_OF_SCOPE", "month", f"month_date IS NULL OR {terms.covers('month_date')}"),
-        Rule("INVALID_TOWN", "town", "town_is_accepted"),
-        Rule("INVALID_FLAT_TYPE", "flat_type", "flat_type_is_accepted"),
-        Rule("INVALID_FLAT_MODEL", "flat_model", "flat_model_is_accepted"),
+        Rule("INVALID_TOWN", "town", _is_accepted("town")),
+        Rule("INVALID_FLAT_TYPE", "flat_type", _is_accepted("flat_type")),
+        Rule("INVALID_FLAT_MODEL", "flat_model", _is_accepted("flat_model")),
         Rule("INVALID_STOREY_RANGE", "storey_range", has_band_format("storey_range")),
         Rule("INVALID_STOREY_ORDER", "storey_range", f"NOT {is_descending('storey_range')}"),
         Rule("INVALID_BLOCK", "block", "block RLIKE '[0-9]'"),
@@ -137,8 +143,7 @@ def validate(master: DataFrame, config: Config, accepted: Lookup | None = None)
     columns = rows.columns
     for name in DOMAIN_FIELDS:
         rows = accepted.join(rows, on=[*accepted.keys[:-1], name if name in UPPER_CASE_FIELDS else f"upper({name})"])
-        verdict = {f"{name}_is_accepted": f"{name} IS NOT NULL AND array_contains(accepted_in, '{name}')"}
-        rows = with_columns(rows, **verdict).drop("accepted_in")
+        rows = rows.withColumnRenamed("accepted_in", f"{name}_accepted_in")
     rows = rows.selectExpr(*columns, f"{failure_reason(validation_rules(config))} AS failure_reason")
     return with_columns(rows, failure_reason="if(failure_reason = '', NULL, failure_reason)")
 
@@ -195,7 +200,7 @@ def price_bounds(sales: DataFrame, config: Config, *, reused: bool = False) -> L
     terms = RunTerms.of(config)
     keys = [*terms.run_keys, *YEARLY_PEERS]
     groups = summarize(with_unit_price(sales).dropna(subset=YEARLY_PEERS), keys, **quartiles("price_per_sqm"))
-    return Lookup(with_bounds(groups, terms.anomaly_iqr_multiplier).drop("q1", "q3"), keys, reused=reused)
+    return Lookup(with_bounds(groups, terms.anomaly_iqr_multiplier).drop("q1", "q3"), keys, store=reused)
 
 
 def flag_prices(sales: DataFrame, config: Config, bounds: Lookup | None = None) -> DataFrame:
@@ -222,7 +227,7 @@ def peer_prices(sales: DataFrame, run_keys: Sequence[str] = (), *, reused: bool
     """What `with_identifier` needs of `peer_mean_prices`."""
     keys = [*run_keys, *MONTHLY_PEERS]
     means = peer_mean_prices(sales, run_keys).selectExpr(*keys, "mean_price AS peer_mean_price", "price_code")
-    return Lookup(means, keys, reused=reused)
+    return Lookup(means, keys, store=reused)
 
 
 def with_identifier(sales: DataFrame, peers: Lookup | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tidyledger.operators.frames import aggregate, with_columns
 from tidyledger.operators.sizing import PART_BYTES
+from tidyledger.schema import ORIGIN
 from tidyledger.sources.archives import member_parts
 from tidyledger.sources.csv_syntax import count_records, first_record, whole_records
 from tidyledger.sources.files import PART_SCHEMA, FileSet, flat_map, schema_of
@@ -34,6 +35,7 @@ from tidyledger.storage import exists, materialize, qualified
 
 _LISTING = "path string, modified_at timestamp, byte_length bigint"
 _PARTS_PER_TASK = 4
+_TYPICAL_INFLATION = 4
 # What opening one more file costs, in bytes that could be read in that time.
 _OPENING_COST = 256 << 10
 
@@ -111,8 +113,8 @@ def _task_count(listing: DataFrame) -> int:
 
 
 def _read_archives(folder: Folder, listing: DataFrame) -> FileSet:
-    """Several tasks open each archive and unpack a share of its members."""
-    part_bytes = PART_BYTES.of(listing.sparkSession)
+    """Several tasks open each archive and unpack a share of its members, whose parts are then dealt out anew."""
+    part_bytes, tasks = PART_BYTES.of(listing.sparkSession), _task_count(listing)
 
     def expand(shares: Iterator[dict]) -> Iterator[dict]:
         for row in shares:
@@ -123,8 +125,8 @@ def _read_archives(folder: Folder, listing: DataFrame) -> FileSet:
     shares = with_columns(listing, shares=f"byte_length div {part_bytes} + 1")
     shares = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     schema = schema_of(listing, ["path", "modified_at"], f"member_path string, {PART_SCHEMA}")
-    parts = flat_map(shares.repartition(_task_count(listing), "path", "share"), expand, schema)
-    return FileSet(parts, ("path", "member_path"))
+    parts = flat_map(shares.repartition(tasks, "path", "share"), expand, schema)
+    return FileSet(parts.repartition(tasks * _TYPICAL_INFLATION, *ORIGIN, "byte_offset"), ORIGIN, spread=True)
 
 
 def _read_files(folder: Folder, listing: DataFrame) -> FileSet:
