@@ -28,7 +28,8 @@ def spark(request, tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", settings | dict(pair.split("=", 1) for pair in request.config.getoption("setting")))
+    settings.update(pair.split("=", 1) for pair in request.config.getoption("setting"))
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

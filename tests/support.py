@@ -120,8 +120,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     actual, expected = (sorted(rows_of(rows), key=_exact_part) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
-        differing = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name], tolerance)}
-        assert not differing, f"(found, wanted) {differing} in {wanted}"
+        differing = {name: value for name, value in found.items() if not _same(value, wanted[name], tolerance)}
+        assert not differing, f"found {differing} in place of {wanted}"
     assert len(actual) == len(expected)
 
 

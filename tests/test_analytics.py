@@ -10,6 +10,7 @@ from tests.brute_force import clusters, grouped
 from tests.support import assert_same_rows, column, frame, month, rows_of, transactions
 from tidyledger.analytics import linkage, repeat_sales, towns, valuation
 from tidyledger.analytics.comparables import value_by_comparables
+from tidyledger.analytics.flats import link_flats
 from tidyledger.analytics.imputation import propose_models
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.analytics.segments import segment_buildings
@@ -21,33 +22,35 @@ def sales_of(spark):
 
 
 def test_unusable_rows_are_left_out(sales_of):
-    bad_numbers = [{name: value} for name in ("resale_price", "floor_area_sqm") for value in (None, 0.0, math.nan, math.inf)]
+    bad_values = (None, 0.0, math.nan, math.inf)
+    bad_numbers = [{name: value} for name in ("resale_price", "floor_area_sqm") for value in bad_values]
     rows = sales_of({"town": ""}, {"town": None}, {"flat_type": None}, {"month_date": None}, *bad_numbers)
     assert column(rows, "txn_id", by="txn_id") == [1]
 
 
 def test_comparables_in_a_busy_street_with_near_equal_areas(sales_of):
     pick = random.Random(4)
-    sales = sales_of(
-        *(
-            {
-                "street_name": pick.choice(["A"] * 8 + ["B", None]),
-                "month_date": month(pick.randrange(16)).replace(day=pick.choice([1, 28])),
-                "floor_area_sqm": pick.choice([90, 90, pick.randrange(70, 110)]) + pick.choice([0, 0, pick.random() / 1e5]),
-                "resale_price": pick.uniform(1e5, 1e6),
-            }
-            for _ in range(500)
-        )
-    )
+
+    def sale():
+        area = pick.choice([90, 90, pick.randrange(70, 110)]) + pick.choice([0, 0, pick.random() / 1e5])
+        return {
+            "street_name": pick.choice(["A"] * 8 + ["B", None]),
+            "month_date": month(pick.randrange(16)).replace(day=pick.choice([1, 28])),
+            "floor_area_sqm": area,
+            "resale_price": pick.uniform(1e5, 1e6),
+        }
+
+    sales = sales_of(*(sale() for _ in range(500)))
     rows, expected = rows_of(sales), []
     for row in rows:
+        area = row["floor_area_sqm"]
         best = sorted(
-            (round(abs(other["floor_area_sqm"] - row["floor_area_sqm"]), 6), age, other["txn_id"], other["price_per_sqm"])
+            (round(abs(other["floor_area_sqm"] - area), 6), age, other["txn_id"], other["price_per_sqm"])
             for other in rows
             if row["street_name"] and other["street_name"] == row["street_name"]
             if 1 <= (age := row["sale_month"] - other["sale_month"]) <= 12
         )[:5]
-        estimate = row["floor_area_sqm"] * median(entry[3] for entry in best) if best else None
+        estimate = area * median(entry[3] for entry in best) if best else None
         valued = {"estimated_price": estimate, "price_ratio": estimate and row["resale_price"] / estimate}
         expected.append(row | valued | {"comparable_ids": [entry[2] for entry in best]})
     assert_same_rows(value_by_comparables(sales), expected)
@@ -55,7 +58,8 @@ def test_comparables_in_a_busy_street_with_near_equal_areas(sales_of):
 
 def test_near_duplicates_follow_chains_and_respect_exact_limits(sales_of):
     pick = random.Random(5)
-    crowd = [{"month_date": month(pick.randrange(12)), "resale_price": pick.randrange(9000, 14000) * 10.0} for _ in range(300)]
+    prices = [pick.randrange(9000, 14000) * 10.0 for _ in range(300)]
+    crowd = [{"month_date": month(pick.randrange(12)), "resale_price": price} for price in prices]
     chain = [{"block": "2", "month_date": month(step), "resale_price": 1e5 * 1.009**step} for step in range(60)]
     limits = [{"block": "3", "resale_price": price} for price in (99000.0, 100000.0, 101011.0)]
     sales = sales_of(*crowd, *chain, *limits, {"block": None}, {"block": None})
@@ -84,7 +88,7 @@ def test_a_flat_keeps_its_key_across_misspellings_bands_and_refilings(spark):
         ({"storey_range": "GROUND"}, 8, "UNLINKABLE"),
         ({"street_name": None}, 9, "UNLINKABLE"),
     ]
-    linked = rows_of(linkage.link_flats(frame(spark, transactions(*(row for row, _, _ in history)), "flat_transactions")))
+    linked = rows_of(link_flats(frame(spark, transactions(*(row for row, _, _ in history)), "flat_transactions")))
     assert column(linked, "flat_key", by="txn_id") == [key for _, key, _ in history]
     assert column(linked, "evidence", by="txn_id") == [evidence for _, _, evidence in history]
     assert column(linked, "sale_id", by="txn_id")[:4] == [1, 1, 3, 4]
@@ -92,8 +96,8 @@ def test_a_flat_keeps_its_key_across_misspellings_bands_and_refilings(spark):
 
 def test_the_repeat_sales_index_leaves_out_unconnected_months(sales_of):
     history = [("1", 0, 100.0), ("1", 2, 120.0), ("2", 1, 55.0), ("2", 2, 60.0), ("3", 5, 1.0), ("3", 6, 9.0)]
-    sales = sales_of(*({"block": block, "month_date": month(at), "resale_price": price} for block, at, price in history))
-    index = repeat_sales.price_index(repeat_sales.sale_pairs(sales))
+    rows = [{"block": block, "month_date": month(at), "resale_price": price} for block, at, price in history]
+    index = repeat_sales.price_index(repeat_sales.sale_pairs(sales_of(*rows)))
     assert column(index, "price_index", by="month_date") == pytest.approx([100, 110, 120])
     assert repeat_sales.price_index(repeat_sales.sale_pairs(sales_of({}))).isEmpty()
 
@@ -116,16 +120,20 @@ def test_towns_with_dependent_variables_get_no_coefficients(sales_of):
 
 def test_no_price_influences_its_own_expected_price(sales_of):
     others = [{"resale_price": 400000.0 + 1000 * step} for step in range(20)]
-    usual, wild = (rows_of(valuation.review_prices(sales_of({"resale_price": price}, *others))) for price in (41e4, 9e9))
-    assert column(wild, "expected_price", by="txn_id")[0] == pytest.approx(column(usual, "expected_price", by="txn_id")[0])
-    assert column(wild, "needs_review", by="txn_id")[0]
+    usual, wild = (
+        valuation.review_prices(sales_of({"resale_price": price}, *others)).where("txn_id = 1").first()
+        for price in (410000.0, 9e9)
+    )
+    assert wild.expected_price == pytest.approx(usual.expected_price)
+    assert wild.needs_review and not usual.needs_review
     pair = valuation.review_prices(sales_of({"resale_price": 100.0}, {"resale_price": 200.0}))
     assert column(pair, "expected_price", by="txn_id") == pytest.approx([200, 100])
 
 
 def test_a_saved_price_model_values_null_and_unseen_features(sales_of, tmp_path):
     unknown = dict.fromkeys(["street_name", "block", "storey_range", "flat_model", "lease_commence_date"])
-    sales = sales_of({}, {"resale_price": 460000.0}, unknown | {"town": "NEW", "month_date": month(70), "resale_price": 1.0})
+    later = unknown | {"town": "NEW", "month_date": month(70), "resale_price": 1.0}
+    sales = sales_of({}, {"resale_price": 460000.0}, later)
     (valued,) = rows_of(valuation.value_later_sales(sales, 2017, str(tmp_path)))
     assert valued["predicted_price"] == pytest.approx(455000, rel=0.01)
 

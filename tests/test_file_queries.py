@@ -199,13 +199,14 @@ def test_resale_run_per_download(spark, data_dir, downloads, tmp_path):
     ]
     assert_same_rows(runs.resale_run_per_download(spark, data_dir, str(tmp_path)), expected)
 
-    manifests = [json.loads(line) for path in tmp_path.glob("manifests/*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in tmp_path.glob("manifests/*.json") for line in path.read_text().splitlines()]
     counts = [{"download_id": download_id, "row_counts": run.counts} for download_id, run in good.items()]
-    assert_same_rows(pick(manifests, "download_id", "row_counts"), counts)
+    assert_same_rows(pick(map(json.loads, lines), "download_id", "row_counts"), counts)
     hashed = [{"member_path": None, "download_id": key} | row for key, run in good.items() for row in run.hashed]
     assert_same_rows(spark.read.parquet(str(tmp_path / "hashed")), hashed)
 
 
 def test_scheduled_ingest_and_publish(spark, data_dir, downloads):
     newest = [file for series in good_series(downloads) for file in series[-1]["selected"]]
-    assert_same_rows(runs.scheduled_ingest_and_publish(spark, data_dir), Run(records_of(newest), CONFIG).partition_totals)
+    expected = Run(records_of(newest), CONFIG).partition_totals
+    assert_same_rows(runs.scheduled_ingest_and_publish(spark, data_dir), expected)

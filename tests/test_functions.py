@@ -45,7 +45,8 @@ def test_whole_numbers_fit_64_bits_and_have_no_fraction(check):
 
 def test_months_must_be_written_exactly(check):
     good = {"2012-01": date(2012, 1, 1), "2012-1": date(2012, 1, 1), "0001-12": date(1, 12, 1)}
-    bad = [None, " 2012-01", "2012-01\n", "2012/01", "2012-001", "2012-13", "2012-00", "0000-01", "２012-01", "2012-01-01"]
+    bad = [None, " 2012-01", "2012-01\n", "2012/01", "2012-001", "2012-01-01", "２012-01"]
+    bad += ["2012-13", "2012-00", "0000-01"]
     check(months.parse_month, good | dict.fromkeys(bad))
 
 

@@ -108,7 +108,8 @@ def test_quantiles_are_exact(spark, at_any_size, skewed):
     for (key,), rows in grouped(skewed, "key").items():
         values = [row["value"] for row in rows if row["value"] is not None]
         found = {name: float(np.quantile(values, fraction)) if values else None for name, fraction in fractions.items()}
-        expected.append({"key": key, "size": len(rows), "middle": float(np.median([row["id"] for row in rows]))} | found)
+        middle = float(np.median([row["id"] for row in rows]))
+        expected.append({"key": key, "size": len(rows), "middle": middle} | found)
     quantiles = {name: Quantile("value", fraction) for name, fraction in fractions.items()}
     result = summarize(frame(spark, skewed, SCHEMA), ["key"], size="count(*)", middle=median("id"), **quantiles)
     assert_same_rows(result, expected, tolerance=1e-14)
@@ -134,7 +135,8 @@ def test_running_aggregates_cross_slices(spark, at_any_size, skewed):
         for place, row in enumerate(rows)
     ]
     groups = OrderedGroups.of(frame(spark, skewed[::-1], SCHEMA), ["key"], ["id"])
-    assert_same_rows(groups.looking_back(before=Running("sum", "1")).looking_ahead(next_id=Running("min", "id")).rows, expected)
+    result = groups.looking_back(before=Running("sum", "1")).looking_ahead(next_id=Running("min", "id"))
+    assert_same_rows(result.rows, expected)
 
 
 def test_components_of_chains_and_stars(spark, at_any_size):
@@ -189,11 +191,10 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 
 def test_profiles_of_odd_and_empty_tables(spark):
-    table = frame(spark, [{"a b": text, "n": None} for text in ("90", "90.0", "", None, "90", " ")], "`a b` string, n int")
-    common = ["column", "row_count", "null_count"]
-    assert [*map(tuple, profiling.column_profile(table).select(*common, "distinct_count", "dtype", "null_pct").collect())] == [
-        ("a b", 6, 1, 4, "string", 16.6667),
-        ("n", 6, 6, 0, "int", 100.0),
+    table = frame(spark, [{"a b": text} for text in ("90", "90.0", "", None, "90", " ")], "`a b` string, n int")
+    assert [*map(tuple, profiling.column_profile(table).collect())] == [
+        ("a b", "string", 6, 1, 16.6667, 4),
+        ("n", "int", 6, 6, 100.0, 0),
     ]
     assert [*map(tuple, sketches.estimated_profile(table).collect())] == [("a b", 6, 1, 4), ("n", 6, 6, 0)]
     assert tuple(profiling.column_profile(table.limit(0)).first()) == ("a b", "string", 0, 0, None, 0)

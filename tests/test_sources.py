@@ -147,7 +147,8 @@ def test_only_selected_files_must_be_sound(spark, tmp_path):
 
 
 def test_the_last_of_equal_member_names_wins(spark):
-    archive = zip_bytes(("z/b.csv", EARLY), ("a.csv", EARLY), ("z/b.csv", GOOD), ("inner.zip", zip_bytes(("c.csv", GOOD))))
+    nested = zip_bytes(("c.csv", GOOD))
+    archive = zip_bytes(("z/b.csv", EARLY), ("a.csv", EARLY), ("z/b.csv", GOOD), ("inner.zip", nested))
     archives = file_table(spark, {"one.bin": archive, "empty.zip": zip_bytes()})
     assert column(list_members(archives), "sha256", by="position") == [sha256(EARLY), sha256(GOOD)]
     assert read_records(unpack(archives)).count() == 3

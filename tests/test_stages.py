@@ -8,7 +8,7 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, assert_same_rows, column, frame, plan_of, records, rows_of, transactions
 from tidyledger.config import RunConfig
-from tidyledger.plans import reports, stages
+from tidyledger.plans import coverage, repairs, reports, stages
 from tidyledger.plans.audit import QUALITY_CHECKS, audit
 from tidyledger.plans.zones import Zones
 from tidyledger.schema import FIELDS
@@ -25,7 +25,8 @@ EDGE_CASES = [
     ({"town": "", "block": "12A", "lease_commence_date": "1900"}, None),
     ({"month": "2016/02"}, "INVALID_MONTH_FORMAT"),
     ({"month": " 0001-06"}, "MONTH_OUT_OF_SCOPE"),
-    ({"town": "ATRIUM", "flat_type": "9 BED", "flat_model": "Loft"}, "INVALID_TOWN|INVALID_FLAT_TYPE|INVALID_FLAT_MODEL"),
+    ({"town": "ATRIUM", "flat_type": "9 BED"}, "INVALID_TOWN|INVALID_FLAT_TYPE"),
+    ({"flat_type": "8 BED", "flat_model": "Loft"}, "INVALID_FLAT_TYPE|INVALID_FLAT_MODEL"),
     ({"town": None}, "INVALID_TOWN"),
     ({"town": None}, "INVALID_TOWN"),
     ({"storey_range": "7 TO 9"}, "INVALID_STOREY_RANGE"),
@@ -100,11 +101,11 @@ def test_identifiers_use_the_calendar_month_and_skip_unusable_prices(spark, monk
         {"block": None},
         {"town": None},
     )
-    hashed = stages.require_distinct_hashes(stages.with_hash(stages.with_identifier(frame(spark, rows, "flat_transactions"))))
-    assert column(hashed, "resale_identifier", by="txn_id") == ["S0194501T", "S0124501T", "S0004501T", None, None]
+    identified = stages.require_distinct_hashes(stages.with_identifier(frame(spark, rows, "flat_transactions")))
+    assert column(identified, "resale_identifier", by="txn_id") == ["S0194501T", "S0124501T", "S0004501T", None, None]
     monkeypatch.setattr(stages, "identifier_hash", lambda _: "'same'")
     with pytest.raises(stages.HashCollisionError):
-        stages.require_distinct_hashes(hashed)
+        stages.require_distinct_hashes(identified)
 
 
 def test_each_check_can_fail(spark):
@@ -122,3 +123,29 @@ def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark):
     drawn = rows_of(reports.audit_sample(zones))
     assert_same_rows(reports.audit_sample(zones_of(spark, rows[::-1])), drawn)
     assert any(row not in drawn for row in rows_of(reports.audit_sample(zones, seed=1)))
+
+
+def test_only_unambiguous_faults_are_repaired(spark):
+    repairable = [
+        ("month", ["2016/01", "201601", "1-2016", "2016-01-15"], "2016-01"),
+        ("town", ["torvan"], "TORVANE"),
+        ("storey_range", ["7 to 9", "07-09", "07TO09"], "07 TO 09"),
+        ("floor_area_sqm", ["90,5", "90.5 sqm"], 90.5),
+        ("lease_commence_date", ["1985-01-01"], 1985),
+        ("resale_price", ["1,450,000", "$1450000"], 1450000.0),
+    ]
+    hopeless = [{"month": "2016-13"}, {"month": "2001/01"}, {"flat_type": "5 BED"}, {"storey_range": "09-07"}]
+    hopeless += [{"resale_price": "45,00"}, {"floor_area_sqm": "1,000"}, {"town": "TORVANES", "block": None}]
+    rows = records(*({name: text} for name, texts, _ in repairable for text in texts), *hopeless, {})
+    rescued = rows_of(repairs.rescue(frame(spark, rows, "resale_records"), CONFIG).orderBy("source_row_number"))
+    expected = [(name, value) for name, texts, value in repairable for _ in texts]
+    for row, (name, value) in zip(rescued, expected, strict=True):
+        assert (f"{row['month_date']:%Y-%m}" if name == "month" else row[name]) == value
+
+
+def test_coverage_notices_missing_thin_and_doubled_months(spark):
+    volumes = [4, 0, 4, 2, 4, 8, 4]
+    rows = records(*({"month": f"2016-{number}"} for number, size in enumerate(volumes, 1) for _ in range(size)))
+    config = replace(CONFIG, start_month="2016-01", end_month="2016-07")
+    verdicts = column(coverage.monthly_coverage(frame(spark, rows, "resale_records"), config), "verdict", "month_date")
+    assert verdicts == ["USUAL", "MISSING", "USUAL", "LOW", "USUAL", "HIGH", "USUAL"]

@@ -27,8 +27,8 @@ ON_TIME = [
     )
 ]
 LATE = [
-    row | {"published_at": LONG_AGO}
-    for row in records({"resale_price": "900000"}, {"block": "2"}, {"town": " NEWTOWN", "block": ""}, source_file="b.csv")
+    row | {"published_at": LONG_AGO, "source_file": "b.csv"}
+    for row in records({"resale_price": "900000"}, {"block": "2"}, {"town": " NEWTOWN", "block": ""})
 ]
 
 
@@ -93,11 +93,10 @@ def test_winners_and_their_means(spark, tmp_path, categories, deliver):
 
 def test_alarms_need_more_than_a_fifth_of_a_utc_day(spark, tmp_path, categories, deliver):
     job = deliver(FailureAlarms(spark, str(tmp_path), categories, CONFIG))
-    expected = [
-        {"published_day": NOON.date(), "checked_rows": 5, "failed_rows": 1, "alarm": False, "top_code": "INVALID_TOWN"},
-        {"published_day": LONG_AGO.date(), "checked_rows": 3, "failed_rows": 1, "alarm": True, "top_code": "INVALID_BLOCK"},
+    assert sorted(map(tuple, job.days.read().collect())) == [
+        (LONG_AGO.date(), 3, 1, 1 / 3, True, "INVALID_BLOCK"),
+        (NOON.date(), 5, 1, 1 / 5, False, "INVALID_TOWN"),
     ]
-    assert_same_rows(pick(job.days.read(), *expected[0]), expected)
 
 
 def test_price_screening(spark, tmp_path, last_run, categories, deliver):

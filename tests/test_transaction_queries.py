@@ -139,7 +139,8 @@ def test_approx_price_percentiles(spark, data_dir, sales):
 
 
 def test_approx_price_review(spark, data_dir, sales):
-    result, shared = rows_of(transactions.approx_price_review(spark, data_dir)), ["txn_id", *YEARLY_PEERS, "price_per_sqm"]
+    result = rows_of(transactions.approx_price_review(spark, data_dir))
+    shared = ["txn_id", *YEARLY_PEERS, "price_per_sqm"]
     assert_same_rows(pick(result, *shared), pick(sales, *shared))
     for peers in grouped(result, *YEARLY_PEERS).values():
         ((q1, q3),) = grouped(peers, "q1", "q3")

@@ -93,7 +93,7 @@ def test_the_sales_store_takes_higher_prices_only_and_ignores_repeated_batches(s
     store.start(Zones(stored, CONFIG).ledger)
     first, second = deliveries.in_batches(frame(spark, delivered * 2, "resale_deliveries"), 2)
     for batch_id, batch in [(1, first), (2, second), (2, second), (3, first)]:
-        store.merge(batch_id, deliveries.judge(batch, categories, CONFIG))
+        store.merge(batch_id, deliveries.with_outcome(batch, categories, CONFIG))
     sales = rows_of(store.read())
     assert column(sales, "state", by="block") == ["UNCHANGED", "REPLACED", "INSERTED"]
     assert column(sales, "source_row_number", by="block") == [2, 6, 7]

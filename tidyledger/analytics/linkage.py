@@ -1,4 +1,4 @@
-"""Finding entries that mean the same thing: the same street, the same sale or the same flat."""
+"""Finding entries that mean the same thing: the same street or the same sale."""
 
 from __future__ import annotations
 
@@ -6,20 +6,15 @@ from string import digits
 
 from pyspark.sql import DataFrame
 
-from tidyledger.analytics.sales import FLAT_PROFILE, usable_sales
-from tidyledger.functions.storeys import highest_floor, lowest_floor
-from tidyledger.functions.text import category_value
+from tidyledger.analytics.sales import FLAT_PROFILE
 from tidyledger.operators.components import connected_components
 from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.operators.lookup import lookup
-from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.operators.spelling import one_edit_links
 from tidyledger.storage import materialize
 
-_STREET = ("town", "street_name")
+STREET = ("town", "street_name")
 _PRICE_CELL = (*FLAT_PROFILE, "sale_month", "price_step")
-# Flats of one size above each other in one building.
-_STACK = ("town", "street_name", "block", "flat_type", "floor_area_sqm")
 
 
 def street_clusters(transactions: DataFrame) -> DataFrame:
@@ -28,7 +23,7 @@ def street_clusters(transactions: DataFrame) -> DataFrame:
     Edits never touch a digit, so numbered streets stay apart.
     """
     named = transactions.where("town <> '' AND street_name <> ''")
-    names = materialize(aggregate(named, _STREET, row_count="count(*)", node="min(txn_id)"), "streets")
+    names = materialize(aggregate(named, STREET, row_count="count(*)", node="min(txn_id)"), "streets")
     members = _with_component(names, one_edit_links(names, "node", "street_name", ["town"], fixed=digits))
     clusters = aggregate(
         members,
@@ -78,81 +73,5 @@ def near_duplicates(sales: DataFrame) -> DataFrame:
     )
 
 
-def link_flats(transactions: DataFrame) -> DataFrame:
-    """Give every transaction the key of the physical flat that it most likely concerns.
-
-    Sales share a flat if they agree in town, corrected street, block, flat type, area to the square
-    metre and reconciled floors. Refilings of a sale count once, under one `sale_id`. A flat does not
-    sell twice in a month, so further sales of that month go to further flats and mark the address
-    as AMBIGUOUS. Rows that lack the fields to tell are UNLINKABLE and keep a key of their own.
-
-    `flat_key` is the flat's first `txn_id`, so it lasts when later sales arrive or another spelling
-    of the street becomes the commonest. The resale identifier plays no part, as it collides.
-    """
-    tidy = with_columns(transactions, **{name: category_value(name) for name in FLAT_PROFILE[:-1]})
-    spellings = street_clusters(tidy).selectExpr(*_STREET, "canonical_name")
-    located = with_columns(
-        lookup(usable_sales(tidy), spellings, _STREET, "inner"),
-        street_name="canonical_name",
-        floor_area_sqm="rint(floor_area_sqm)",
-        lowest=lowest_floor("storey_range"),
-        highest=highest_floor("storey_range"),
-    ).where("block <> '' AND lowest IS NOT NULL")
-    located = located.selectExpr("txn_id", *_STACK, "lowest", "highest", "sale_month", "resale_price")
-    located = materialize(located, "located")
-    placed = materialize(lookup(located, _reconciled_floors(located), [*_STACK, "lowest", "highest"]), "placed")
-
-    refilings = near_duplicates(placed).selectExpr("txn_id", "cluster_id")
-    filings = materialize(with_columns(lookup(placed, refilings, ["txn_id"]), sale_id="nvl(cluster_id, txn_id)"), "filings")
-    linked = lookup(filings, _flats_of_sales(filings), ["sale_id"]).selectExpr(
-        "txn_id", "flat_key", "sale_id", "flat_sales", "rivals", "street_name AS canonical_street", "storey_range AS floors"
-    )
-    evidence = """CASE
-        WHEN flat_key IS NULL THEN 'UNLINKABLE'
-        WHEN rivals > 0 THEN 'AMBIGUOUS'
-        WHEN flat_sales > 1 THEN 'RESOLD'
-        ELSE 'SOLD_ONCE'
-    END"""
-    return lookup(transactions.selectExpr("txn_id"), linked, ["txn_id"]).selectExpr(
-        "txn_id",
-        "nvl(flat_key, txn_id) AS flat_key",
-        "nvl(sale_id, txn_id) AS sale_id",
-        "nvl(flat_sales, 1) AS flat_sales",
-        f"{evidence} AS evidence",
-        "canonical_street",
-        "floors",
-    )
-
-
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return with_columns(lookup(nodes, connected_components(edges), ["node"]), component="nvl(component, node)")
-
-
-def _reconciled_floors(located: DataFrame) -> DataFrame:
-    """Map each band of a stack to the narrower band of that stack that it overlaps most, if any, as `storey_range`.
-
-    Following overlaps any further would chain a whole stack into one flat. Floors have two digits,
-    which bounds the number of bands in a stack.
-    """
-    bands = aggregate(located, [*_STACK, "lowest", "highest"], first_seen="min(txn_id)")
-    stack = f"collect_list(struct(lowest, highest, first_seen)) OVER (PARTITION BY {listed(_STACK)})"
-    narrower = """filter(
-        transform(stack, band -> struct(
-            greatest(band.lowest, lowest) - least(band.highest, highest) AS apart,
-            band.first_seen, band.lowest, band.highest)),
-        band -> band.apart <= 0 AND band.highest - band.lowest < highest - lowest)"""
-    matched = with_columns(with_columns(bands, stack=stack), best=f"array_min({narrower})")
-    floors = "format_string('%02d TO %02d', nvl(best.lowest, lowest), nvl(best.highest, highest))"
-    return matched.selectExpr(*_STACK, "lowest", "highest", f"{floors} AS storey_range")
-
-
-def _flats_of_sales(filings: DataFrame) -> DataFrame:
-    """For each `sale_id`: its `flat_key`, that flat's `flat_sales`, and the `rivals` at the same address."""
-    sales = filings.where("txn_id = sale_id").selectExpr(*FLAT_PROFILE, "sale_month", "sale_id")
-    same_month = OrderedGroups.of(sales, [*FLAT_PROFILE, "sale_month"], ["sale_id"])
-    numbered = materialize(same_month.looking_back(flat_number=Running("sum", "1")).rows, "numbered")
-    # A flat has at most one sale per month, so these windows stay small.
-    flat = f"OVER (PARTITION BY {listed(FLAT_PROFILE)}, flat_number)"
-    keyed = with_columns(numbered, flat_key=f"min(sale_id) {flat}", flat_sales=f"count(*) {flat}")
-    shared = aggregate(numbered.where("flat_number > 0"), FLAT_PROFILE, rivals="max(flat_number)")
-    return lookup(keyed, shared, FLAT_PROFILE).selectExpr("sale_id", "flat_key", "flat_sales", "rivals")

@@ -51,7 +51,9 @@ def price_index(pairs: DataFrame) -> DataFrame:
         growth="sum(ln(price_ratio))",
     )
     levels = links.groupBy().applyInArrow(_fit_levels, "sale_month int, pair_count bigint, level double")
-    return levels.selectExpr(f"{month_start('sale_month')} AS month_date", "pair_count", "100 * exp(level) AS price_index")
+    return levels.selectExpr(
+        f"{month_start('sale_month')} AS month_date", "pair_count", "100 * exp(level) AS price_index"
+    )
 
 
 def _fit_levels(links: pa.Table) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyledger.analytics.sales import BUILDING, HAS_PLAUSIBLE_LEASE
 from tidyledger.functions.storeys import middle_floor
 from tidyledger.operators.frames import aggregate, listed, row_hash, union_all, with_columns
-from tidyledger.operators.lookup import Lookup
+from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import is_outlier, quartiles, with_bounds
 from tidyledger.operators.quantiles import summarize
 from tidyledger.operators.sizing import spread
@@ -80,7 +80,7 @@ class PriceModel:
         rows = self.regression.transform(_with_features(sales)).selectExpr(*sales.columns, "prediction")
         residuals = Lookup(self.residuals, ["group_hash"])
         for name, columns in _GROUPS.items():
-            # A building with few sales falls back on its street, which it then stands in for.
+            # A building's premium is shrunk towards its street's, and so includes it.
             prior = "street_premium" if name == "building" else "0"
             premium = f"nvl((total + {_PRIOR_SALES} * {prior}) / (sales + {_PRIOR_SALES}), {prior})"
             rows = residuals.join(rows, on=[row_hash(columns)])
@@ -104,29 +104,31 @@ def value_later_sales(sales: DataFrame, first_year: int, model_path: str) -> Dat
     return PriceModel.load(sales.sparkSession, model_path).predict(later)
 
 
-def review_prices(sales: DataFrame, folds: int = 3, multiplier: float = 1.5) -> DataFrame:
-    """Flag the prices that stay unusual next to what a model expects, by the interquartile rule on their ratio.
-
-    Sales are split into folds and each is valued by a model fitted to the others, so no price
-    vouches for itself.
-    """
+def value_out_of_fold(sales: DataFrame, folds: int = 3) -> DataFrame:
+    """Split the sales into folds and value each by a model fitted to the others; no rows for fewer than two."""
     first, last = aggregate(sales, [], first="min(txn_id)", last="max(txn_id)").first()
     if first == last:
-        valued = with_columns(sales.where("false"), predicted_price="double(NULL)")
-    else:
-        # Two sales are placed by hand so that no fold is left without others to learn from.
-        fold = f"CASE txn_id WHEN {first} THEN 0 WHEN {last} THEN 1 ELSE pmod(xxhash64(txn_id), {folds}) END"
-        assigned = with_columns(sales, fold=fold)
-
-        def value(held_out: int) -> DataFrame:
-            return PriceModel.fit(assigned.where(f"fold <> {held_out}")).predict(assigned.where(f"fold = {held_out}"))
-
-        valued = union_all(run_together(sales.sparkSession, [partial(value, index) for index in range(folds)]))
-    ratios = valued.selectExpr(
-        "txn_id", "resale_price", "predicted_price AS expected_price", "resale_price / predicted_price AS price_ratio"
+        return with_columns(sales.where("false"), predicted_price="double(NULL)")
+    # Two sales are placed by hand so that no fold is left without others to learn from.
+    fold = f"CASE txn_id WHEN {first} THEN 0 WHEN {last} THEN 1 ELSE pmod(xxhash64(txn_id), {folds}) END"
+
+    def value(held_out: int) -> DataFrame:
+        return PriceModel.fit(sales.where(f"{fold} <> {held_out}")).predict(sales.where(f"{fold} = {held_out}"))
+
+    return union_all(run_together(sales.sparkSession, [partial(value, index) for index in range(folds)]))
+
+
+def review_prices(sales: DataFrame, multiplier: float = 1.5) -> DataFrame:
+    """Flag prices by the interquartile rule on their ratio to the value from a model that never saw them."""
+    ratios = value_out_of_fold(sales).selectExpr(
+        "txn_id",
+        "resale_price",
+        "predicted_price AS expected_price",
+        "resale_price / predicted_price AS price_ratio",
+        "'all' AS market",
     )
     ratios = materialize(ratios, "ratios")
-    overall = summarize(with_columns(ratios, everything="true"), ["everything"], **quartiles("price_ratio"))
-    bounds = aggregate(with_bounds(overall, multiplier), [], low="nvl(max(lower_bound), 0)", high="nvl(max(upper_bound), 0)")
-    low, high = (f"double('{bound!r}')" for bound in bounds.first())
-    return with_columns(ratios, needs_review=is_outlier("price_ratio", low, high))
+    bounds = with_bounds(summarize(ratios, ["market"], **quartiles("price_ratio")), multiplier)
+    return lookup(ratios, bounds, ["market"]).selectExpr(
+        "txn_id", "resale_price", "expected_price", "price_ratio", f"{is_outlier('price_ratio')} AS needs_review"
+    )

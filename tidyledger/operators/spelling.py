@@ -43,7 +43,9 @@ def _with_gaps(texts: DataFrame, text: str) -> DataFrame:
     one = with_columns(one, head=f"left({text}, gap div 2)", rest=f"substr({text}, (gap + 1) div 2 + 1)").drop("gap")
     two = one.selectExpr("*", "explode(sequence(-1, 2 * length(rest))) AS gap")
     return with_columns(
-        two, middle="if(gap < 0, rest, left(rest, gap div 2))", tail="if(gap < 0, NULL, substr(rest, (gap + 1) div 2 + 1))"
+        two,
+        middle="if(gap < 0, rest, left(rest, gap div 2))",
+        tail="if(gap < 0, NULL, substr(rest, (gap + 1) div 2 + 1))",
     ).drop("gap", "rest")
 
 

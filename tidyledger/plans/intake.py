@@ -1,4 +1,4 @@
-"""From CSV files to a staging master: judge each file by its contents, then take the good ones."""
+"""From CSV files to a staging master: check each file by its contents, then take the good ones."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ from tidyledger.storage import materialize
 _REQUIRED_FIELDS = sorted(set(FIELDS) - set(OPTIONAL_FIELDS))
 
 # Files of which it cannot even be said whether they touch the period.
-IS_UNJUDGEABLE = "status IN ('BAD_ARCHIVE', 'UNREADABLE', 'NO_MONTH_COLUMN')"
-STOPS_A_RUN = "status NOT IN ('OK', 'NOTHING_IN_PERIOD')"
+_IS_OPAQUE = "status IN ('BAD_ARCHIVE', 'UNREADABLE', 'NO_MONTH_COLUMN')"
+_STOPS_A_RUN = "status NOT IN ('OK', 'NOTHING_IN_PERIOD')"
 
 
 class NothingSelectedError(ValueError):
@@ -32,7 +32,7 @@ class NothingSelectedError(ValueError):
         super().__init__("No source file has a record in the period")
 
 
-def judge_files(files: FileSet, lines: DataFrame, config: Config) -> DataFrame:
+def inspect_files(files: FileSet, lines: DataFrame, config: Config) -> DataFrame:
     """One row per file from its scanned `lines`: header, month counts, `selected`, `status` and `problem`."""
     figures = aggregate(
         with_columns(lines, sale_month=f"if({IS_RECORD}, {RAW_MONTH}, NULL)"),
@@ -71,9 +71,9 @@ def judge_files(files: FileSet, lines: DataFrame, config: Config) -> DataFrame:
 
 
 def select_files(files: FileSet, config: Config) -> DataFrame:
-    """Judge files by their months alone. Fails if there are none, or if one cannot be judged."""
-    verdicts = materialize(judge_files(files, scan_lines(files, ["month"]), config), "verdicts")
-    _require(verdicts, none_with=IS_UNJUDGEABLE)
+    """Check files by their months alone. Fails if there are none, or if the months of one cannot be read."""
+    verdicts = materialize(inspect_files(files, scan_lines(files, ["month"]), config), "verdicts")
+    _require(verdicts, none_with=_IS_OPAQUE)
     return verdicts
 
 
@@ -110,6 +110,16 @@ def _require(verdicts: DataFrame, none_with: str) -> int:
     return summary.chosen
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Chosen files: their bytes, their full names as `source_file`, all their records, and the stageable ones."""
+
+    files: FileSet
+    sources: DataFrame
+    records: DataFrame
+    master: DataFrame
+
+
 class Intake:
     """Files parsed once into shared storage, with a verdict on each.
 
@@ -120,11 +130,11 @@ class Intake:
     def __init__(self, files: FileSet, config: Config) -> None:
         self.files, self.config = files, config
         self._lines = materialize(scan_lines(files), "lines")
-        self.verdicts = materialize(judge_files(files, self._lines, config), "verdicts")
+        self.verdicts = materialize(inspect_files(files, self._lines, config), "verdicts")
 
     def require_runnable(self) -> Intake:
         """Raise if a file would stop a run, naming it, or if none is selected."""
-        if not _require(self.verdicts, none_with=STOPS_A_RUN):
+        if not _require(self.verdicts, none_with=_STOPS_A_RUN):
             raise NothingSelectedError
         return self
 
@@ -143,13 +153,3 @@ class Intake:
             records=records,
             master=records.where(is_stageable(self.config)),
         )
-
-
-@dataclass(frozen=True)
-class Selection:
-    """Chosen files: their bytes, their full names as `source_file`, all their records, and the stageable ones."""
-
-    files: FileSet
-    sources: DataFrame
-    records: DataFrame
-    master: DataFrame

@@ -69,6 +69,7 @@ def read_export(spark: SparkSession, output_dir: str, columns: Sequence[str]) ->
     records = materialize(with_columns(records, zone="substring_index(path, '/', 1)"), "export")
     earlier_files = "sum(records) OVER (PARTITION BY zone ORDER BY length(path), path) - records"
     offsets = aggregate(records, ["zone", "path"], records="count(*)").selectExpr("path", f"{earlier_files} AS skipped")
+    exported = (f"{alias} AS {name}" for alias, name in aliases.items())
     return lookup(records, offsets, ["path"]).selectExpr(
-        "zone", "skipped + source_row_number - 1 AS position", *(f"{alias} AS {name}" for alias, name in aliases.items())
+        "zone", "skipped + source_row_number - 1 AS position", *exported
     )

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tidyledger.config import RunConfig, RunTerms
 from tidyledger.functions.text import category_value
 from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
 from tidyledger.operators.lookup import lookup
+from tidyledger.operators.outliers import is_high, is_low, quartiles, with_bounds
 from tidyledger.operators.profiling import drift, value_counts
+from tidyledger.operators.quantiles import summarize
 from tidyledger.operators.rules import failure_codes
 from tidyledger.operators.spelling import closest_spellings
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.plans import stages
 from tidyledger.plans.zones import Zones
-from tidyledger.schema import CATEGORY_FIELDS, FIELDS, source_order
-from tidyledger.storage import materialize
+from tidyledger.schema import CATEGORY_FIELDS, FIELDS, YEARLY_PEERS, source_order
 
 
 def failure_summary(failed: DataFrame) -> DataFrame:
@@ -25,13 +28,13 @@ def failure_summary(failed: DataFrame) -> DataFrame:
 
 def failed_values(master: DataFrame, config: RunConfig) -> DataFrame:
     """One row per broken rule with the source text that broke it, which rides along through validation."""
-    judged = stages.validate(with_columns(master, raw=f"struct({listed(FIELDS)})"), config)
+    validated = stages.validate(with_columns(master, raw=f"struct({listed(FIELDS)})"), config)
     cases = " ".join(
         f"WHEN '{rule.code}' THEN struct('{rule.column}' AS column_name, raw.{rule.column} AS raw_value)"
         for rule in stages.validation_rules(config)
     )
     lineage = source_order(master)
-    codes = judged.selectExpr(*lineage, "raw", f"explode({failure_codes('failure_reason')}) AS code")
+    codes = validated.selectExpr(*lineage, "raw", f"explode({failure_codes('failure_reason')}) AS code")
     return with_columns(codes, tested=f"CASE code {cases} END").selectExpr(*lineage, "code", "tested.*")
 
 
@@ -64,9 +67,8 @@ def category_domains(master: DataFrame, config: RunConfig) -> DataFrame:
     return stages.category_counts(master, config).where("value IS NOT NULL")
 
 
-def category_suggestions(master: DataFrame, config: RunConfig) -> DataFrame:
-    """For each category too rare to be accepted, the nearest accepted spelling within two edits, if any."""
-    domains = materialize(category_domains(master, config), "domains")
+def suggest_categories(domains: DataFrame) -> DataFrame:
+    """For each rejected value in `category_domains`, the nearest accepted spelling within two edits, if any."""
     rare = domains.where("NOT in_domain").selectExpr("column_name", "value")
     accepted = domains.where("in_domain").withColumnRenamed("row_count", "weight")
     found = closest_spellings(rare, accepted, ["column_name"]).withColumnRenamed("weight", "suggestion_rows")
@@ -82,7 +84,7 @@ def category_drift(master: DataFrame, config: RunConfig) -> DataFrame:
 
 def identifier_collisions(identified: DataFrame) -> DataFrame:
     """The sales that share their identifier, with the `sharing_count`."""
-    counts = aggregate(identified.where("resale_identifier IS NOT NULL"), ["resale_identifier"], sharing_count="count(*)")
+    counts = aggregate(identified, ["resale_identifier"], sharing_count="count(resale_identifier)")
     return lookup(identified, counts.where("sharing_count > 1"), ["resale_identifier"], "inner")
 
 
@@ -99,6 +101,22 @@ def collision_summary(identified: DataFrame) -> DataFrame:
     )
 
 
+def review_load(sales: DataFrame, multipliers: Sequence[float] = (1, 1.5, 2, 2.5, 3, 4, 5)) -> DataFrame:
+    """How many sales per year each multiplier would send to review. The quartiles are computed just once."""
+    priced = stages.with_unit_price(sales)
+    trials = lookup(priced, summarize(priced, YEARLY_PEERS, **quartiles("price_per_sqm")), YEARLY_PEERS).selectExpr(
+        "*", f"explode(array({listed(f'{multiplier}D' for multiplier in multipliers)})) AS multiplier"
+    )
+    counts = aggregate(
+        with_bounds(trials, "multiplier"),
+        ["year", "multiplier"],
+        sale_count="count(*)",
+        low_count=f"count_if({is_low('price_per_sqm')})",
+        high_count=f"count_if({is_high('price_per_sqm')})",
+    )
+    return with_columns(counts, review_share="(low_count + high_count) / sale_count")
+
+
 def record_fates(zones: Zones) -> DataFrame:
     """One row per staged record that says in which zone it ended up, and as what."""
     shared = [*source_order(zones.staging), "remaining_lease_recomputed"]

@@ -51,13 +51,13 @@ def scheduled_load(downloads: DataFrame, output_dir: str, catalog: ZoneCatalog,
 
 
 def _check_contenders(raw: VersionedRawZone, statuses: BatchTable, config: RunConfig) -> Preflight:
-    """Parse the downloads not yet judged and the current versions; refused and superseded ones stay closed."""
+    """Parse the downloads not yet checked and the current versions; refused and superseded ones stay closed."""
     contenders = raw.fetches.read()
-    judged = statuses.read() if statuses.batch_ids() else None
-    if judged is not None:
-        contenders = _without(contenders, _without(judged, _newest(judged.where("status = 'OK'"))))
+    checked = statuses.read() if statuses.batch_ids() else None
+    if checked is not None:
+        contenders = _without(contenders, _without(checked, _newest(checked.where("status = 'OK'"))))
     preflight = Preflight(union_all([raw.with_content(contenders), contenders.where("sha256 IS NULL")]), config)
-    statuses.append(preflight.statuses if judged is None else _without(preflight.statuses, judged))
+    statuses.append(preflight.statuses if checked is None else _without(preflight.statuses, checked))
     return preflight
 
 

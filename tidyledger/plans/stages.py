@@ -136,7 +136,7 @@ def validation_rules(config: Config) -> list[Rule]:
 def validate(master: DataFrame, config: Config, accepted: Lookup | None = None) -> DataFrame:
     """Standardize raw rows and add `failure_reason`, which is null for valid ones.
 
-    Categories are judged by their frequency in `master` itself, unless `accepted` is given.
+    Categories are accepted by their frequency in `master` itself, unless `accepted` is given.
     """
     accepted = accepted or accepted_categories(category_counts(master, config), RunTerms.of(config).run_keys)
     rows = standardize(master)

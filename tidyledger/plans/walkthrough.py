@@ -45,7 +45,7 @@ def walk_through(files: FileSet, output_dir: str, config: RunConfig) -> DataFram
 
 
 def _stage_by_stage(intake: Intake, report_dir: str, config: RunConfig) -> DataFrame:
-    master = intake.accepted.master
+    selected, master = intake.verdicts.where("selected"), intake.accepted.master
     validated = materialize(stages.validate(master, config), "validated")
     valid = stages.with_remaining_lease(validated.where(stages.IS_KEPT), config)
     marked = materialize(stages.mark_duplicates(valid), "deduplicated")
@@ -56,7 +56,7 @@ def _stage_by_stage(intake: Intake, report_dir: str, config: RunConfig) -> DataF
 
     figures = _side_by_side(
         [
-            aggregate(intake.verdicts.where("selected"), [], selected_files="count(*)", layouts="count(DISTINCT header)"),
+            aggregate(selected, [], selected_files="count(*)", layouts="count(DISTINCT header)"),
             aggregate(master, [], master="count(*)"),
             aggregate(valid, [], validation_passed="count(*)"),
             aggregate(

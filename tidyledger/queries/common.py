@@ -51,7 +51,8 @@ def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
 
 def catalog_below(spark: SparkSession, output_dir: str) -> ZoneCatalog:
     """The published zones of an output folder, in a database named after it."""
-    return ZoneCatalog(spark, f"resale_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}", f"{output_dir}/processed")
+    database = f"resale_{hashlib.sha256(output_dir.encode()).hexdigest()[:12]}"
+    return ZoneCatalog(spark, database, f"{output_dir}/processed")
 
 
 def stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

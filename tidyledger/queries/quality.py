@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.operators import profiling, sketches
 from tidyledger.operators.frames import union_all
-from tidyledger.plans import reports
+from tidyledger.plans import coverage, repairs, reports
 from tidyledger.plans.ordering import previews
 from tidyledger.plans.run import write_column_profile, write_distributions
 from tidyledger.queries.common import STANDARD, master_in, output_or_scratch, records_in, stored, zones_in
 from tidyledger.schema import CATEGORY_FIELDS, LINEAGE, MONTHLY_PEERS
 from tidyledger.session import run_together
+from tidyledger.storage import materialize
 
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted spelling that each rejected category probably means."""
-    return reports.category_suggestions(master_in(spark, data_dir), STANDARD)
+    return reports.suggest_categories(materialize(category_domains(spark, data_dir), "domains"))
 
 
 def category_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,26 @@ def failed_value_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failed_values(master_in(spark, data_dir), STANDARD)
 
 
+def rescued_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid rows that become valid once other notations and single typos are corrected."""
+    return repairs.rescue(master_in(spark, data_dir), STANDARD)
+
+
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows of every month against the months around it, to notice lost or doubled files."""
+    return coverage.monthly_coverage(master_in(spark, data_dir), STANDARD)
+
+
+def source_file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files lose duplicates to which, to find sources that repeat or correct each other."""
+    return coverage.file_overlaps(zones_in(spark, data_dir, reused=True))
+
+
+def review_load_by_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales several outlier multipliers would flag, to choose one that people can keep up with."""
+    return reports.review_load(zones_in(spark, data_dir).sales)
+
+
 def source_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the records of each source file, to find the worst sources."""
     return reports.source_reconciliation(records_in(spark, data_dir), zones_in(spark, data_dir, reused=True))

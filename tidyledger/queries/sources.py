@@ -42,7 +42,9 @@ def raw_zone_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     path = f"{output_or_scratch(spark, output_dir)}/raw"
     take_snapshot(_source_files(spark, data_dir), path, STANDARD)
     kept = read_snapshot(spark, path)
-    return checksums(kept).selectExpr("path", f"{kept.base_name} AS source_file", "modified_at", "byte_length", "sha256")
+    return checksums(kept).selectExpr(
+        "path", f"{kept.base_name} AS source_file", "modified_at", "byte_length", "sha256"
+    )
 
 
 def raw_zone_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

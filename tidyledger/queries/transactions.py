@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyledger.analytics import anomalies, leases, linkage
+from tidyledger.analytics import anomalies, flats, leases, linkage
 from tidyledger.operators.outliers import trim_repeatedly
 from tidyledger.plans import stages
 from tidyledger.queries.common import STANDARD, sales_in, transactions_in
@@ -77,4 +77,4 @@ def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_resale_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting key for the physical flat behind each transaction, with the evidence for it."""
-    return linkage.link_flats(transactions_in(spark, data_dir))
+    return flats.link_flats(transactions_in(spark, data_dir))

@@ -117,9 +117,9 @@ def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
         f"{fault} AS fault",
         f"{_cells(header)} AS names",
     )
-    blocks = headed.selectExpr(
-        *files.keys, "records_before", "fault", "names", "posexplode_outer(blocks) AS (place, block)"
-    ).selectExpr(*files.keys, "fault", "names", "block", f"records_before + place * {_RECORDS_PER_BLOCK}L + 1 AS first_row")
+    blocks = headed.selectExpr("*", "posexplode_outer(blocks) AS (place, block)").selectExpr(
+        *files.keys, "fault", "names", "block", f"records_before + place * {_RECORDS_PER_BLOCK}L + 1 AS first_row"
+    )
     if not files.spread:
         blocks = blocks.repartition(_parsing_tasks(files.parts), *files.keys, "first_row")
     return with_columns(

@@ -190,7 +190,10 @@ def _record_extents(folder: Folder, files: DataFrame, size: int, tasks: int) ->
     starts_inside = f"(coalesce(last({forced}, true) {earlier}, 0) + flips) % 2 = 1"
     measured = with_columns(measured, actual=f"if({starts_inside}, inside, outside)")
     starts = measured.selectExpr(
-        *files.columns, "start", "actual.first AS byte_offset", f"nvl(sum(actual.records) {earlier}, 0) AS records_before"
+        *files.columns,
+        "start",
+        "actual.first AS byte_offset",
+        f"nvl(sum(actual.records) {earlier}, 0) AS records_before",
     ).where("byte_offset IS NOT NULL")
     stop = "coalesce(lead(byte_offset) OVER (PARTITION BY path ORDER BY start), byte_length)"
     return with_columns(starts, stop=stop).where("byte_offset < stop").drop("start")

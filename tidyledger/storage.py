@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -37,24 +39,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if it is missing or a stop cut it short."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.open(location)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        content = bytes(stream.readAllBytes())
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        return json.loads(content)
+    except ValueError:
+        return None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing its earlier content."""
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON file, replacing its earlier content."""
+    content = json.dumps(document, indent=2, ensure_ascii=False).encode()
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(content)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -19,7 +19,7 @@ from tidyledger.operators.outliers import is_high, is_low
 from tidyledger.operators.rules import failure_codes
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.plans import stages
-from tidyledger.plans.deliveries import DELIVERY_ORDER, IS_ACCEPTED, judge, without_repeats
+from tidyledger.plans.deliveries import DELIVERY_ORDER, IS_ACCEPTED, with_outcome, without_repeats
 from tidyledger.schema import DOMAIN_FIELDS, LINEAGE, MONTHLY_PEERS, SALE_KEY, YEARLY_PEERS
 from tidyledger.session import run_together
 from tidyledger.sinks.batches import BatchTable, KeyedTable
@@ -27,7 +27,7 @@ from tidyledger.storage import materialize
 from tidyledger.streaming.job import StreamJob
 
 
-class _JudgedStream(StreamJob):
+class _ValidatedStream(StreamJob):
     """A job that starts from validated deliveries. `categories` are those the last batch run accepted."""
 
     def __init__(self, spark: SparkSession, path: str, categories: Lookup, config: RunConfig) -> None:
@@ -35,10 +35,10 @@ class _JudgedStream(StreamJob):
         self.categories, self.config = categories, config
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return judge(stream, self.categories, self.config)
+        return with_outcome(stream, self.categories, self.config)
 
 
-class Quarantine(_JudgedStream):
+class Quarantine(_ValidatedStream):
     """Route each delivered record to `accepted`, `quarantined` or `skipped`."""
 
     def __init__(self, spark: SparkSession, path: str, categories: Lookup, config: RunConfig) -> None:
@@ -58,7 +58,7 @@ class Quarantine(_JudgedStream):
         return self.accepted.read().union(self.quarantined.read()).union(self.skipped.read())
 
 
-class HighestPrices(_JudgedStream):
+class HighestPrices(_ValidatedStream):
     """Maintain `winners`: the best filing of every sale, and its number of `filings`."""
 
     output_mode = "update"
@@ -98,7 +98,7 @@ class PeerMeans(HighestPrices):
         self.means.upsert(batch_id, stages.peer_mean_prices(sales))
 
 
-class FailureAlarms(_JudgedStream):
+class FailureAlarms(_ValidatedStream):
     """Maintain `days`: failures per UTC day of publication, with an alarm if more than one row in `one_in` fails."""
 
     output_mode = "update"
@@ -130,7 +130,7 @@ class FailureAlarms(_JudgedStream):
         self.days.upsert(batch_id, rows)
 
 
-class PriceScreening(_JudgedStream):
+class PriceScreening(_ValidatedStream):
     """Give each accepted filing a verdict against `bounds` in `screened`, and queue the unusual ones in `review`."""
 
     def __init__(self, spark: SparkSession, path: str, categories: Lookup, config: RunConfig, bounds: Lookup) -> None:

@@ -32,7 +32,7 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 class FileIngest(StreamJob):
-    """Judge each arriving file by itself. Good ones go to `raw` and `staging`, the others to `refused`."""
+    """Check each arriving file by itself. Good ones go to `raw` and `staging`, the others to `refused`."""
 
     def __init__(self, spark: SparkSession, path: str, config: RunConfig) -> None:
         super().__init__(spark, path)
