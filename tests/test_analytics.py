@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import date
 from statistics import median
 
 import pytest
@@ -138,6 +139,13 @@ def test_a_saved_price_model_values_null_and_unseen_features(sales_of, tmp_path)
     assert valued["predicted_price"] == pytest.approx(455000, rel=0.01)
 
 
+def test_a_few_absurd_sales_do_not_tilt_the_price_model(sales_of, tmp_path):
+    steady = [{"month_date": month(step // 5), "resale_price": 400000 * 1.005 ** (step // 5)} for step in range(330)]
+    absurd = [{"month_date": date(1, 1, 1)}, {"floor_area_sqm": 1e9}, {"resale_price": 1e30}]
+    for valued in rows_of(valuation.value_later_sales(sales_of(*steady, *absurd), 2017, str(tmp_path))):
+        assert valued["predicted_price"] == pytest.approx(valued["resale_price"], rel=0.02)
+
+
 def test_imputation_falls_back_on_ever_vaguer_contexts(spark):
     labelled = transactions({"flat_model": "loft"}, {"block": "2"}, {"block": "2", "flat_model": "ATRIUM"})
     others = transactions({}, {"block": "9", "flat_model": "Loft"}, dict.fromkeys(["town", "flat_type", "flat_model"]))

@@ -28,6 +28,7 @@ def sales(table):
         row
         | {"price_per_sqm": row["resale_price"] / row["floor_area_sqm"], "year": row["month_date"].year}
         | {"sale_month": row["month_date"].year * 12 + row["month_date"].month - 1}
+        | {"month_date": row["month_date"].replace(day=1)}
         for row in table
         if None not in (row["month_date"], row["town"], row["flat_type"])
         and all(0 < (row[name] or 0) < math.inf for name in ("resale_price", "floor_area_sqm"))

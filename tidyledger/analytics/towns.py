@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.analytics.sales import HAS_PLAUSIBLE_LEASE
 from tidyledger.functions.months import month_start
+from tidyledger.functions.numbers import clamp, finite_exp
 from tidyledger.functions.storeys import middle_floor
 from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.operators.quantiles import median, summarize
@@ -23,6 +24,8 @@ _PRICE_FACTORS = {
 }
 # Variables count as linearly dependent when an eigenvalue of their correlations is below this.
 _DEPENDENCE = 1e-11
+# How far, in log price, one month may differ from those around it in a forecast.
+_LARGEST_SWING = 0.2
 
 
 def price_coefficients(sales: DataFrame, minimum_sales: int = 30) -> DataFrame:
@@ -68,16 +71,18 @@ def forecast_unit_prices(sales: DataFrame, year: int, minimum_months: int = 36,
     """Forecast each town's median price per square metre for the months of `year`, from earlier years only.
 
     The forecast extends a straight line through the logarithms of the monthly medians. A month
-    weighs as much as its sales, halved for every `half_life` months before the town's latest.
+    weighs as much as its sales, halved for every `half_life` months before the town's latest, and
+    is held near the months around it, since a thin month may rest on one mistyped price.
     """
     series = summarize(
         sales.where(f"year < {year}"), ["town", "sale_month"], sales="count(*)", level=median("price_per_sqm")
     )
     age = "max(sale_month) OVER (PARTITION BY town) - sale_month"
+    around = "PARTITION BY town ORDER BY sale_month ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING"
     points = with_columns(
-        series,
+        with_columns(series, usual=f"percentile(ln(level), 0.5) OVER ({around})"),
         x=f"double(sale_month - {year * 12})",
-        y="least(greatest(ln(level), -700), 700)",
+        y=f"usual + {clamp('ln(level) - usual', -_LARGEST_SWING, _LARGEST_SWING)}",
         weight=f"sales * power(0.5, ({age}) / {half_life})",
     )
     means = {"mean_x": "x", "mean_y": "y", "mean_xx": "x * x", "mean_xy": "x * y"}
@@ -92,5 +97,5 @@ def forecast_unit_prices(sales: DataFrame, year: int, minimum_months: int = 36,
         "town",
         f"{month_start(f'{year * 12} + ahead')} AS month_date",
         "history_months",
-        f"exp(least(greatest(mean_y + {slope} * (ahead - mean_x), -700), 700)) AS forecast_price_per_sqm",
+        f"{finite_exp(f'mean_y + {slope} * (ahead - mean_x)')} AS forecast_price_per_sqm",
     )

@@ -10,24 +10,32 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.analytics.sales import BUILDING, HAS_PLAUSIBLE_LEASE
+from tidyledger.functions.numbers import clamp, finite_exp
 from tidyledger.functions.storeys import middle_floor
-from tidyledger.operators.frames import aggregate, listed, row_hash, union_all, with_columns
+from tidyledger.operators.frames import aggregate, listed, melt, row_hash, union_all, with_columns
 from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import is_outlier, quartiles, with_bounds
-from tidyledger.operators.quantiles import summarize
+from tidyledger.operators.quantiles import Quantile, summarize
 from tidyledger.operators.sizing import spread
 from tidyledger.session import run_together
-from tidyledger.storage import materialize
+from tidyledger.storage import materialize, read_json, write_json
 
 _CATEGORIES = {"town_name": "town", "type_name": "flat_type", "model_name": "upper(flat_model)"}
 _MEASURES = {
-    "log_area": "ln(floor_area_sqm)",
     "storey": middle_floor("storey_range"),
     "storey_unknown": f"double({middle_floor('storey_range')} IS NULL)",
-    "age": f"if({HAS_PLAUSIBLE_LEASE}, double(year - lease_commence_date), NULL)",
+    "age": f"if({HAS_PLAUSIBLE_LEASE}, double(least(year - lease_commence_date, 150)), NULL)",
     "age_unknown": f"if({HAS_PLAUSIBLE_LEASE}, 0D, 1D)",
+}
+# These have no natural bounds, so one typo could tilt the whole fit. They are held within the
+# range that the training sales span without their extreme `_TAIL` on either side.
+_OPEN_ENDED = {
+    "log_area": "ln(floor_area_sqm)",
     "years": "sale_month / 12 - 2000",
+    "label": "ln(resale_price) - ln(floor_area_sqm)",
 }
+_TAIL = 0.01
+_YEARS_OF_EXTRAPOLATION = 3
 # Hashing fixes the size of the regression, however many categories dirty data brings.
 _FEATURE_SLOTS = 512
 
@@ -49,35 +57,39 @@ class PriceModel:
 
     regression: LinearRegressionModel
     residuals: DataFrame
+    ranges: dict[str, list[float]]
 
     @classmethod
     def fit(cls, sales: DataFrame) -> PriceModel:
         """Learn from at least one sale."""
-        examples = with_columns(_with_features(sales), label="ln(resale_price) - ln(floor_area_sqm)")
+        ranges = _usual_ranges(sales)
+        examples = _with_features(sales, ranges)
         regression = LinearRegression(solver="normal", regParam=1e-4, aggregationDepth=4).fit(examples)
         residuals = regression.transform(examples).selectExpr(
-            f"least(greatest(label - prediction, -{_LARGEST_RESIDUAL}), {_LARGEST_RESIDUAL}) AS residual",
+            f"{clamp('label - prediction', -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)} AS residual",
             f"explode(array({listed(map(row_hash, _GROUPS.values()))})) AS group_hash",
         )
         totals = aggregate(residuals, ["group_hash"], total="sum(residual)", sales="count(*)")
-        return cls(regression, totals)
+        return cls(regression, totals, ranges)
 
     def save(self, path: str) -> None:
         """Store the model below `path`."""
         steps = [
             partial(self.regression.write().overwrite().save, f"{path}/regression"),
             partial(self.residuals.write.mode("overwrite").parquet, f"{path}/residuals"),
+            partial(write_json, self.residuals.sparkSession, f"{path}/ranges.json", self.ranges),
         ]
         run_together(self.residuals.sparkSession, steps)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
         """The model stored below `path`."""
-        return cls(LinearRegressionModel.load(f"{path}/regression"), spark.read.parquet(f"{path}/residuals"))
+        regression = LinearRegressionModel.load(f"{path}/regression")
+        return cls(regression, spark.read.parquet(f"{path}/residuals"), read_json(spark, f"{path}/ranges.json"))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a finite, positive `predicted_price`. Null and unseen values simply earn no premium."""
-        rows = self.regression.transform(_with_features(sales)).selectExpr(*sales.columns, "prediction")
+        rows = self.regression.transform(_with_features(sales, self.ranges)).selectExpr(*sales.columns, "prediction")
         residuals = Lookup(self.residuals, ["group_hash"])
         for name, columns in _GROUPS.items():
             # A building's premium is shrunk towards its street's, and so includes it.
@@ -86,13 +98,22 @@ class PriceModel:
             rows = residuals.join(rows, on=[row_hash(columns)])
             rows = with_columns(rows, **{f"{name}_premium": premium}).drop("total", "sales")
         log_price = "prediction + season_premium + building_premium + ln(floor_area_sqm)"
-        return rows.selectExpr(*sales.columns, f"exp(least(greatest({log_price}, -700), 700)) AS predicted_price")
+        return rows.selectExpr(*sales.columns, f"{finite_exp(log_price)} AS predicted_price")
+
+
+def _usual_ranges(sales: DataFrame) -> dict[str, list[float]]:
+    tails = {"low": Quantile("value", _TAIL), "high": Quantile("value", 1 - _TAIL)}
+    found = summarize(melt(sales, _OPEN_ENDED), ["column_name"], **tails).collect()
+    return {name: [low, high + (_YEARS_OF_EXTRAPOLATION if name == "years" else 0)] for name, low, high in found}
 
 
-def _with_features(sales: DataFrame) -> DataFrame:
-    features = _CATEGORIES | _MEASURES
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(with_columns(spread(sales, by="txn_id"), **features))
+def _with_features(sales: DataFrame, ranges: dict[str, list[float]]) -> DataFrame:
+    """Add the regression's `features` and `label`."""
+    held = {name: clamp(value, *ranges[name]) for name, value in _OPEN_ENDED.items()}
+    columns = _CATEGORIES | _MEASURES | held
+    inputs = [name for name in columns if name != "label"]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS)
+    return hasher.transform(with_columns(spread(sales, by="txn_id"), **columns))
 
 
 def value_later_sales(sales: DataFrame, first_year: int, model_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading numbers from untrusted text."""
+"""Reading numbers from untrusted text, and keeping them within bounds."""
 
 from __future__ import annotations
 
@@ -27,3 +27,13 @@ def parse_whole_number(text: str) -> str:
 def is_positive(number: str) -> str:
     """Whether a double is finite and above zero. Spark sorts NaN above infinity, so NaN is not."""
     return f"({number} > 0 AND {number} < {_INFINITY})"
+
+
+def clamp(number: str, low: float, high: float) -> str:
+    """A non-null number moved into the range from `low` to `high`."""
+    return f"least(greatest({number}, {low!r}D), {high!r}D)"
+
+
+def finite_exp(exponent: str) -> str:
+    """e to the power of `exponent`, never rounded to zero or infinity."""
+    return f"exp({clamp(exponent, -700, 700)})"
