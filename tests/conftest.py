@@ -2,10 +2,14 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.odd_rows import ODD_ROWS
 from tidyledger.operators import sizing
 from tidyledger.session import build_session
+from tidyledger.sources.tables import table_path
 
 
 def pytest_addoption(parser):
@@ -19,8 +23,9 @@ def spark(request, tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         # On a local disk Hadoop starts a process for every file and checksum file, which dominates tiny jobs.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -36,8 +41,14 @@ def spark(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("tables"))
+def data_dir(request, tmp_path_factory):
+    """A copy of the chosen tables with odd rows added."""
+    given = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("tables"))
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name, rows in ODD_ROWS.items():
+        table = pq.read_table(table_path(given, name))
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), table_path(folder, name))
+    return folder
 
 
 @pytest.fixture

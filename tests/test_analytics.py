@@ -9,7 +9,7 @@ import pytest
 
 from tests.brute_force import clusters, grouped
 from tests.support import assert_same_rows, column, frame, month, rows_of, transactions
-from tidyledger.analytics import linkage, repeat_sales, towns, valuation
+from tidyledger.analytics import anomalies, linkage, market, repeat_sales, towns, valuation
 from tidyledger.analytics.comparables import value_by_comparables
 from tidyledger.analytics.flats import link_flats
 from tidyledger.analytics.imputation import propose_models
@@ -119,6 +119,22 @@ def test_towns_with_dependent_variables_get_no_coefficients(sales_of):
     assert (fit["town"], fit["b_log_area"], fit["rmse"]) == ("FREE", pytest.approx(0.5), pytest.approx(0, abs=1e-7))
 
 
+def test_estimated_quantiles_of_tiny_and_constant_groups_are_exact(sales_of):
+    sales = sales_of(*[{}] * 99, {"resale_price": 9e9}, {"town": "", "resale_price": 90.0}, {"town": None})
+    assert column(anomalies.flag_by_estimated_quartiles(sales).where("is_anomalous_price"), "txn_id", "txn_id") == [100]
+    bands = market.percentile_bands(sales).where("year IS NULL").select("town", "sale_count", "p05", "p95").collect()
+    assert set(map(tuple, bands)) == {(None, 101, 5000, 5000), ("TORVANE", 100, 5000, 5000), ("", 1, 1, 1)}
+
+
+def test_a_forecast_extends_the_trend_and_ignores_typos_and_the_future(sales_of):
+    history = [{"month_date": month(step), "resale_price": 9000 * 1.004**step} for step in range(60)]
+    history[40]["resale_price"] = 1e12
+    short = [row | {"town": "NEW"} for row in history[25:]]
+    forecast = towns.forecast_unit_prices(sales_of(*history, *short, {"month_date": month(60)}), 2017)
+    expected = [100 * 1.004**step for step in range(60, 72)]
+    assert column(forecast, "forecast_price_per_sqm", by="month_date") == pytest.approx(expected, rel=0.01)
+
+
 def test_no_price_influences_its_own_expected_price(sales_of):
     others = [{"resale_price": 400000.0 + 1000 * step} for step in range(20)]
     usual, wild = (

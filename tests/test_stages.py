@@ -1,5 +1,6 @@
 """The stages of the cleaning job on hand-made rows."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -8,9 +9,13 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, assert_same_rows, column, frame, plan_of, records, rows_of, transactions
 from tidyledger.config import RunConfig
-from tidyledger.plans import coverage, repairs, reports, stages
-from tidyledger.plans.audit import QUALITY_CHECKS, audit
+from tidyledger.operators.sizing import SMALL_INPUT_BYTES
+from tidyledger.plans import coverage, manifest, repairs, reports, stages
+from tidyledger.plans.audit import audit
+from tidyledger.plans.manifest import QUALITY_CHECKS
 from tidyledger.plans.zones import Zones
+from tidyledger.queries.common import zones_in
+from tidyledger.queries.sources import csv_record_scan
 from tidyledger.schema import FIELDS
 
 DUPLICATE = "DUPLICATE_LOWER_PRICE"
@@ -79,6 +84,14 @@ def test_whole_rows_are_shuffled_once(spark):
     assert "SortMergeJoin" not in plan_of(zones.ledger) + plan_of(zones.hashed)
 
 
+def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    zones_in(session, data_dir).ledger.explain("codegen")
+    csv_record_scan(session, data_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_deduplication_needs_no_lineage(spark):
     rows = transactions({"resale_price": 400000.0}, {"resale_price": 450000.0}, {"resale_price": 450000.0})
     kept, rejected = stages.deduplicate(frame(spark, rows, "flat_transactions"))
@@ -117,6 +130,17 @@ def test_each_check_can_fail(spark):
     assert not any(audit(zones).select(*QUALITY_CHECKS, "stage_parity").first())
 
 
+def test_too_many_source_files_are_listed_beside_the_manifest(spark, tmp_path, set_limit, monkeypatch):
+    zones = zones_of(spark, records({}) + records({}, source_file="b.csv"))
+    sources = zones.outputs["staging"].select("source_file")
+    assert audit(zones, manifest.name_sources(sources, str(tmp_path))).first().source_files == ["a.csv", "b.csv"]
+    set_limit(SMALL_INPUT_BYTES, -1)
+    monkeypatch.setattr(manifest, "_MOST_NAMED_FILES", 1)
+    figures = audit(zones, manifest.name_sources(sources, str(tmp_path))).first()
+    assert (figures.source_files, figures.source_file_count) == (None, 2)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "source_files")), sources)
+
+
 def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark):
     rows = records(*[{}] * 200)
     zones = zones_of(spark, rows)

@@ -101,7 +101,10 @@ def test_street_spelling_clusters(spark, data_dir, table):
 
 
 def test_flat_resale_linkage(spark, data_dir, table):
-    source = {row["txn_id"]: row for row in table}
+    def tidy(row):
+        return row | {name: row[name] and " ".join(row[name].upper().split()) for name in ("town", "flat_type")}
+
+    source = {row["txn_id"]: tidy(row) for row in table}
     linked = [source[row["txn_id"]] | row for row in rows_of(transactions.flat_resale_linkage(spark, data_dir))]
     assert sorted(row["txn_id"] for row in linked) == sorted(source)
     flats = grouped(linked, "flat_key")

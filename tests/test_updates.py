@@ -8,8 +8,8 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, NOON, assert_same_rows, column, frame, plan_of, records, rows_of
 from tidyledger.plans import deliveries
-from tidyledger.plans.audit import read_manifest
 from tidyledger.plans.dashboard import span_report
+from tidyledger.plans.manifest import read_manifest
 from tidyledger.plans.refresh import ZoneKeeper
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import catalog_below
@@ -98,3 +98,15 @@ def test_the_sales_store_takes_higher_prices_only_and_ignores_repeated_batches(s
     assert column(sales, "state", by="block") == ["UNCHANGED", "REPLACED", "INSERTED"]
     assert column(sales, "source_row_number", by="block") == [2, 6, 7]
     assert column(store.quarantine.read(), "block", by="block") == ["4"]
+
+
+def test_one_delivery_can_add_remove_and_change_other_sales(spark):
+    stored = records({}, {"block": "2"}, {"town": "NEWTOWN"}, {"month": "2013-01"})
+    delivered = records({"resale_price": "990000"}, {"town": "NEWTOWN", "block": None}, source_file="b.csv")
+    changes = deliveries.impact(*(frame(spark, rows, "resale_records") for rows in (stored, delivered * 2)), CONFIG)
+    assert sorted(tuple(row)[:5] for row in changes.collect()) == [
+        ("a.csv", 2, "REMOVED", "S0194501T", None),
+        ("a.csv", 3, "CHANGED", "S0024501T", "S0027201T"),
+        ("a.csv", 4, "ADDED", None, "S0194501N"),
+        ("b.csv", 2, "ADDED", None, "S0197201T"),
+    ]

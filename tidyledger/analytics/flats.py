@@ -1,9 +1,9 @@
 """Linking the sales of one physical flat across the years.
 
 Sales share a flat if they agree in town, corrected street, block, flat type, area to the square
-metre and reconciled floors. Refilings of a sale count once. A flat does not sell twice in a month,
-so further sales of that month go to further flats at the same address. The resale identifier plays
-no part, as it collides.
+metre and reconciled floors, whatever their case and white space. Refilings of a sale count once.
+A flat does not sell twice in a month, so further sales of that month go to further flats at the
+same address. The resale identifier plays no part, as it collides.
 """
 
 from __future__ import annotations

@@ -15,8 +15,9 @@ from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups
 from tidyledger.operators.sizing import is_small
-from tidyledger.plans.audit import QUALITY_CHECKS, ROW_COUNTS, audit, manifests
+from tidyledger.plans.audit import audit
 from tidyledger.plans.intake import Intake, Selection
+from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS, manifests, name_sources
 from tidyledger.plans.zones import Zones
 from tidyledger.schema import FIELDS, SALE_KEY
 from tidyledger.session import run_together
@@ -108,7 +109,7 @@ def run_each(downloads: DataFrame, output_dir: str, config: RunConfig) -> DataFr
     figures, *_ = run_together(
         downloads.sparkSession,
         [
-            lambda: materialize(audit(zones, selection.sources), "audit"),
+            lambda: materialize(audit(zones, name_sources(selection.sources, output_dir, terms.run_keys)), "audit"),
             partial(write_snapshot, selection.files, f"{output_dir}/raw"),
             *(partial(write_zone, name) for name in zones.outputs),
         ],

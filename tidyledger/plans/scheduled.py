@@ -14,9 +14,9 @@ from tidyledger.config import RunConfig
 from tidyledger.operators.frames import union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.survivorship import best_rows
-from tidyledger.plans.audit import withdraw_manifest, write_manifest
 from tidyledger.plans.downloads import Preflight
 from tidyledger.plans.intake import NothingSelectedError
+from tidyledger.plans.manifest import name_sources, withdraw_manifest, write_manifest
 from tidyledger.plans.run import Run, checked_audit
 from tidyledger.plans.zones import Zones
 from tidyledger.sinks.batches import BatchTable
@@ -43,8 +43,9 @@ def scheduled_load(downloads: DataFrame, output_dir: str, catalog: ZoneCatalog,
         raise NothingSelectedError
 
     selection = preflight.select(_newest(preflight.good))
-    result = checked_audit(Zones(selection.master, config, reused=True), selection.sources, config)
     withdraw_manifest(spark, output_dir)
+    sources = name_sources(selection.sources, output_dir)
+    result = checked_audit(Zones(selection.master, config, by_month=True), sources, config)
     catalog.publish(result.zones.outputs)
     write_manifest(spark, output_dir, result.manifest)
     return result

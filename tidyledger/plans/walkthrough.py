@@ -10,8 +10,8 @@ from tidyledger.config import RunConfig
 from tidyledger.operators.frames import aggregate, union_all
 from tidyledger.operators.profiling import column_profile, rarest_values
 from tidyledger.plans import stages
-from tidyledger.plans.audit import QUALITY_CHECKS
 from tidyledger.plans.intake import Intake, schema_report
+from tidyledger.plans.manifest import QUALITY_CHECKS
 from tidyledger.plans.reports import collision_summary, failure_summary
 from tidyledger.plans.run import run_selection
 from tidyledger.schema import CATEGORY_FIELDS, STAGED_COLUMNS

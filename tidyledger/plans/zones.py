@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidyledger.config import Config, RunTerms
 from tidyledger.operators.lookup import Lookup
+from tidyledger.operators.sizing import is_small
 from tidyledger.plans import stages
 from tidyledger.plans.stages import IS_DUPLICATE, IS_INVALID, IS_KEPT
 from tidyledger.schema import LEASE_COLUMNS, ORIGIN, STAGED_COLUMNS, STANDARDIZED_COLUMNS
@@ -31,12 +32,25 @@ class Zones:
     The ledger is the master, standardized, with each row's `failure_reason`. Building it takes the
     job's only shuffle of whole rows. Peer statistics are aggregated from a few of its columns and
     looked up, so every zone is a filter and projection of the ledger. Nothing is computed before
-    a zone needs it. Pass `reused` when several actions will read the zones, as a full run does.
+    a zone needs it.
     """
 
-    def __init__(self, master: DataFrame, config: Config, accepted: Lookup | None = None, *, reused: bool = False):
+    def __init__(
+        self,
+        master: DataFrame,
+        config: Config,
+        accepted: Lookup | None = None,
+        *,
+        reused: bool = False,
+        by_month: bool = False,
+    ) -> None:
+        """`accepted` replaces the master's own category domains.
+
+        Pass `reused` when several actions will read the zones, as a full run does. `by_month` also
+        groups the ledger by month, so that one shuffle prepares all zones for a partitioned write.
+        """
         self.terms = RunTerms.of(config)
-        self._accepted, self._reused = accepted, reused
+        self._accepted, self._reused, self._by_month = accepted, reused or by_month, by_month
         self._trailing = [*(name for name in ORIGIN if name in master.columns), *self.terms.run_keys]
         self.staging = self._arranged(master, STAGED_COLUMNS)
 
@@ -51,6 +65,9 @@ class Zones:
 
     @cached_property
     def _stored_ledger(self) -> DataFrame:
+        # Rebalancing splits a large month over many files. A small master was spread by month already.
+        if self._by_month and not is_small(self.staging):
+            return materialize(self._ledger_plan.hint("rebalance", "month_date"), "ledger")
         return materialize(self._ledger_plan, "ledger")
 
     @property

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.plans import stages
-from tidyledger.plans.audit import QUALITY_CHECKS, ROW_COUNTS, audit, manifest_of, with_configuration, write_manifest
+from tidyledger.plans.audit import audit
+from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS, manifest_of, with_configuration, write_manifest
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import STANDARD, master_in, output_or_scratch, records_in, stored, zones_in
 from tidyledger.storage import materialize
