@@ -13,7 +13,7 @@ from tidyledger.operators import profiling, sizing, sketches
 from tidyledger.operators.components import connected_components
 from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import trim_repeatedly
-from tidyledger.operators.quantiles import Quantile, median, summarize
+from tidyledger.operators.quantiles import Quantile, median, summarize, trailing_quantiles
 from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.operators.spelling import closest_spellings, one_edit_links
@@ -115,6 +115,14 @@ def test_quantiles_are_exact(spark, at_any_size, skewed):
     assert_same_rows(result, expected, tolerance=1e-14)
 
 
+def test_trailing_quantiles_see_exactly_the_periods_before(spark, at_any_size):
+    periods = {0: [*range(30), None], 1: [7.5], 4: [None]}
+    rows = [{"id": period, "key": None, "value": value} for period, values in periods.items() for value in values]
+    expected = {1: (30, 14.5), 2: (31, 14.0), 3: (1, 7.5), 5: (0, None), 6: (0, None)}
+    result = trailing_quantiles(frame(spark, rows, SCHEMA), ["key"], "id", 2, "value", middle=0.5)
+    assert {row["id"]: (row["value_count"], row["middle"]) for row in rows_of(result)} == expected
+
+
 def test_trimming_uncovers_hidden_outliers(spark, at_any_size):
     groups = {"many": [*range(100, 120), 134, 137, 500, 600, 700, 800, 900], "few": [1, 2, 90], "flat": [5] * 20 + [6]}
     rows = [{"key": key, "value": float(value)} for key, values in groups.items() for value in values]

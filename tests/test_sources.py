@@ -18,7 +18,7 @@ from tidyledger.sources.archives import list_members, unpack
 from tidyledger.sources.csv_scan import read_records
 from tidyledger.sources.csv_syntax import whole_records
 from tidyledger.sources.files import FileSet, checksums
-from tidyledger.sources.folders import open_input, write_files
+from tidyledger.sources.folders import open_archives, open_input, write_files
 
 GOOD = csv_bytes({}, {})
 EARLY = csv_bytes({"month": "2001-01"})
@@ -97,6 +97,20 @@ def test_a_single_archive_or_file_is_read_whatever_the_case_of_its_suffix(spark,
     assert_same_rows(read_records(open_input(spark, str(tmp_path / "b.CSV"))), CsvFile(GOOD, path="b.CSV").records)
 
 
+def test_a_folder_of_archives_is_read_at_any_depth(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no ZIP archive"):
+        open_archives(spark, str(tmp_path))
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "loose.csv").write_bytes(GOOD)
+    archives = ["a.zip", "deep/b.ZIP"]
+    for path in archives:
+        (tmp_path / path).write_bytes(zip_bytes(("x/sales.csv", GOOD)))
+    expected = records_of(CsvFile(GOOD, path=path, member_path="x/sales.csv") for path in archives)
+    assert_same_rows(read_records(open_archives(spark, str(tmp_path))), expected)
+    with pytest.raises(NotADirectoryError):
+        open_archives(spark, str(tmp_path / "a.zip"))
+
+
 def test_unusable_input_paths(spark, tmp_path):
     (tmp_path / "notes.txt").write_bytes(GOOD)
     (tmp_path / "fake.zip").write_bytes(b"PK")

@@ -167,6 +167,14 @@ def test_only_unambiguous_faults_are_repaired(spark):
         assert (f"{row['month_date']:%Y-%m}" if name == "month" else row[name]) == value
 
 
+def test_triage_tells_decimal_slips_from_other_unusual_prices(spark):
+    prices = [4_500_000, 4_400, 1_350_000, 150_000, 600_000, *range(400_000, 500_000, 4_000)]
+    zones = zones_of(spark, records(*({"block": str(price), "resale_price": str(price)} for price in prices)))
+    triaged = rows_of(repairs.triage_prices(zones.sales, zones.price_bounds))
+    assert column(triaged, "finding", by="source_row_number") == [*["DECIMAL_SLIP"] * 2, *["FAR_OUT"] * 2, "NEAR_BOUND"]
+    assert column(triaged, "suggested_price", by="source_row_number") == [450_000, 440_000, None, None, None]
+
+
 def test_coverage_notices_missing_thin_and_doubled_months(spark):
     volumes = [4, 0, 4, 2, 4, 8, 4]
     rows = records(*({"month": f"2016-{number}"} for number, size in enumerate(volumes, 1) for _ in range(size)))

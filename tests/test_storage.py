@@ -52,6 +52,8 @@ def test_a_keyed_table_shows_the_latest_rows_across_snapshots(spark, tmp_path):
         assert as_dict(table.read()) == states[-1]
     assert table.snapshots.batch_ids() == [3]
     assert as_dict(table.read(before=2)) == states[2]
+    assert as_dict(table.read(before=2, where="value = 1")) == {None: 1}
+    assert as_dict(table.read(before=3, where="value = 2")) == {"a": 2}
     with pytest.raises(ValueError, match="older"):
         table.upsert(1, entries(spark, {}))
 

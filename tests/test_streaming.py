@@ -91,6 +91,18 @@ def test_winners_and_their_means(spark, tmp_path, categories, deliver):
     assert_same_rows(pick(job.means.read(), *means[0]), means)
 
 
+def test_peer_means_read_only_the_months_that_a_batch_touches(spark, tmp_path, categories):
+    job = PeerMeans(spark, str(tmp_path), categories, CONFIG)
+    add_to_table(tmp_path, "resale_deliveries", ON_TIME)
+    job.catch_up(stream_table(spark, str(tmp_path), "resale_deliveries"))
+    (untouched,) = tmp_path.glob("winners/*/*/month_date=2013-01-01/*.parquet")
+    untouched.write_bytes(b"unreadable on purpose")
+    for batch in (LATE[2:], LATE[:2]):
+        add_to_table(tmp_path, "resale_deliveries", batch)
+        job.catch_up(stream_table(spark, str(tmp_path), "resale_deliveries"))
+    assert column(job.means.read(), "mean_price", by="month_date") == [450000.0, 675000.0]
+
+
 def test_alarms_need_more_than_a_fifth_of_a_utc_day(spark, tmp_path, categories, deliver):
     job = deliver(FailureAlarms(spark, str(tmp_path), categories, CONFIG))
     assert sorted(map(tuple, job.days.read().collect())) == [

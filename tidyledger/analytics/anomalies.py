@@ -8,8 +8,7 @@ from tidyledger.analytics.sales import MARKET
 from tidyledger.operators.frames import aggregate, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.outliers import is_high, is_low, is_outlier, quartiles, with_bounds
-from tidyledger.operators.quantiles import summarize
-from tidyledger.operators.sizing import spread
+from tidyledger.operators.quantiles import summarize, trailing_quantiles
 from tidyledger.schema import YEARLY_PEERS
 
 # Estimated quantiles are off by at most one part in this many of a group's rows.
@@ -38,12 +37,9 @@ def flag_by_estimated_quartiles(sales: DataFrame, multiplier: float = 1.5) -> Da
 
 def flag_against_trailing_months(sales: DataFrame, months: int = 12, multiplier: float = 1.5) -> DataFrame:
     """Flag sales against their town and flat type in the `months` before, so later sales never change a flag."""
-    key = [*MARKET, "sale_month"]
-    peers = spread(sales, by="sale_month").selectExpr(
-        *MARKET, "price_per_sqm", f"explode(sequence(sale_month + 1, sale_month + {months})) AS sale_month"
-    )
-    groups = summarize(peers, key, peer_count="count(*)", **quartiles("price_per_sqm"))
-    return _flagged(with_columns(lookup(sales, groups, key), peer_count="nvl(peer_count, 0)"), multiplier)
+    peers = trailing_quantiles(sales, MARKET, "sale_month", months, "price_per_sqm", q1=0.25, q3=0.75)
+    compared = with_columns(lookup(sales, peers, [*MARKET, "sale_month"]), peer_count="nvl(value_count, 0)")
+    return _flagged(compared.drop("value_count"), multiplier)
 
 
 def _flagged(sales: DataFrame, multiplier: float) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
+from tidyledger.operators.frames import aggregate, hash_first, listed, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.storage import materialize
@@ -24,7 +24,7 @@ def value_by_comparables(sales: DataFrame, count: int = 5, months: int = 12) ->
     in month and area ask as one cell, and a cell looks only at the few slots next to its own.
     """
     in_streets = sales.where("street_name IS NOT NULL").selectExpr(*_CELL, "txn_id", "price_per_sqm")
-    leaders = materialize(first_rows(in_streets, _CELL, ["txn_id"], count), "cells")
+    leaders = materialize(first_rows(in_streets, hash_first(_CELL), ["txn_id"], count), "cells")
     valued = lookup(sales, _nearest(leaders, count, months), _CELL)
     return with_columns(
         valued,
@@ -46,12 +46,12 @@ def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
     )
     offers = lookup(offers, leaders.selectExpr(*pool).distinct(), pool, "semi")
     slots = aggregate(
-        union_all([asking, offers]).repartition(*pool),
-        [*pool, "slot"],
+        with_columns(union_all([asking, offers]), pool_hash=hash_first(pool)[0]).repartition("pool_hash"),
+        ["pool_hash", *pool, "slot"],
         asked="collect_list(asked)",
         offers="collect_list(offer)",
     )
-    along = f"PARTITION BY {listed(pool)} ORDER BY"
+    along = f"PARTITION BY pool_hash, {listed(pool)} ORDER BY"
     slots = with_columns(slots, place=f"count_if(size(offers) > 0) OVER ({along} slot)")
     around = f"OVER ({along} place RANGE BETWEEN {count + 1} PRECEDING AND {count + 1} FOLLOWING)"
     cells = with_columns(slots, nearby=f"collect_list(if(size(offers) > 0, offers, NULL)) {around}").selectExpr(

@@ -14,7 +14,7 @@ from tidyledger.analytics.linkage import STREET, near_duplicates, street_cluster
 from tidyledger.analytics.sales import BUILDING, FLAT_PROFILE, usable_sales
 from tidyledger.functions.storeys import highest_floor, lowest_floor
 from tidyledger.functions.text import category_value
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.operators.sizing import spread
@@ -82,7 +82,8 @@ def _reconciled_floors(located: DataFrame) -> DataFrame:
         lowest=lowest_floor("storey_range"),
         highest=highest_floor("storey_range"),
     )
-    stack = f"collect_list(struct(lowest, highest, first_seen, storey_range)) OVER (PARTITION BY {listed(_STACK)})"
+    in_stack = f"OVER (PARTITION BY {listed(hash_first(_STACK))})"
+    stack = f"collect_list(struct(lowest, highest, first_seen, storey_range)) {in_stack}"
     apart = "greatest(band.lowest, lowest) - least(band.highest, highest)"
     narrower = f"filter(stack, band -> {apart} <= 0 AND band.highest - band.lowest < highest - lowest)"
     best = f"array_min(transform({narrower}, band -> struct({apart} AS apart, band.first_seen, band.storey_range)))"
@@ -95,7 +96,7 @@ def _flats_of(sales: DataFrame) -> DataFrame:
     same_month = OrderedGroups.of(sales.drop("resale_price"), [*FLAT_PROFILE, "sale_month"], ["txn_id"])
     numbered = materialize(same_month.looking_back(flat_number=Running("sum", "1")).rows, "numbered")
     # A flat has at most one sale per month, so these windows stay small.
-    flat = f"OVER (PARTITION BY {listed(FLAT_PROFILE)}, flat_number)"
+    flat = f"OVER (PARTITION BY {listed(hash_first(FLAT_PROFILE))}, flat_number)"
     keyed = with_columns(numbered, flat_key=f"min(txn_id) {flat}", flat_sales=f"count(*) {flat}")
     shared = aggregate(numbered.where("flat_number > 0"), FLAT_PROFILE, rivals="max(flat_number)")
     return lookup(keyed, shared, FLAT_PROFILE).selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidyledger.analytics.sales import BUILDING
 from tidyledger.functions.lease import months_left, stated_months
-from tidyledger.operators.frames import aggregate, with_columns
+from tidyledger.operators.frames import aggregate, aggregate_by_sorting, with_columns
 from tidyledger.operators.lookup import lookup
 
 
@@ -56,7 +56,7 @@ def lease_conflicts(transactions: DataFrame) -> DataFrame:
     """The sales whose lease year is not the most frequent one of their building; ties go to the earliest year."""
     sales = transactions.selectExpr("txn_id", *BUILDING, "lease_commence_date").dropna()
     years = aggregate(sales, [*BUILDING, "lease_commence_date"], sales="count(*)")
-    buildings = aggregate(
+    buildings = aggregate_by_sorting(
         years,
         BUILDING,
         usual_year="min_by(lease_commence_date, struct(-sales, lease_commence_date))",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidyledger.analytics.sales import FLAT_PROFILE
 from tidyledger.operators.components import connected_components
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, aggregate_by_sorting, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.spelling import one_edit_links
 from tidyledger.storage import materialize
@@ -42,7 +42,7 @@ def near_duplicates(sales: DataFrame) -> DataFrame:
     nodes of two adjacent months, linking each to the next cheaper one connects all that must be.
     """
     priced = with_columns(sales.dropna(subset=FLAT_PROFILE), price_step="floor(ln(resale_price) * 128)")
-    cells = aggregate(
+    cells = aggregate_by_sorting(
         priced,
         _PRICE_CELL,
         node="min(txn_id)",
@@ -51,11 +51,12 @@ def near_duplicates(sales: DataFrame) -> DataFrame:
         dearest="max(resale_price)",
         best_txn_id="min_by(txn_id, struct(-resale_price, txn_id))",
     )
-    nearby = f"OVER (PARTITION BY {listed(FLAT_PROFILE)} ORDER BY sale_month RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    profile = listed(hash_first(FLAT_PROFILE))
+    nearby = f"OVER (PARTITION BY {profile} ORDER BY sale_month RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
     cells = materialize(with_columns(cells, company=f"sum(sales) {nearby}").where("company > 1"), "price-cells")
 
     two_months = cells.selectExpr("*", "explode(array(sale_month - 1, sale_month)) AS first_month")
-    cheaper = f"""max(struct(dearest, node)) OVER (PARTITION BY {listed(FLAT_PROFILE)}, first_month
+    cheaper = f"""max(struct(dearest, node)) OVER (PARTITION BY {profile}, first_month
         ORDER BY cheapest, node ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     linked = with_columns(two_months, cheaper=cheaper).where("100 * (cheapest - cheaper.dearest) <= cheapest")
     members = _with_component(cells, linked.selectExpr("cheaper.node AS left", "node AS right"))

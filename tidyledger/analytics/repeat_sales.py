@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidyledger.analytics.sales import FLAT_PROFILE
 from tidyledger.functions.months import month_number, month_start
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, aggregate_by_sorting, hash_first, listed, with_columns
 
 
 def sale_pairs(sales: DataFrame) -> DataFrame:
@@ -16,15 +16,15 @@ def sale_pairs(sales: DataFrame) -> DataFrame:
 
     A month is reduced to one sale before the window, so even the busiest profile has few rows in it.
     """
-    monthly = aggregate(
+    monthly = aggregate_by_sorting(
         sales.dropna(subset=FLAT_PROFILE),
         [*FLAT_PROFILE, "sale_month"],
         txn_id="min_by(txn_id, struct(-resale_price, txn_id))",
         price="max(resale_price)",
     )
-    before = f"lag(struct(txn_id, sale_month, price)) OVER (PARTITION BY {listed(FLAT_PROFILE)} ORDER BY sale_month)"
+    along = f"PARTITION BY {listed(hash_first(FLAT_PROFILE))} ORDER BY sale_month"
     return (
-        with_columns(monthly, earlier=before)
+        with_columns(monthly, earlier=f"lag(struct(txn_id, sale_month, price)) OVER ({along})")
         .where("earlier IS NOT NULL")
         .selectExpr(
             "txn_id",

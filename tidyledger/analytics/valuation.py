@@ -90,7 +90,7 @@ class PriceModel:
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a finite, positive `predicted_price`. Null and unseen values simply earn no premium."""
         rows = self.regression.transform(_with_features(sales, self.ranges)).selectExpr(*sales.columns, "prediction")
-        residuals = Lookup(self.residuals, ["group_hash"])
+        residuals = Lookup(self.residuals, ["group_hash"], never_null=["group_hash"])
         for name, columns in _GROUPS.items():
             # A building's premium is shrunk towards its street's, and so includes it.
             prior = "street_premium" if name == "building" else "0"

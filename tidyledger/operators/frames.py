@@ -30,6 +30,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def hash_first(keys: Sequence[str]) -> list[str]:
+    """`keys` behind their own hash. The groups are the same, but sorting rows into them rarely compares text."""
+    return [f"xxhash64({listed(keys)})", *keys]
+
+
+def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """`aggregate` for wide keys and aggregates over structs, which Spark computes by sorting on the keys."""
+    key_hash, *_ = hash_first(keys)
+    return aggregate(rows, [f"{key_hash} AS _key_hash", *keys], **aggregates).drop("_key_hash")
+
+
 def melt(rows: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One `(column_name, value)` row per entry of `values`, so one pass can count many columns."""
     pairs = listed(f"{literal(name)}, {expression}" for name, expression in values.items())

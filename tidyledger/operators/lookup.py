@@ -27,12 +27,16 @@ class Lookup:
     Null keys match each other.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], *, store: bool = False) -> None:
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], *, store: bool = False, never_null: Sequence[str] = ()
+    ) -> None:
         """Store and measure `table`, unless the small size of its inputs already bounds it.
 
         Pass `store` if it can be far larger than those inputs, or if several actions will join with it.
+        Keys that are `never_null` in the table are matched by plain equality, which is faster.
         """
         self.keys = tuple(keys)
+        self._comparisons = ["=" if key in never_null else "<=>" for key in keys]
         if not store and is_small(table):
             self.table, self.fits_broadcast = table, True
         else:
@@ -48,7 +52,8 @@ class Lookup:
         hidden = [f"_key_{index}" for index in range(len(self.keys))]
         renamed = dict(zip(self.keys, hidden))
         table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
-        matches = [f"({left}) <=> {right}" for left, right in zip(on, hidden, strict=True)]
+        pairs = zip(on, self._comparisons, hidden, strict=True)
+        matches = [f"({left}) {equals} {right}" for left, equals, right in pairs]
         if self.fits_broadcast:
             table = table.hint("broadcast")
         elif (salts := _salts_per_key(rows, on)) is not None:

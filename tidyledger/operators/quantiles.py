@@ -50,6 +50,28 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **columns: Quantile | str
     return summary.selectExpr(*keys, *columns)
 
 
+def trailing_quantiles(
+    rows: DataFrame, keys: Sequence[str], period: str, length: int, value: str, /, **fractions: float
+) -> DataFrame:
+    """By `keys` and whole-numbered `period`: `value_count` and the named quantiles of the `length` periods before.
+
+    Each value counts for `length` periods. Unless one of those is crowded, a period's values travel as one array.
+    """
+    group = [*keys, period]
+    following = f"explode(sequence({period} + 1, {period} + {length})) AS {period}"
+    repeated = rows.selectExpr(*keys, f"{value} AS _trailing", following)
+    if crowded_groups(repeated, group, limit=GROUP_VALUES) is not None:
+        quantiles = {name: Quantile("_trailing", fraction) for name, fraction in fractions.items()}
+        return summarize(repeated, group, value_count="count(_trailing)", **quantiles)
+
+    packed = aggregate(rows, group, _values=f"collect_list(double({value}))").selectExpr(*keys, "_values", following)
+    return aggregate(packed, group, _ordered="sort_array(flatten(collect_list(_values)))").selectExpr(
+        *group,
+        "bigint(size(_ordered)) AS value_count",
+        *(f"{_quantile_of('_ordered', fraction)} AS {name}" for name, fraction in fractions.items()),
+    )
+
+
 def _fractions_by_value(columns: Mapping[str, Quantile | str]) -> dict[str, dict[str, float]]:
     grouped: dict[str, dict[str, float]] = {}
     for name, column in columns.items():
@@ -66,6 +88,12 @@ def _interpolate(below: str, above: str, position: str) -> str:
     return f"if({below} = {above}, {below}, {below} * (1 - {position} % 1) + {above} * ({position} % 1))"
 
 
+def _quantile_of(ordered: str, fraction: float) -> str:
+    position = _position(f"size({ordered})", fraction)
+    below, above = (f"get({ordered}, int({whole}({position})))" for whole in ("floor", "ceil"))
+    return _interpolate(below, above, position)
+
+
 def _summarize_by_sorting(
     rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Quantile | str], sortable: str
 ) -> DataFrame:
@@ -75,10 +103,7 @@ def _summarize_by_sorting(
     for index, (value, fractions) in enumerate(_fractions_by_value(columns).items()):
         ordered = f"_ordered_{index}"
         aggregates[ordered] = f"sort_array(collect_list(if({sortable}, double({value}), NULL)))"
-        for name, fraction in fractions.items():
-            position = _position(f"size({ordered})", fraction)
-            below, above = (f"get({ordered}, int({whole}({position})))" for whole in ("floor", "ceil"))
-            results[name] = f"{_interpolate(below, above, position)} AS {name}"
+        results |= {name: f"{_quantile_of(ordered, fraction)} AS {name}" for name, fraction in fractions.items()}
     return aggregate(rows, keys, **aggregates).selectExpr(*keys, *results.values())
 
 

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
@@ -70,7 +70,8 @@ class OrderedGroups:
 
     def _accumulate(self, direction: str, aggregates: dict[str, Running]) -> OrderedGroups:
         def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
-            frame = f"""PARTITION BY {listed(key)} ORDER BY {listed(f"{name} {direction}" for name in order)}
+            frame = f"""PARTITION BY {listed(hash_first(key))}
+                ORDER BY {listed(f"{name} {direction}" for name in order)}
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
             return with_columns(rows, **{name: f"{fn}({value}) OVER ({frame})" for name, (fn, value) in wanted.items()})
 

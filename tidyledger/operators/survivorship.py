@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate_by_sorting, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.skew import crowded_groups
 
@@ -41,8 +41,7 @@ def mark_best(
         rows = lookup(rows, bars.drop("estimated_rows"), key)
         competes = f"({competes}) AND coalesce({standing(preference)} <= _bar, true)"
     scattered = with_columns(rows, _salt=f"if({competes}, NULL, xxhash64({listed(row_id)}))").drop("_bar")
-    # With a hash in front, the sort rarely has to compare the key's text.
-    contest = f"PARTITION BY xxhash64({listed(key)}, _salt), {listed(key)}, _salt ORDER BY {listed(preference)}"
+    contest = f"PARTITION BY {listed(hash_first([*key, '_salt']))} ORDER BY {listed(preference)}"
     return with_columns(scattered, is_best=f"row_number() OVER ({contest}) = 1 AND _salt IS NULL").drop("_salt")
 
 
@@ -63,7 +62,7 @@ def best_rows(rows: DataFrame, key: Sequence[str], preference: Sequence[str]) ->
 def with_survivor(rows: DataFrame, key: Sequence[str], preference: Sequence[str], row_id: str) -> DataFrame:
     """Add the `row_id` of the key's best row as `survivor`, and the key's size as `key_rows`."""
     best = f"min({standing([*preference, row_id])}).term_{len(preference)}"
-    contested = aggregate(rows, key, survivor=best, key_rows="count(*)").where("key_rows > 1")
+    contested = aggregate_by_sorting(rows, key, survivor=best, key_rows="count(*)").where("key_rows > 1")
     return with_columns(
         lookup(rows, contested, key), survivor=f"coalesce(survivor, {row_id})", key_rows="coalesce(key_rows, 1)"
     )

@@ -1,4 +1,4 @@
-"""Rescuing invalid rows whose meaning is plain although their spelling is not."""
+"""Proposing corrections for invalid and flagged rows whose meaning is plain although their spelling is not."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from tidyledger.config import RunConfig
 from tidyledger.functions.text import category_value, squeeze_spaces
 from tidyledger.operators.frames import listed, with_columns
 from tidyledger.operators.lookup import Lookup
+from tidyledger.operators.outliers import is_outlier
 from tidyledger.plans import stages
 from tidyledger.plans.reports import category_domains, suggest_categories
-from tidyledger.schema import DOMAIN_FIELDS, FIELDS, source_order
+from tidyledger.schema import DOMAIN_FIELDS, FIELDS, YEARLY_PEERS, source_order
 from tidyledger.storage import materialize
 
 # Notations that can be read in only one way, as (pattern, replacement), applied in order.
@@ -55,6 +56,30 @@ def rescue(master: DataFrame, config: RunConfig) -> DataFrame:
     return stages.validate(repaired, config, accepted).where(stages.IS_KEPT).drop("failure_reason")
 
 
+def triage_prices(sales: DataFrame, bounds: Lookup, far_factor: float = 2.0) -> DataFrame:
+    """The sales outside their peers' `bounds`, with a `finding` that tells people what to look at first.
+
+    DECIMAL_SLIP: moving the decimal point gives a usual price, the `suggested_price`. FAR_OUT: the
+    unit price is at least `far_factor` times off the middle between the bounds. NEAR_BOUND: any
+    other, which is often just a very good or very poor flat.
+    """
+    flagged = bounds.join(stages.with_unit_price(sales)).where(is_outlier("price_per_sqm"))
+    rated = with_columns(flagged, ratio_to_usual="try_divide(price_per_sqm, (lower_bound + upper_bound) / 2)")
+    finding = f"""CASE
+        WHEN slip <> 1 AND try_divide(price_per_sqm, slip) BETWEEN lower_bound AND upper_bound THEN 'DECIMAL_SLIP'
+        WHEN ratio_to_usual >= {far_factor}D OR ratio_to_usual * {far_factor}D <= 1 THEN 'FAR_OUT'
+        ELSE 'NEAR_BOUND'
+    END"""
+    return with_columns(with_columns(rated, slip="power(10, rint(log10(ratio_to_usual)))"), finding=finding).selectExpr(
+        *source_order(sales),
+        *YEARLY_PEERS,
+        "resale_price",
+        "ratio_to_usual",
+        "finding",
+        "if(finding = 'DECIMAL_SLIP', try_divide(resale_price, slip), NULL) AS suggested_price",
+    )
+
+
 def _with_usual_notations(rows: DataFrame) -> DataFrame:
     rewritten = {name: squeeze_spaces(name) for name in NOTATIONS}
     for name, notations in NOTATIONS.items():

@@ -3,9 +3,9 @@
     stage -> standardize -> validate -> mark_duplicates -> with_remaining_lease
           -> flag_prices -> with_identifier -> with_hash
 
-The SQL lambdas in `standardize` and in the category rules have a second purpose: Spark does not fuse
-a step that holds one with its neighbours. Fused, these steps make a method too long for the JVM to
-compile, which runs three times slower.
+The SQL lambda in `standardize` has a second purpose: Spark does not fuse a step that holds one with
+its neighbours. Fused, these steps make a method too long for the JVM to compile, which runs three
+times slower.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidyledger.functions.lease import lease_label, months_left
 from tidyledger.functions.months import parse_month
 from tidyledger.functions.numbers import is_positive, parse_number, parse_whole_number
 from tidyledger.functions.storeys import has_band_format, is_descending
-from tidyledger.functions.text import category_value, needs_squeezing, squeeze_spaces
+from tidyledger.functions.text import category_value, literals, needs_squeezing, squeeze_spaces
 from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.operators.lookup import Lookup
 from tidyledger.operators.outliers import is_outlier, quartiles, with_bounds
@@ -97,17 +97,18 @@ def category_counts(master: DataFrame, config: Config) -> DataFrame:
 
 
 def accepted_categories(counts: DataFrame, run_keys: Sequence[str] = (), *, reused: bool = False) -> Lookup:
-    """From `category_counts`, each accepted value with the columns it is `accepted_in`.
+    """From `category_counts`, each accepted value with the columns it is `accepted_in`, one bit for each.
 
     One table serves all three columns, so it is computed and broadcast once.
     """
     keys = [*run_keys, "value"]
-    accepted = aggregate(counts.where("in_domain AND value IS NOT NULL"), keys, accepted_in="collect_set(column_name)")
-    return Lookup(accepted, keys, store=reused)
+    bit = f"shiftleft(1, int(array_position(array({literals(DOMAIN_FIELDS)}), column_name)) - 1)"
+    accepted = aggregate(counts.where("in_domain AND value IS NOT NULL"), keys, accepted_in=f"bit_or({bit})")
+    return Lookup(accepted, keys, store=reused, never_null=["value"])
 
 
 def _is_accepted(category: str) -> str:
-    return f"exists({category}_accepted_in, name -> name = '{category}')"
+    return f"getbit({category}_accepted_in, {DOMAIN_FIELDS.index(category)}) = 1"
 
 
 def validation_rules(config: Config) -> list[Rule]:
@@ -200,7 +201,8 @@ def price_bounds(sales: DataFrame, config: Config, *, reused: bool = False) -> L
     terms = RunTerms.of(config)
     keys = [*terms.run_keys, *YEARLY_PEERS]
     groups = summarize(with_unit_price(sales).dropna(subset=YEARLY_PEERS), keys, **quartiles("price_per_sqm"))
-    return Lookup(with_bounds(groups, terms.anomaly_iqr_multiplier).drop("q1", "q3"), keys, store=reused)
+    bounds = with_bounds(groups, terms.anomaly_iqr_multiplier).drop("q1", "q3")
+    return Lookup(bounds, keys, store=reused, never_null=YEARLY_PEERS)
 
 
 def flag_prices(sales: DataFrame, config: Config, bounds: Lookup | None = None) -> DataFrame:
@@ -227,7 +229,7 @@ def peer_prices(sales: DataFrame, run_keys: Sequence[str] = (), *, reused: bool
     """What `with_identifier` needs of `peer_mean_prices`."""
     keys = [*run_keys, *MONTHLY_PEERS]
     means = peer_mean_prices(sales, run_keys).selectExpr(*keys, "mean_price AS peer_mean_price", "price_code")
-    return Lookup(means, keys, store=reused)
+    return Lookup(means, keys, store=reused, never_null=MONTHLY_PEERS)
 
 
 def with_identifier(sales: DataFrame, peers: Lookup | None = None) -> DataFrame:

@@ -90,6 +90,10 @@ class Zones:
         """The mean prices by month, town and flat type."""
         return stages.peer_prices(self.sales, self.terms.run_keys, reused=self._reused)
 
+    def _prepare_peers(self) -> None:
+        """Compute both peer statistics side by side, ahead of a zone that needs them both."""
+        run_together(self.sales.sparkSession, [lambda: self.price_bounds, lambda: self.peer_prices])
+
     @cached_property
     def invalid(self) -> DataFrame:
         """The rows that break a validation rule."""
@@ -126,6 +130,7 @@ class Zones:
     @cached_property
     def transformed(self) -> DataFrame:
         """The cleaned zone with the resale identifier."""
+        self._prepare_peers()
         rows = stages.with_identifier(self.cleaned, self.peer_prices)
         return self.peer_prices.once(self._arranged(rows, [*_CLEANED_COLUMNS, "resale_identifier"]))
 
@@ -137,7 +142,7 @@ class Zones:
     @cached_property
     def outputs(self) -> dict[str, DataFrame]:
         """The six zones that a run writes, by name."""
-        run_together(self.sales.sparkSession, [lambda: self.price_bounds, lambda: self.peer_prices])
+        self._prepare_peers()
         return {
             "staging": self.staging,
             "cleaned": self.cleaned,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.operators import profiling, sketches
 from tidyledger.operators.frames import union_all
-from tidyledger.plans import coverage, repairs, reports
+from tidyledger.plans import coverage, identity, repairs, reports, stages
 from tidyledger.plans.ordering import previews
 from tidyledger.plans.run import write_column_profile, write_distributions
 from tidyledger.queries.common import STANDARD, master_in, output_or_scratch, records_in, stored, zones_in
@@ -78,6 +78,17 @@ def review_load_by_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_load(zones_in(spark, data_dir).sales)
 
 
+def review_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged sales sorted into misplaced decimal points, far-out prices and near misses."""
+    zones = zones_in(spark, data_dir)
+    return repairs.triage_prices(zones.sales, zones.price_bounds)
+
+
+def notation_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales that repeat another in all but notation, which the exact duplicate key lets through."""
+    return identity.notation_duplicates(zones_in(spark, data_dir).sales)
+
+
 def source_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the records of each source file, to find the worst sources."""
     return reports.source_reconciliation(records_in(spark, data_dir), zones_in(spark, data_dir, reused=True))
@@ -95,6 +106,17 @@ def identifier_collision_summary(spark: SparkSession, data_dir: str) -> DataFram
     return reports.collision_summary(zones_in(spark, data_dir).identified)
 
 
+def unique_resale_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's resale identifier with a serial number that makes it unique, for users who need a key."""
+    identified = zones_in(spark, data_dir).identified.selectExpr(*LINEAGE, "month_date", "resale_identifier")
+    return identity.with_unique_identifier(identified)
+
+
+def hashed_zone_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales of the hashed zone an outsider could single out, to decide which columns may be shared."""
+    return identity.disclosure_risk(stages.with_unit_price(zones_in(spark, data_dir).identified))
+
+
 def zone_previews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the first rows of each stage with their report columns, and return what all previews share."""
     tables = previews(zones_in(spark, data_dir, reused=True))

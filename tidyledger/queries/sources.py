@@ -8,10 +8,10 @@ from tidyledger.plans import downloads
 from tidyledger.plans.intake import Intake, schema_report, select_files, take_snapshot
 from tidyledger.queries.common import STANDARD, output_or_scratch, stored
 from tidyledger.sinks.raw import VersionedRawZone, read_snapshot
-from tidyledger.sources.archives import list_members, unpack
+from tidyledger.sources.archives import list_members
 from tidyledger.sources.csv_scan import read_records
 from tidyledger.sources.files import FileSet, checksums
-from tidyledger.sources.folders import open_input, write_files
+from tidyledger.sources.folders import open_archives, open_input, write_files
 from tidyledger.sources.tables import read_table, table_path
 
 
@@ -64,7 +64,7 @@ def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_staging_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the staging master of all archives, with lineage down to archive, member and record."""
-    intake = Intake(unpack(read_table(spark, data_dir, "source_archives")), STANDARD).require_runnable()
+    intake = Intake(open_archives(spark, table_path(data_dir, "source_archives")), STANDARD).require_runnable()
     return stored(intake.accepted.master.withColumnRenamed("path", "archive_path"), output_dir, "staging")
 
 

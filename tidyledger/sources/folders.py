@@ -1,4 +1,4 @@
-"""Opening an input path: a folder of CSV files, one CSV file, one ZIP archive or a packed folder.
+"""Opening an input path: a folder of CSV files or ZIP archives, one such file, or a packed folder.
 
 Spark's CSV source binds columns by position, has no record numbers, and cannot split a file whose
 quotes may hold line breaks. So tasks read byte ranges here, and `csv_scan` parses them. A long
@@ -12,7 +12,7 @@ import io
 import math
 import posixpath
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tidyledger.operators.frames import aggregate, with_columns
 from tidyledger.operators.sizing import PART_BYTES
 from tidyledger.schema import ORIGIN
-from tidyledger.sources.archives import member_parts
+from tidyledger.sources.archives import member_parts, unpack
 from tidyledger.sources.csv_syntax import count_records, first_record, whole_records
 from tidyledger.sources.files import PART_SCHEMA, FileSet, flat_map, schema_of
 from tidyledger.sources.tables import SCHEMAS
@@ -69,16 +69,14 @@ def open_input(spark: SparkSession, path: str) -> FileSet:
     either case. A path ending in '.parquet' is a packed folder: a table of `path`, `modified_at`
     and `content`, which is how many small files are best kept on a cluster.
     """
-    path = path.rstrip("/")
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no input at {path}")
+    path = _existing(spark, path)
     if path.endswith(".parquet"):
         return FileSet.of_packed_folder(spark.read.schema(SCHEMAS["source_files"]).parquet(path))
 
     folder = Folder.at(spark, path)
     info = folder.filesystem.get_file_info(folder.root)
     if info.type == FileType.Directory:
-        listing = _list_csv_files(spark, folder)
+        listing = _list_files(spark, folder, lambda name: name.endswith(".csv"))
         if listing.isEmpty():
             raise FileNotFoundError(f"The folder {path} holds no CSV file")
         return _read_files(folder, listing)
@@ -90,14 +88,40 @@ def open_input(spark: SparkSession, path: str) -> FileSet:
     return reader(parent, spark.createDataFrame(pa.Table.from_pylist([parent.describe(info)]), _LISTING))
 
 
-def _list_csv_files(spark: SparkSession, folder: Folder) -> DataFrame:
+def open_archives(spark: SparkSession, path: str) -> FileSet:
+    """The CSV members of many ZIP archives.
+
+    A folder gives its files ending in '.zip', in either case and at any depth. In a packed folder
+    every row is an archive, whatever its name.
+    """
+    path = _existing(spark, path)
+    if path.endswith(".parquet"):
+        return unpack(spark.read.schema(SCHEMAS["source_archives"]).parquet(path))
+
+    folder = Folder.at(spark, path)
+    if folder.filesystem.get_file_info(folder.root).type != FileType.Directory:
+        raise NotADirectoryError(f"{path} is not a folder of archives")
+    listing = _list_files(spark, folder, lambda name: name.lower().endswith(".zip"))
+    if listing.isEmpty():
+        raise FileNotFoundError(f"The folder {path} holds no ZIP archive")
+    return _read_archives(folder, listing)
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    path = path.rstrip("/")
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is no input at {path}")
+    return path
+
+
+def _list_files(spark: SparkSession, folder: Folder, is_wanted: Callable[[str], bool]) -> DataFrame:
     """List the top level here, and everything below it in tasks."""
 
     def walk(subtrees: Iterator[dict]) -> Iterator[dict]:
         for subtree in subtrees:
             selector = FileSelector(subtree["root"], recursive=subtree["root"] != folder.root)
             found = folder.filesystem.get_file_info(selector)
-            yield from (folder.describe(info) for info in found if info.is_file and info.path.endswith(".csv"))
+            yield from (folder.describe(info) for info in found if info.is_file and is_wanted(info.path))
 
     top = folder.filesystem.get_file_info(FileSelector(folder.root))
     roots = [folder.root, *(info.path for info in top if info.type == FileType.Directory)]

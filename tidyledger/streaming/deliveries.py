@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.config import RunConfig
 from tidyledger.functions.months import utc_day
-from tidyledger.functions.text import category_value
+from tidyledger.functions.text import category_value, literals
 from tidyledger.operators.frames import aggregate, listed, melt, with_columns
 from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import is_high, is_low
@@ -62,10 +62,11 @@ class HighestPrices(_ValidatedStream):
     """Maintain `winners`: the best filing of every sale, and its number of `filings`."""
 
     output_mode = "update"
+    partition_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str, categories: Lookup, config: RunConfig) -> None:
         super().__init__(spark, path, categories, config)
-        self.winners = KeyedTable(spark, f"{path}/winners", ["month_date", *SALE_KEY])
+        self.winners = KeyedTable(spark, f"{path}/winners", ["month_date", *SALE_KEY], self.partition_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sales = aggregate(
@@ -86,16 +87,20 @@ class PeerMeans(HighestPrices):
 
     A replaced price must stop counting, which a second streaming aggregate cannot do. So the peer
     groups that a batch touches are averaged again from the winners, and rounding errors never pile up.
+    Winners are stored by month, and a batch reads only the months that it touches.
     """
 
+    partition_by = ("month_date",)
+
     def __init__(self, spark: SparkSession, path: str, categories: Lookup, config: RunConfig) -> None:
         super().__init__(spark, path, categories, config)
         self.means = KeyedTable(spark, f"{path}/means", MONTHLY_PEERS)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         touched = self.winners.upsert(batch_id, rows).selectExpr(*MONTHLY_PEERS).distinct()
-        sales = lookup(self.winners.read(), touched, MONTHLY_PEERS, "semi")
-        self.means.upsert(batch_id, stages.peer_mean_prices(sales))
+        months = aggregate(touched, [], months="collect_set(string(month_date))").first().months
+        nearby = self.winners.read(where=f"string(month_date) IN ({literals(months) or 'NULL'})")
+        self.means.upsert(batch_id, stages.peer_mean_prices(lookup(nearby, touched, MONTHLY_PEERS, "semi")))
 
 
 class FailureAlarms(_ValidatedStream):
