@@ -185,6 +185,18 @@ def test_closest_spellings_miss_nothing_within_two_edits(spark):
     assert_same_rows(closest_spellings(asked, frame(spark, offered, schema), ["scope"]), expected)
 
 
+def test_long_spellings_that_share_most_of_their_text_are_told_apart(spark):
+    def text(number, first="T", last="."):
+        return f"{first}{'HE LONG WAY ' * 6}{f'{number:03d}' * 3}{last}"
+
+    def table(texts):
+        return frame(spark, [{"value": value, "weight": 1} for value in texts], "value string, weight bigint")
+
+    meant = {text(number, first="", last="!"): text(number) for number in range(200)}
+    expected = [{"value": value, "suggestion": other, "distance": 2, "weight": 1} for value, other in meant.items()]
+    assert_same_rows(closest_spellings(table([*meant, text(999)]), table(meant.values()), []), expected)
+
+
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     texts = misspellings(150, seed=3)
     table = frame(spark, [{"id": index, "text": text} for index, text in enumerate(texts)], "id bigint, text string")

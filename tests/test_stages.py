@@ -16,6 +16,7 @@ from tidyledger.plans.manifest import QUALITY_CHECKS
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import zones_in
 from tidyledger.queries.sources import csv_record_scan
+from tidyledger.queries.zones import valid_records_with_lease, validation_failures
 from tidyledger.schema import FIELDS
 
 DUPLICATE = "DUPLICATE_LOWER_PRICE"
@@ -88,7 +89,8 @@ def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark, data_di
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     zones_in(session, data_dir).ledger.explain("codegen")
-    csv_record_scan(session, data_dir).explain("codegen")
+    for query in (csv_record_scan, validation_failures, valid_records_with_lease):
+        query(session, data_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 

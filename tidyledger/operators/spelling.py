@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
 from tidyledger.operators.lookup import Lookup
+from tidyledger.storage import materialize
 
-# Two gaps give about twice the squared length in keys, so longer texts are matched by thirds.
-_LONGEST_FOR_TWO_GAPS = 48
+# Two gaps anywhere give about twice the squared length in keys, so longer texts get gaps at forks only.
+_LONGEST_FOR_ALL_GAPS = 48
 
 
 def closest_spellings(unknown: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -27,60 +28,65 @@ def closest_spellings(unknown: DataFrame, known: DataFrame, scope: Sequence[str]
     Both must agree on `scope`. Ties go to the larger `weight` in `known`, then to code point order.
     Returns `scope`, `value`, `suggestion`, `distance` and `weight` for the values that have a match.
     """
-    unknown = unknown.selectExpr(*scope, "value")
-    known = known.selectExpr(*scope, "value AS suggestion", "weight")
-    matches = _matches_by_gaps(unknown, known, scope).unionByName(_matches_by_thirds(unknown, known, scope))
-    best = aggregate(matches, [*scope, "value"], best="min(struct(distance, -weight AS lack, suggestion))")
+    columns = (*scope, "value", "array('') AS pieces", "value AS rest")
+    texts = union_all(
+        [unknown.selectExpr(*columns, "false AS is_known"), known.selectExpr(*columns, "true AS is_known", "weight")]
+    )
+    one_gap = _with_gap_anywhere(texts.where(f"length(value) <= {_LONGEST_FOR_ALL_GAPS + 2}"))
+    matches = _matches(one_gap, _with_gap_anywhere(one_gap), scope)
+
+    long_texts = texts.where(f"length(value) > {_LONGEST_FOR_ALL_GAPS}")
+    if not long_texts.where("NOT is_known").isEmpty():
+        one_gap = _with_gap_at_forks(long_texts, scope)
+        matches = matches.union(_matches(one_gap, _with_gap_at_forks(one_gap, scope), scope))
+
+    best = aggregate(matches, [*scope, "value"], best="min(struct(distance, offer.lack, offer.suggestion))")
     return best.selectExpr(*scope, "value", "best.suggestion", "best.distance", "-best.lack AS weight")
 
 
-def _with_gaps(texts: DataFrame, text: str) -> DataFrame:
-    """One row per way to open one or two gaps, with the remaining pieces `head`, `middle` and `tail`.
+def _matches(one_gap: DataFrame, two_gaps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each key of an unknown text the best known text that shares it, as `offer`."""
+    key = [*scope, "pieces", "rest"]
+    keyed = union_all([with_columns(one_gap, distance="1"), with_columns(two_gaps, distance="2")])
+    offers = aggregate(keyed.where("is_known"), key, offer="min(struct(-weight AS lack, value AS suggestion))")
+    matched = Lookup(offers, key, store=True).join(keyed.where("NOT is_known"), "inner")
+    return matched.selectExpr(*scope, "value", "distance", "offer")
 
-    Gap g starts after g div 2 characters and removes one if g is odd. With one gap, `tail` is null.
-    """
-    one = texts.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS gap")
-    one = with_columns(one, head=f"left({text}, gap div 2)", rest=f"substr({text}, (gap + 1) div 2 + 1)").drop("gap")
-    two = one.selectExpr("*", "explode(sequence(-1, 2 * length(rest))) AS gap")
-    return with_columns(
-        two,
-        middle="if(gap < 0, rest, left(rest, gap div 2))",
-        tail="if(gap < 0, NULL, substr(rest, (gap + 1) div 2 + 1))",
-    ).drop("gap", "rest")
-
-
-def _matches_by_gaps(unknown: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    key = [*scope, "head", "middle", "tail"]
-    offered = _with_gaps(known.where(f"length(suggestion) <= {_LONGEST_FOR_TWO_GAPS + 2}"), "suggestion")
-    best = aggregate(offered, key, best="min(struct(-weight AS lack, suggestion))")
-    asked = _with_gaps(unknown.where(f"length(value) <= {_LONGEST_FOR_TWO_GAPS}"), "value")
-    return Lookup(best, key, store=True).join(asked, "inner").selectExpr(
-        *scope, "value", "best.suggestion", "-best.lack AS weight", "if(tail IS NULL, 1, 2) AS distance"
-    )
 
+def _opened(texts: DataFrame, piece: str) -> DataFrame:
+    """Open a gap of each kind after `place` characters of `rest`. The `piece` before it joins the `pieces`."""
+    behind = "explode(array(substr(rest, place + 1), substr(rest, place + 2))) AS rest"
+    return texts.selectExpr("* EXCEPT (pieces, rest, place)", f"array_append(pieces, {piece}) AS pieces", behind)
 
-def _matches_by_thirds(unknown: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Two edits leave one third of a text intact, at most two places from where it was."""
 
-    def third_of(text: str, shift: str) -> str:
-        start = f"greatest(third * (size div 3) + {shift}, 0) + 1"
-        return f"xxhash64(size, third, substr({text}, {start}, size div 3)) AS piece"
+def _with_gap_anywhere(texts: DataFrame) -> DataFrame:
+    return _opened(texts.selectExpr("*", "explode(sequence(0, length(rest))) AS place"), "left(rest, place)")
 
-    thirds = "explode(sequence(0, 2)) AS third"
-    offered = (
-        known.where(f"length(suggestion) > {_LONGEST_FOR_TWO_GAPS - 2}")
-        .selectExpr("*", "length(suggestion) AS size", thirds)
-        .selectExpr(*known.columns, third_of("suggestion", "0"))
-    )
-    asked = (
-        unknown.where(f"length(value) > {_LONGEST_FOR_TWO_GAPS}")
-        .selectExpr("*", "explode(sequence(length(value) - 2, length(value) + 2)) AS size")
-        .selectExpr("*", thirds)
-        .selectExpr("*", "explode(sequence(-third, third)) AS shift")
-        .selectExpr(*unknown.columns, third_of("value", "shift"))
+
+def _with_gap_at_forks(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Open a gap only where a `rest` parts from another that began in the same way.
+
+    Nothing is missed, since the first edit between two texts can always be made where they first
+    differ. Forks are found from digests of the prefixes, in rows linear in the length of the texts.
+    """
+
+    @F.arrow_udf("array<binary>")
+    def prefixes(values: pa.Array) -> pa.Array:
+        return pa.array(map(_prefix_digests, values.to_pylist()), pa.list_(pa.binary()))
+
+    group, digest = [*scope, "pieces"], "unhex(sha2(rest, 256))"
+    rests = texts.selectExpr(*group, "rest").distinct().withColumn("prefixes", prefixes("rest"))
+    steps = with_columns(rests, digest=digest).selectExpr(
+        *group,
+        "digest",
+        """inline(transform(prefixes, (prefix, place) ->
+            struct(place, prefix, nvl(get(prefixes, place + 1), prefix)))) AS (place, prefix, longer)""",
     )
-    pairs = with_columns(asked.join(offered, [*scope, "piece"]), distance="levenshtein(value, suggestion, 2)")
-    return pairs.where("distance > 0").drop("piece")
+    steps = materialize(steps, "prefixes")
+    forks = aggregate(steps, [*group, "prefix"], is_fork="min(longer) <> max(longer)").where("is_fork")
+    places = Lookup(forks, [*group, "prefix"], store=True).join(steps.drop("longer"), "semi")
+    placed = Lookup(places, [*group, "digest"], store=True).join(texts, "inner", on=[*group, digest])
+    return materialize(_opened(placed, "hex(prefix)").drop("prefix"), "gaps")
 
 
 def _prefix_digests(characters: Sequence[str]) -> list[bytes]:

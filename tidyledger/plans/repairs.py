@@ -49,7 +49,7 @@ def rescue(master: DataFrame, config: RunConfig) -> DataFrame:
     domains = materialize(category_domains(master, config), "domains")
     accepted = stages.accepted_categories(domains)
     validated = stages.validate(with_columns(master, raw=f"struct({listed(FIELDS)})"), config, accepted)
-    invalid = validated.where(stages.IS_INVALID).selectExpr(
+    invalid = validated.where(stages.IS_FAILED).selectExpr(
         "raw.*", *source_order(master), "failure_reason AS former_reason"
     )
     repaired = _with_accepted_spellings(_with_usual_notations(materialize(invalid, "invalid")), domains)

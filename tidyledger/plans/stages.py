@@ -44,6 +44,7 @@ from tidyledger.schema import (
 from tidyledger.storage import materialize
 
 IS_KEPT = "failure_reason IS NULL"
+IS_FAILED = "failure_reason IS NOT NULL"
 IS_DUPLICATE = f"failure_reason = '{DUPLICATE_REASON}'"
 IS_INVALID = f"failure_reason <> '{DUPLICATE_REASON}'"
 

@@ -11,7 +11,7 @@ from tidyledger.config import Config, RunTerms
 from tidyledger.operators.lookup import Lookup
 from tidyledger.operators.sizing import is_small
 from tidyledger.plans import stages
-from tidyledger.plans.stages import IS_DUPLICATE, IS_INVALID, IS_KEPT
+from tidyledger.plans.stages import IS_DUPLICATE, IS_FAILED, IS_INVALID, IS_KEPT
 from tidyledger.schema import LEASE_COLUMNS, ORIGIN, STAGED_COLUMNS, STANDARDIZED_COLUMNS
 from tidyledger.session import run_together
 from tidyledger.storage import materialize
@@ -108,7 +108,7 @@ class Zones:
     @cached_property
     def failed(self) -> DataFrame:
         """Invalid rows and duplicates together; only duplicates have a recomputed lease."""
-        rows = stages.with_remaining_lease(self.ledger.where(f"NOT {IS_KEPT}"), self.terms, only=IS_DUPLICATE)
+        rows = stages.with_remaining_lease(self.ledger.where(IS_FAILED), self.terms, only=IS_DUPLICATE)
         return self._arranged(rows, [*STANDARDIZED_COLUMNS, "failure_reason", *LEASE_COLUMNS])
 
     @cached_property

@@ -24,7 +24,7 @@ def standardized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized rows that break a rule, with the codes of all rules they break."""
-    return stages.validate(master_in(spark, data_dir), STANDARD).where(stages.IS_INVALID)
+    return stages.validate(master_in(spark, data_dir), STANDARD).where(stages.IS_FAILED)
 
 
 def valid_records_with_lease(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,14 @@ from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.schema import ORIGIN
 from tidyledger.sinks.batches import BatchTable
 from tidyledger.sources.files import FileSet
-from tidyledger.storage import materialize
-
-# Rows can be very large here, so Parquet must check the size of pages and row groups after every one.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.check.estimate": "false"}
+from tidyledger.storage import materialize, parquet_writer
 
 FETCH_ORDER = ("fetched_at", "download_id")
 
 
 def write_snapshot(files: FileSet, path: str) -> None:
     """Replace the snapshot at `path` with these files: path, modification time and bytes."""
-    files.parts.write.mode("overwrite").options(**_LARGE_ROWS).parquet(path)
+    parquet_writer(files.parts).mode("overwrite").parquet(path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> FileSet:

@@ -11,10 +11,12 @@ from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
+_CHECK_SIZE_AFTER_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.check.estimate": "false"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -99,6 +101,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for `rows`. Parquet buffers a hundred rows before it checks their size, too many if they hold files."""
+    holds_files = ("content", "binary") in rows.dtypes
+    return rows.write.options(**_CHECK_SIZE_AFTER_EVERY_ROW) if holds_files else rows.write
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and continue from there.
 
@@ -106,5 +114,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     columns they need, and its size is known to the steps that follow.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
