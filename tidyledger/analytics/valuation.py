@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.analytics.sales import BUILDING, HAS_PLAUSIBLE_LEASE
@@ -55,7 +55,7 @@ class PriceModel:
     buildings to be coefficients, so their premiums are mean `residuals`, kept as a table.
     """
 
-    regression: LinearRegressionModel
+    regression: GeneralizedLinearRegressionModel
     residuals: DataFrame
     ranges: dict[str, list[float]]
 
@@ -64,7 +64,8 @@ class PriceModel:
         """Learn from at least one sale."""
         ranges = _usual_ranges(sales)
         examples = _with_features(sales, ranges)
-        regression = LinearRegression(solver="normal", regParam=1e-4, aggregationDepth=4).fit(examples)
+        # The same fit as `LinearRegression`, which would read all rows again for a summary.
+        regression = GeneralizedLinearRegression(family="gaussian", regParam=1e-4, aggregationDepth=4).fit(examples)
         residuals = regression.transform(examples).selectExpr(
             f"{clamp('label - prediction', -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)} AS residual",
             f"explode(array({listed(map(row_hash, _GROUPS.values()))})) AS group_hash",
@@ -84,7 +85,7 @@ class PriceModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
         """The model stored below `path`."""
-        regression = LinearRegressionModel.load(f"{path}/regression")
+        regression = GeneralizedLinearRegressionModel.load(f"{path}/regression")
         return cls(regression, spark.read.parquet(f"{path}/residuals"), read_json(spark, f"{path}/ranges.json"))
 
     def predict(self, sales: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def transformed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with the identifier's SHA-256 in its place. Fails if hashing merges identifiers."""
     zones = zones_in(spark, data_dir)
+    hashed = zones.hashed
     stages.require_distinct_hashes(zones.identified)
-    return zones.hashed
+    return hashed
 
 
 def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
