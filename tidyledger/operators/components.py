@@ -31,13 +31,10 @@ def _contract(edges: DataFrame, level: int) -> DataFrame:
     edges = materialize(edges.where("left <> right").distinct(), "edges")
     capacity = GROUP_VALUES.of(edges.sparkSession)
     tasks = max(1, math.ceil(2 * edges.count() / capacity))
-    pieces = (
-        edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
-        .repartition(tasks, "node")
-        .sortWithinPartitions("node")
-        .mapInArrow(partial(_label_pieces, capacity=capacity, level=level), "node bigint, component bigint")
-    )
-    pieces = materialize(pieces, "pieces")
+    ends = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
+    ends = ends.coalesce(1) if tasks == 1 else ends.repartition(tasks, "node").sortWithinPartitions("node")
+    label = partial(_label_pieces, capacity=capacity, level=level)
+    pieces = materialize(ends.mapInArrow(label, "node bigint, component bigint"), "pieces")
     if tasks == 1:
         return pieces
 

@@ -20,6 +20,14 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> str:
     return f"xxhash64({seed}, {listed(f'{name}, {name} IS NULL' for name in columns)})"
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """`name`, lengthened until none of `tables` has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -8,38 +8,35 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tidyledger.operators.frames import aggregate, listed
+from tidyledger.operators.frames import aggregate, listed, unused_name
 from tidyledger.operators.sizing import BROADCAST_BYTES, GROUP_ROWS, is_small
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
 
-# The list of salted keys is broadcast, at 16 bytes each. A key that misses this list holds under
-# a millionth of the rows and is joined unsalted, with the same result.
-_MOST_SALTED_KEYS = 1_000_000
-_MOST_SALTS_PER_KEY = 100_000
+# The rows of all crowded keys are cut into at most this many shares, and a key is salted if it
+# holds more than one. That bounds the broadcast list of salted keys, at 16 bytes each.
+_SHARES_OF_CROWDED_ROWS = 1_000_000
 
 
 class Lookup:
     """A table with few rows per key, measured once and then joined as its size allows.
 
     Within `BROADCAST_BYTES` it is broadcast and the large side is not shuffled at all. Beyond
-    that both sides are shuffled, and the rows of crowded keys are salted over many tasks.
-    Null keys match each other.
+    that it takes a `salted_join`. Null keys match each other.
     """
 
     def __init__(
         self, table: DataFrame, keys: Sequence[str], *, store: bool = False, never_null: Sequence[str] = ()
     ) -> None:
-        """Store and measure `table`, unless the small size of its inputs already bounds it.
+        """Store and measure `table`. For small inputs that is not worth a job, and Spark chooses the join.
 
         Pass `store` if it can be far larger than those inputs, or if several actions will join with it.
         Keys that are `never_null` in the table are matched by plain equality, which is faster.
         """
-        self.keys = tuple(keys)
-        self._comparisons = ["=" if key in never_null else "<=>" for key in keys]
-        if not store and is_small(table):
-            self.table, self.fits_broadcast = table, True
-        else:
+        self.keys, self._never_null = tuple(keys), never_null
+        self._measured = store or not is_small(table)
+        self.table, self.fits_broadcast = table, False
+        if self._measured:
             self.table, size = _store_and_measure(table)
             self.fits_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
 
@@ -48,23 +45,13 @@ class Lookup:
 
         `on` gives the expressions over `rows` to match with the keys, if they are not the same names.
         """
-        on = self.keys if on is None else on
-        hidden = [f"_key_{index}" for index in range(len(self.keys))]
-        renamed = dict(zip(self.keys, hidden))
-        table = self.table.toDF(*(renamed.get(name, name) for name in self.table.columns))
-        pairs = zip(on, self._comparisons, hidden, strict=True)
-        matches = [f"({left}) {equals} {right}" for left, equals, right in pairs]
         if self.fits_broadcast:
-            table = table.hint("broadcast")
-        elif (salts := _salts_per_key(rows, on)) is not None:
-            rows = _salted(rows, on, salts, "pmod(spark_partition_id(), coalesce(_salts, 1)) AS _row_salt")
-            table = _salted(table, hidden, salts, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _table_salt")
-            matches.append("_row_salt = _table_salt")
-        return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*hidden, "_row_salt", "_table_salt")
+            return _join(rows, self.table.hint("broadcast"), self.keys, how, on or self.keys, self._never_null)
+        return salted_join(rows, self.table, self.keys, how, on, self._never_null)
 
     def once(self, joined: DataFrame) -> DataFrame:
-        """Make a result of `join` cheap to read many times: store it if the join shuffles."""
-        return joined if self.fits_broadcast else materialize(joined, "joined")
+        """Make a result of `join` cheap to read many times: store it if the join shuffles a large input."""
+        return materialize(joined, "joined") if self._measured and not self.fits_broadcast else joined
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -72,6 +59,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    on: Sequence[str] | None = None,
+    never_null: Sequence[str] = (),
+) -> DataFrame:
+    """Join `rows` to a `table` of any size with few rows per key. The arguments are those of `Lookup`.
+
+    A probe of `rows` finds the crowded keys. Their rows are dealt out to many tasks, and each of
+    these gets a copy of the table's rows for that key.
+    """
+    on = on or keys
+    salts = _salts_per_key(rows, on)
+    if salts is None:
+        return _join(rows, table, keys, how, on, never_null)
+
+    salt = unused_name("_salt", rows, table)
+
+    def salted(side: DataFrame, side_keys: Sequence[str], value: str) -> DataFrame:
+        joined = _join(side, salts.toDF("key", salt), ["key"], "left", [_fingerprint(side_keys)], ["key"])
+        return joined.withColumn(salt, F.expr(value))
+
+    rows = salted(rows, on, f"pmod(spark_partition_id(), coalesce({salt}, 1))")
+    table = salted(table, keys, f"explode(sequence(0, coalesce({salt}, 1) - 1))")
+    return _join(rows, table, [*keys, salt], how, [*on, salt], [*never_null, salt]).drop(salt)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, on: Sequence[str], never_null: Sequence[str]
+) -> DataFrame:
+    hidden = {key: unused_name(f"_key_{index}", rows, table) for index, key in enumerate(keys)}
+    table = table.toDF(*(hidden.get(name, name) for name in table.columns))
+    pairs = zip(on, keys, strict=True)
+    matches = [f"({left}) {'=' if key in never_null else '<=>'} {hidden[key]}" for left, key in pairs]
+    return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*hidden.values())
+
+
 def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({field.name}), 0)"
@@ -93,17 +119,13 @@ def _fingerprint(keys: Sequence[str]) -> str:
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """How many tasks each crowded key needs. The size of a stream's batches bounds its keys already."""
+    """The fingerprint of each crowded key and how many tasks it needs. A stream's batch size bounds its keys."""
     if rows.isStreaming:
         return None
-    crowded = crowded_groups(rows.selectExpr(f"{_fingerprint(keys)} AS _fingerprint"), ["_fingerprint"])
+    crowded = crowded_groups(rows.selectExpr(f"{_fingerprint(keys)} AS fingerprint"), ["fingerprint"])
     if crowded is None:
         return None
-    tasks = f"ceil(max(estimated_rows) / {GROUP_ROWS.of(rows.sparkSession)})"
-    salts = aggregate(crowded, ["_fingerprint"], _salts=f"int(least({tasks}, {_MOST_SALTS_PER_KEY}))")
-    return salts.orderBy(F.desc("_salts"), "_fingerprint").limit(_MOST_SALTED_KEYS).hint("broadcast")
-
-
-def _salted(side: DataFrame, keys: Sequence[str], salts: DataFrame, salt: str) -> DataFrame:
-    joined = side.join(salts, F.expr(f"{_fingerprint(keys)} = _fingerprint"), "left")
-    return joined.selectExpr("*", salt).drop("_fingerprint", "_salts")
+    total = aggregate(crowded, [], total="sum(estimated_rows)").first().total
+    share = max(GROUP_ROWS.of(rows.sparkSession), total / _SHARES_OF_CROWDED_ROWS)
+    salts = crowded.selectExpr("fingerprint", f"int(ceil(estimated_rows / {share!r})) AS salts")
+    return salts.where("salts > 1").hint("broadcast")

@@ -38,10 +38,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Prepare `rows`, slicing them if any group calls for it."""
-        if crowded_groups(rows, key) is not None:
-            sliced = with_columns(rows.repartitionByRange(*key, *order), _slice="spark_partition_id()")
-            rows = materialize(sliced, "slices")
-        return cls(rows, key, order)
+        return cls(rows, key, order) if crowded_groups(rows, key) is None else cls.sliced(rows, key, order)
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice `rows` without a probe, for keys that are known to be few."""
+        slices = with_columns(rows.repartitionByRange(*key, *order), _slice="spark_partition_id()")
+        return cls(materialize(slices, "slices"), key, order)
 
     @property
     def rows(self) -> DataFrame:

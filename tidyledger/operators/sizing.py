@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# An input of this size is a fraction of one ordinary scan task, so none of its groups can overload one.
+# One ordinary scan task reads more than this, so no group of such an input needs to be split.
 SMALL_INPUT_BYTES = Limit("spark.tidyledger.smallInputBytes", 8 * MEBIBYTE)
 # The largest measured table that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.tidyledger.broadcastBytes", 64 * MEBIBYTE)
@@ -32,23 +33,29 @@ GROUP_VALUES = Limit("spark.tidyledger.groupValues", 2_000_000)
 # Files and archive members are read in parts of about this size.
 PART_BYTES = Limit("spark.tidyledger.partBytes", 16 * MEBIBYTE)
 
-_BYTES_WORTH_A_TASK = MEBIBYTE // 8
+# What Spark reports for a table that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
+# The plan nodes in which tasks make rows of their own, for example by reading the files of a listing.
+_MAKES_ROWS = re.compile(r"^[ :+-]*(?:MapIn|FlatMap)", re.MULTILINE)
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that `rows` reads. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+def largest_input_bytes(rows: DataFrame) -> int | None:
+    """The stored size of the largest table that `rows` reads, or None if the plan does not tell its input's size."""
+    plan = rows._jdf.queryExecution().analyzed()
+    inputs = plan.collectLeaves()
+    size = max(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return None if size >= _UNKNOWN_SIZE or _MAKES_ROWS.search(plan.treeString(False, False, 1, False, False)) else size
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of `rows` are so small that guarding against skew would cost more than it saves."""
-    return not rows.isStreaming and largest_input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+    """Whether all inputs of `rows` are so small that probing for skew would cost more than it saves.
+
+    Stored sizes are compressed ones, so this never justifies a broadcast.
+    """
+    most = SMALL_INPUT_BYTES.of(rows.sparkSession)
+    return not rows.isStreaming and (size := largest_input_bytes(rows)) is not None and size <= most
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a small input out to several cores ahead of costly work per row. A large one has splits enough."""
-    if not is_small(rows):
-        return rows
-    tasks = max(largest_input_bytes(rows) // _BYTES_WORTH_A_TASK, 2)
-    return rows.repartition(min(tasks, rows.sparkSession.sparkContext.defaultParallelism), by)
+    """Deal a small input out to all cores ahead of costly work per row. A large one has splits enough."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by) if is_small(rows) else rows

@@ -54,7 +54,7 @@ Fields = Sequence[str] | Mapping[str, str]
 
 _RECORDS_PER_BLOCK = 1000
 _STORED_BYTES_PER_TASK = 8 * MEBIBYTE
-_MOST_TASKS = 200_000
+_MANY_TASKS = 20_000
 
 
 def scan_lines(files: FileSet, fields: Fields = FIELDS, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
@@ -128,8 +128,11 @@ def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
 
 
 def _parsing_tasks(parts: DataFrame) -> int:
-    spark = parts.sparkSession
-    tasks = math.ceil(largest_input_bytes(parts) / _STORED_BYTES_PER_TASK)
-    if tasks > _MOST_TASKS:
+    """More tasks for more input. Beyond `_MANY_TASKS`, their number and their size grow at the same rate."""
+    spark, size = parts.sparkSession, largest_input_bytes(parts)
+    if size is None:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = math.ceil(size / _STORED_BYTES_PER_TASK)
+        tasks = min(tasks, math.isqrt(tasks * _MANY_TASKS))
     return max(tasks, spark.sparkContext.defaultParallelism)
