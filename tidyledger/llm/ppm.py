@@ -23,7 +23,7 @@ def longest_grams(texts: pa.BinaryArray, order: int) -> np.ndarray:
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + order)
     inside = np.ones(len(data), bool)
     inside[ends[:, None] - np.arange(1, order + 1)] = False
-    return (windows[inside] >> np.uint64(56 - 8 * order)).view(np.int64) | 1 << 8 * (order + 1)
+    return (windows[inside] >> np.uint64(56 - 8 * order)).astype(np.int64) | 1 << 8 * (order + 1)
 
 
 def last_bytes(grams: np.ndarray, count: int | np.ndarray) -> np.ndarray:
