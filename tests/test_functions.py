@@ -40,7 +40,9 @@ def test_only_finite_ascii_decimals_are_numbers(check):
 
 def test_whole_numbers_fit_64_bits_and_have_no_fraction(check):
     good = {"1985": 1985, " +1985.0 ": 1985, "\x0b1985\r\n": 1985, "1.985e3": 1985, str(2**63 - 1): 2**63 - 1}
-    check(numbers.parse_whole_number, good | dict.fromkeys(["1985.5", str(2**63), "1e19", "1e999", "1985-01-01", None]))
+    good |= {"19850e-1": 1985, ".1985e4": 1985, "-0.0": 0, "0e999": 0, "1980.": 1980, f"{2**53 + 1}.0": 2**53 + 1}
+    bad = ["1985.5", str(2**63), "1e19", "1e999", "1985-01-01", None, "1985e-1", "1e-999", f"1985.{'0' * 60}1"]
+    check(numbers.parse_whole_number, good | dict.fromkeys([*bad, "1985.0000000000000001"]))
 
 
 def test_months_must_be_written_exactly(check):

@@ -17,10 +17,16 @@ def parse_number(text: str) -> str:
 def parse_whole_number(text: str) -> str:
     """A decimal without a fraction, such as '1985' or '1985.0', as a 64-bit integer, else null."""
     number = f"try_cast({text} AS DOUBLE)"
+    # Digits decide whether there is a fraction, since a double or a decimal would round a tiny one away.
+    whole_digits = rf"length(regexp_extract({text}, r'\A\s*+[+-]?+(\d*+)'))"
+    filled_digits = rf"length(replace(regexp_extract({text}, r'\A\s*+[+-]?+([\d.]*[1-9])'), '.'))"
+    exponent = rf"nvl(try_cast(regexp_extract({text}, r'[eE]([+-]?+\d++)') AS DOUBLE), 0)"
     return f"""CASE
         WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT)
-        WHEN {text} RLIKE r'{_DECIMAL}'
-        THEN if({number} % 1 = 0 AND abs({number}) < power(2, 63), try_cast({number} AS BIGINT), NULL)
+        WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN {filled_digits} = 0 THEN 0L
+        WHEN {filled_digits} <= {whole_digits} + {exponent} AND abs({number}) < power(2, 63)
+        THEN try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)
     END"""
 
 
