@@ -61,3 +61,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     for table in others:
         result = result.unionByName(table, allowMissingColumns=True)
     return result
+
+
+def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per key from tables that each have at most one, and otherwise different columns. Null keys match."""
+    if len(tables) == 1:
+        return tables[0]
+    stacked = union_all(tables)
+    return aggregate(stacked, keys, **{name: f"any_value({name}, true)" for name in stacked.columns if name not in keys})
+
+
+def checksum(rows: DataFrame) -> str:
+    """A short text that changes whenever a row is added, removed or altered, but not with the order of the rows."""
+    total = f"coalesce(sum(CAST({row_hash(rows.columns)} AS DECIMAL(28, 0))), 0)"
+    count, digest = aggregate(rows, [], rows="count(*)", digest=total).first()
+    return f"{count}-{int(digest) % 2**64:016x}"

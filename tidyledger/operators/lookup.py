@@ -34,24 +34,33 @@ class Lookup:
         Keys that are `never_null` in the table are matched by plain equality, which is faster.
         """
         self.keys, self._never_null = tuple(keys), never_null
-        self._measured = store or not is_small(table)
-        self.table, self.fits_broadcast = table, False
-        if self._measured:
-            self.table, size = _store_and_measure(table)
-            self.fits_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
+        self.table, self.fits_broadcast, self._measured = table, False, False
+        if store or not is_small(table):
+            self._measure()
 
     def join(self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None) -> DataFrame:
         """Add the table's other columns to `rows`, or filter them with `how` set to semi or anti.
 
         `on` gives the expressions over `rows` to match with the keys, if they are not the same names.
         """
+        if not self._measured and not is_small(rows):
+            self._measure()
         if self.fits_broadcast:
             return _join(rows, self.table.hint("broadcast"), self.keys, how, on or self.keys, self._never_null)
         return salted_join(rows, self.table, self.keys, how, on, self._never_null)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the table was found too large to broadcast."""
+        return self._measured and not self.fits_broadcast
+
     def once(self, joined: DataFrame) -> DataFrame:
-        """Make a result of `join` cheap to read many times: store it if the join shuffles a large input."""
-        return materialize(joined, "joined") if self._measured and not self.fits_broadcast else joined
+        """Make a result of `join` cheap to read many times: store it if the table is large."""
+        return materialize(joined, "joined") if self.is_large else joined
+
+    def _measure(self) -> None:
+        self.table, size = _store_and_measure(self.table)
+        self.fits_broadcast, self._measured = size <= BROADCAST_BYTES.of(self.table.sparkSession), True
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,11 +8,10 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
-from tidyledger.operators.quantiles import Quantile, summarize
+from tidyledger.operators.quantiles import Quantile, count_values, quantiles_of_counts
 from tidyledger.operators.sizing import GROUP_VALUES
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
@@ -51,55 +50,60 @@ def trim_repeatedly(rows: DataFrame, keys: Sequence[str], value: str, multiplier
     """Apply the rule to what remains of each group until it removes nothing.
 
     Adds `removed_in`: the pass, from 1, that removed the row, or null if it remains. A group's
-    whole history is the short list of its bounds per pass, so the rows are joined just once.
+    whole history is the short list of its bounds per pass, so the rows are read twice: to
+    count their values, on which all passes work, and to look up that list.
     """
-    crowded = crowded_groups(rows, keys, limit=GROUP_VALUES)
+    counts = count_values(rows, keys, value).where("_rows > 0")
+    crowded = crowded_groups(counts, keys, limit=GROUP_VALUES)
     if crowded is None:
-        history = _history_in_one_task(rows, keys, value, multiplier)
+        history = _history_in_one_task(counts, keys, multiplier)
     else:
         crowded = crowded.selectExpr(*keys)
-        history = _history_in_one_task(lookup(rows, crowded, keys, "anti"), keys, value, multiplier)
-        history = history.union(_history_pass_by_pass(rows, crowded, value, multiplier))
+        history = _history_in_one_task(lookup(counts, crowded, keys, "anti"), keys, multiplier)
+        history = history.union(_history_pass_by_pass(counts, crowded, multiplier))
     removals = f"transform(_bounds, bounds -> {is_outlier(value, 'bounds[0]', 'bounds[1]')})"
     first_removal = f"int(nullif(array_position({removals}, true), 0))"
     return with_columns(lookup(rows, history, keys), removed_in=first_removal).drop("_bounds")
 
 
-def _bounds_per_pass(values: np.ndarray, multiplier: float) -> list[list[float]]:
+def _bounds_per_pass(values: np.ndarray, copies: np.ndarray, multiplier: float) -> list[list[float]]:
+    """The history of the sorted distinct `values`."""
     history = []
     while values.size:
-        q1, q3 = np.quantile(values, [0.25, 0.75])
+        ends = np.cumsum(copies)
+        positions = (ends[-1] - 1) * np.array([0.25, 0.75])
+        below, above = (values[np.searchsorted(ends, whole(positions), side="right")] for whole in (np.floor, np.ceil))
+        q1, q3 = np.where(below == above, below, below * (1 - positions % 1) + above * (positions % 1))
         lower, upper = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
         outside = (values < lower - TOLERANCE * abs(lower)) | (values > upper + TOLERANCE * abs(upper))
         if not outside.any():
             break
         history.append([lower, upper])
-        values = values[~outside]
+        values, copies = values[~outside], copies[~outside]
     return history
 
 
-def _history_in_one_task(rows: DataFrame, keys: Sequence[str], value: str, multiplier: float) -> DataFrame:
-    """For groups known to be small: all passes at once, on the group's values."""
+def _history_in_one_task(counts: DataFrame, keys: Sequence[str], multiplier: float) -> DataFrame:
+    """For groups known to have few distinct values: all passes at once, holding one group at a time."""
 
-    @F.arrow_udf("array<array<double>>")
-    def history(groups: pa.Array) -> pa.Array:
-        bounds = [_bounds_per_pass(group.values.to_numpy(), multiplier) for group in groups]
-        return pa.array(bounds, pa.list_(pa.list_(pa.float64())))
+    def history(group: pa.Table) -> pa.Table:
+        ordered = group.select(["_value", "_rows"]).sort_by("_value")
+        bounds = _bounds_per_pass(ordered["_value"].to_numpy(), ordered["_rows"].to_numpy(), multiplier)
+        column = pa.array([bounds], pa.list_(pa.list_(pa.float64())))
+        return group.select(list(keys)).slice(0, 1).append_column("_bounds", column)
 
-    groups = aggregate(rows, keys, _bounds=f"collect_list(double({value}))")
-    return groups.withColumn("_bounds", history("_bounds"))
+    schema = counts.selectExpr(*keys, "CAST(NULL AS array<array<double>>) AS _bounds").schema
+    return counts.groupBy(*keys).applyInArrow(history, schema)
 
 
-def _history_pass_by_pass(rows: DataFrame, groups: DataFrame, value: str, multiplier: float) -> DataFrame:
+def _history_pass_by_pass(counts: DataFrame, groups: DataFrame, multiplier: float) -> DataFrame:
     """For crowded groups: one distributed quartile computation per pass, over the groups still changing."""
     keys = groups.columns
     changing = with_columns(groups, _floor="double(NULL)", _ceiling="double(NULL)")
-    passes = []
+    fractions, passes = {"_least": 0.0, "q1": 0.25, "q3": 0.75, "_most": 1.0}, []
     for number in count(1):
-        remaining = lookup(rows, changing, keys, "inner").where(f"NOT {is_outlier(value, '_floor', '_ceiling')}")
-        summary = summarize(
-            remaining, [*keys, "_floor", "_ceiling"], **quartiles(value), _least=f"min({value})", _most=f"max({value})"
-        )
+        remaining = lookup(counts, changing, keys, "inner").where(f"NOT {is_outlier('_value', '_floor', '_ceiling')}")
+        summary = quantiles_of_counts(remaining, [*keys, "_floor", "_ceiling"], fractions)
         removing = with_bounds(summary, multiplier).where(f"{is_low('_least')} OR {is_high('_most')}")
         removing = materialize(removing, "trimming")
         passes.append(removing.selectExpr(*keys, f"{number} AS _pass", "array(lower_bound, upper_bound) AS _pair"))

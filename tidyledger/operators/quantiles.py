@@ -1,9 +1,9 @@
 """Exact, linearly interpolated quantiles for groups of any size.
 
-Spark's own `percentile` gathers each group in one task. Here only groups known to be small
-are sorted in one place. For a crowded group, histograms narrow down the range that holds each
-wanted rank until a single value is left. Those are plain counts, combined before the shuffle,
-and ten billion rows in one group take about three passes.
+Spark's own `percentile` holds each group in a task's memory. Here equal values are counted first, and
+a running sum over a sort that can spill finds the wanted ranks. A crowded group is not even sorted in
+one place: histograms narrow down the range that holds each rank until a single value is left. Ten
+billion values in one group take about three such passes.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
+from tidyledger.operators.frames import aggregate, listed, side_by_side, union_all, with_columns
 from tidyledger.operators.lookup import Lookup, lookup
-from tidyledger.operators.sizing import GROUP_VALUES
+from tidyledger.operators.sizing import GROUP_VALUES, is_small
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.storage import materialize
 
@@ -37,39 +37,36 @@ def median(value: str) -> Quantile:
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **columns: Quantile | str) -> DataFrame:
     """Group by `keys` and compute each named `Quantile` or SQL aggregate."""
-    crowded = crowded_groups(rows, keys, limit=GROUP_VALUES)
-    if crowded is None:
-        return _summarize_by_sorting(rows, keys, columns, sortable="true")
-
-    marked = lookup(rows, crowded.selectExpr(*keys, "true AS _crowded"), keys)
-    summary = _summarize_by_sorting(marked, keys, columns, sortable="_crowded IS NULL")
+    plain = {name: column for name, column in columns.items() if isinstance(column, str)}
+    parts = [aggregate(rows, keys, **plain)] if plain else []
     for value, fractions in _fractions_by_value(columns).items():
-        values = marked.where("_crowded").selectExpr(*keys, f"double({value}) AS _value").where("_value IS NOT NULL")
-        found = _quantiles_by_narrowing(values, keys, {f"_{name}": fraction for name, fraction in fractions.items()})
-        summary = with_columns(lookup(summary, found, keys), **{name: f"nvl({name}, _{name})" for name in fractions})
-    return summary.selectExpr(*keys, *columns)
+        parts.append(quantiles_of_counts(count_values(rows, keys, value), keys, fractions).drop("value_count"))
+    return side_by_side(parts, keys).selectExpr(*keys, *columns)
 
 
 def trailing_quantiles(
     rows: DataFrame, keys: Sequence[str], period: str, length: int, value: str, /, **fractions: float
 ) -> DataFrame:
-    """By `keys` and whole-numbered `period`: `value_count` and the named quantiles of the `length` periods before.
-
-    Each value counts for `length` periods. Unless one of those is crowded, a period's values travel as one array.
-    """
+    """By `keys` and whole-numbered `period`: `value_count` and the named quantiles of the `length` periods before."""
     group = [*keys, period]
-    following = f"explode(sequence({period} + 1, {period} + {length})) AS {period}"
-    repeated = rows.selectExpr(*keys, f"{value} AS _trailing", following)
-    if crowded_groups(repeated, group, limit=GROUP_VALUES) is not None:
-        quantiles = {name: Quantile("_trailing", fraction) for name, fraction in fractions.items()}
-        return summarize(repeated, group, value_count="count(_trailing)", **quantiles)
-
-    packed = aggregate(rows, group, _values=f"collect_list(double({value}))").selectExpr(*keys, "_values", following)
-    return aggregate(packed, group, _ordered="sort_array(flatten(collect_list(_values)))").selectExpr(
-        *group,
-        "bigint(size(_ordered)) AS value_count",
-        *(f"{_quantile_of('_ordered', fraction)} AS {name}" for name, fraction in fractions.items()),
-    )
+    following = with_columns(count_values(rows, group, value), _later=f"explode(sequence(1, {length}))")
+    return quantiles_of_counts(with_columns(following, **{period: f"{period} + _later"}), group, fractions)
+
+
+def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """By `keys`, each `_value` and its number of `_rows`, which is 0 for null. The counts of a large input are stored."""
+    counts = aggregate(rows, [*keys, f"double({value}) AS _value"], _rows=f"count({value})")
+    return counts if is_small(rows) else materialize(counts, "value-counts")
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """`value_count` and the named quantiles per group of `count_values`. A value may have several rows."""
+    crowded = crowded_groups(counts.where("_rows > 0"), keys, limit=GROUP_VALUES)
+    if crowded is None:
+        return _quantiles_by_sorting(counts, keys, fractions)
+    groups = Lookup(crowded.selectExpr(*keys), keys)
+    narrowed = _quantiles_by_narrowing(groups.join(counts.where("_rows > 0"), "semi"), keys, fractions)
+    return _quantiles_by_sorting(groups.join(counts, "anti"), keys, fractions).union(narrowed)
 
 
 def _fractions_by_value(columns: Mapping[str, Quantile | str]) -> dict[str, dict[str, float]]:
@@ -80,71 +77,51 @@ def _fractions_by_value(columns: Mapping[str, Quantile | str]) -> dict[str, dict
     return grouped
 
 
-def _position(count: str, fraction: float) -> str:
-    return f"(({count} - 1) * {fraction!r}D)"
-
+def _position(fraction: float) -> str:
+    return f"((_total - 1) * {fraction!r}D)"
 
-def _interpolate(below: str, above: str, position: str) -> str:
-    return f"if({below} = {above}, {below}, {below} * (1 - {position} % 1) + {above} * ({position} % 1))"
 
+def _holds(rank: str) -> str:
+    """A range holds `_rows` values from `_low` to `_high`, after `_skipped` smaller ones among its group's `_total`."""
+    return f"({rank} >= _skipped AND {rank} < _skipped + _rows)"
 
-def _quantile_of(ordered: str, fraction: float) -> str:
-    position = _position(f"size({ordered})", fraction)
-    below, above = (f"get({ordered}, int({whole}({position})))" for whole in ("floor", "ceil"))
-    return _interpolate(below, above, position)
 
+def _quantiles_of_ranges(ranges: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Interpolate between ranges of a single value each, which must include those with the wanted ranks."""
 
-def _summarize_by_sorting(
-    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Quantile | str], sortable: str
-) -> DataFrame:
-    """All plain aggregates, and the quantiles of the rows that are `sortable` because their group is small."""
-    aggregates = {name: column for name, column in columns.items() if isinstance(column, str)}
-    results = {name: name for name in columns}
-    for index, (value, fractions) in enumerate(_fractions_by_value(columns).items()):
-        ordered = f"_ordered_{index}"
-        aggregates[ordered] = f"sort_array(collect_list(if({sortable}, double({value}), NULL)))"
-        results |= {name: f"{_quantile_of(ordered, fraction)} AS {name}" for name, fraction in fractions.items()}
-    return aggregate(rows, keys, **aggregates).selectExpr(*keys, *results.values())
+    def quantile(position: str) -> str:
+        below, above = (f"max(if({_holds(f'{whole}({position})')}, _low, NULL))" for whole in ("floor", "ceil"))
+        return f"if({below} = {above}, {below}, {below} * (1 - max({position}) % 1) + {above} * (max({position}) % 1))"
 
+    quantiles = {name: quantile(_position(fraction)) for name, fraction in fractions.items()}
+    return aggregate(ranges, keys, value_count="max(_total)", **quantiles)
 
-def _quantiles_by_narrowing(values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Quantiles of `_value` from histograms alone.
 
-    A range holds `_rows` values from `_low` to `_high`, which follow `_skipped` smaller ones
-    among the `_total` of its group. It is kept while it holds a wanted rank.
-    """
-    positions = {name: _position("_total", fraction) for name, fraction in fractions.items()}
+def _quantiles_by_sorting(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    up_to = f"sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ranges = with_columns(
+        counts, _low="_value", _skipped=f"{up_to} CURRENT ROW) - _rows", _total=f"{up_to} UNBOUNDED FOLLOWING)"
+    )
+    return _quantiles_of_ranges(ranges, keys, fractions)
 
-    def holds(rank: str) -> str:
-        return f"({rank} >= _skipped AND {rank} < _skipped + _rows)"
 
-    wanted = " OR ".join(holds(f"{whole}({at})") for at in positions.values() for whole in ("floor", "ceil"))
-    settled = []
+def _quantiles_by_narrowing(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    ranks = (f"{whole}({_position(fraction)})" for fraction in fractions.values() for whole in ("floor", "ceil"))
+    wanted = " OR ".join(map(_holds, ranks))
+    values, settled = counts.selectExpr(*keys, "_value", "_rows AS _copies"), []
     ranges = _coarse_ranges(values, keys)
     while True:
         ranges = materialize(with_columns(ranges.where(wanted), _range="monotonically_increasing_id()"), "ranges")
         settled.append(ranges.where("_low = _high"))
         unsettled = ranges.where("_low < _high")
         if unsettled.isEmpty():
-            break
+            return _quantiles_of_ranges(union_all(settled), keys, fractions)
         ranges = _finer_ranges(values, keys, unsettled)
 
-    def value_at(rank: str) -> str:
-        return f"max(if({holds(rank)}, _low, NULL))"
-
-    return aggregate(
-        union_all(settled),
-        keys,
-        **{
-            name: _interpolate(value_at(f"floor({at})"), value_at(f"ceil({at})"), f"max({at})")
-            for name, at in positions.items()
-        },
-    )
-
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     buckets = aggregate(
-        values, [*keys, f"{bucket} AS _bucket"], _rows="count(*)", _low="min(_value)", _high="max(_value)"
+        values, [*keys, f"{bucket} AS _bucket"], _rows="sum(_copies)", _low="min(_value)", _high="max(_value)"
     )
     running = f"sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _low)"
     return with_columns(buckets, _skipped=f"{running} - _rows").drop("_bucket")

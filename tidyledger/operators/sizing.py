@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -28,11 +29,13 @@ SMALL_INPUT_BYTES = Limit("spark.tidyledger.smallInputBytes", 8 * MEBIBYTE)
 BROADCAST_BYTES = Limit("spark.tidyledger.broadcastBytes", 64 * MEBIBYTE)
 # A group with more rows than this is spread over many tasks.
 GROUP_ROWS = Limit("spark.tidyledger.groupRows", 200_000)
-# The most bare numbers of one group, or edges of one graph, that a task holds in memory.
+# The most distinct numbers of one group, or edges of one graph, that are left to a single task.
 GROUP_VALUES = Limit("spark.tidyledger.groupValues", 2_000_000)
 # Files and archive members are read in parts of about this size.
 PART_BYTES = Limit("spark.tidyledger.partBytes", 16 * MEBIBYTE)
 
+_STORED_BYTES_PER_TASK = 8 * MEBIBYTE
+_MANY_TASKS = 20_000
 # What Spark reports for a table that it cannot measure.
 _UNKNOWN_SIZE = 2**63 - 1
 # The plan nodes in which tasks make rows of their own, for example by reading the files of a listing.
@@ -56,6 +59,16 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and (size := largest_input_bytes(rows)) is not None and size <= most
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row. A large one has splits enough."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by) if is_small(rows) else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by) if is_small(rows) else rows
+
+
+def tasks_for(spark: SparkSession, stored_bytes: int | None) -> int:
+    """More tasks for more input. Beyond `_MANY_TASKS`, their number and their size grow at the same rate."""
+    if stored_bytes is None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = math.ceil(stored_bytes / _STORED_BYTES_PER_TASK)
+        tasks = min(tasks, math.isqrt(tasks * _MANY_TASKS))
+    return max(tasks, spark.sparkContext.defaultParallelism)
