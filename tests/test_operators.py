@@ -74,6 +74,28 @@ def test_lookup_broadcasts_only_what_it_measured_as_small(spark, one_key_in_thre
     assert largest_task_share(shuffled.join(one_key_in_three)) < 0.2
 
 
+def test_well_compressed_rows_are_not_broadcast_on_trust(spark, tmp_path):
+    spark.range(5000).selectExpr("id AS key", "repeat('x', 20000) AS text").write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    assert sizing.is_small(wide)
+    for rows in (wide.select("key"), spark.range(2_000_000).toDF("key")):
+        assert "broadcast" not in lookup(rows, wide, ["key"])._jdf.queryExecution().analyzed().toString()
+
+
+def test_more_input_never_means_fewer_tasks(spark):
+    tasks = [sizing.tasks_for(spark, int(size)) for size in np.geomspace(1e9, 1e14, 200)]
+    assert tasks == sorted(tasks) and 1e14 / tasks[-1] < 256 * sizing.MEBIBYTE
+
+
+def test_neighbours_in_a_crowded_group_are_gathered_by_many_tasks(spark, request, one_key_in_three):
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.shuffle.partitions", 8))
+    gathered = OrderedGroups.of(one_key_in_three, ["key"], ["id"]).around("near", "id", "id div 3", 2)
+    assert largest_task_share(gathered) < 0.2
+    for row in rows_of(gathered.where("key = 0")):
+        assert sorted(row["near"]) == [*range(max(row["id"] - 6, 0), min(row["id"] + 7, 60_000), 3)]
+
+
 def test_only_crowded_groups_are_reported(one_key_in_three):
     assert column(crowded_groups(one_key_in_three, ["key"]), "key", by="key") == [0]
     assert crowded_groups(one_key_in_three, ["id"], row_id=["id"]) is None
@@ -113,6 +135,7 @@ def test_quantiles_are_exact(spark, at_any_size, skewed):
     quantiles = {name: Quantile("value", fraction) for name, fraction in fractions.items()}
     result = summarize(frame(spark, skewed, SCHEMA), ["key"], size="count(*)", middle=median("id"), **quantiles)
     assert_same_rows(result, expected, tolerance=1e-14)
+    assert "collect_list" not in plan_of(result)
 
 
 def test_trailing_quantiles_see_exactly_the_periods_before(spark, at_any_size):

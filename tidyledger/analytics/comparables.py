@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
+from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
+from tidyledger.operators.sequences import OrderedGroups, Running
+from tidyledger.operators.skew import crowded_groups
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.storage import materialize
 
@@ -14,6 +18,7 @@ _CELL = (*_STREET, "sale_month", "floor_area_sqm")
 # Differences in area are compared to six decimals. Slots are ten times as wide, so a candidate
 # is strictly farther away than all those at least two slots nearer.
 _SLOT = "rint(floor_area_sqm * 100000)"
+_OFFERS = "size(offers) > 0"
 
 
 def value_by_comparables(sales: DataFrame, count: int = 5, months: int = 12) -> DataFrame:
@@ -45,18 +50,9 @@ def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
         f"explode(sequence(sale_month + 1, sale_month + {months})) AS sale_month",
     )
     offers = lookup(offers, leaders.selectExpr(*pool).distinct(), pool, "semi")
-    slots = aggregate(
-        union_all([asking, offers]).repartition(*pool),
-        [*pool, "slot"],
-        asked="collect_list(asked)",
-        offers="collect_list(offer)",
-    )
-    along = f"PARTITION BY {listed(pool)} ORDER BY"
-    slots = with_columns(slots, place=f"count_if(size(offers) > 0) OVER ({along} slot)")
-    around = f"OVER ({along} place RANGE BETWEEN {count + 1} PRECEDING AND {count + 1} FOLLOWING)"
-    cells = with_columns(slots, nearby=f"collect_list(if(size(offers) > 0, offers, NULL)) {around}").selectExpr(
-        *pool, "nearby", "explode(asked) AS floor_area_sqm"
-    )
+    slots = _ordered_slots(union_all([asking, offers]), pool).looking_back(earlier=Running("sum", f"int({_OFFERS})"))
+    nearby = slots.around("nearby", f"if({_OFFERS}, offers, NULL)", f"nvl(earlier, 0) + int({_OFFERS})", count + 1)
+    cells = nearby.selectExpr(*pool, "nearby", "explode(asked) AS floor_area_sqm")
     ranked = """transform(flatten(nearby), offer -> struct(
         rint(abs(offer.area - floor_area_sqm) * 1000000) AS gap, offer.age, offer.txn_id, offer.price_per_sqm))"""
     chosen = with_columns(cells, chosen=f"slice(sort_array({ranked}), 1, {count})").where("size(nearby) > 0")
@@ -64,3 +60,11 @@ def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
     return with_columns(chosen, rates="sort_array(chosen.price_per_sqm)").selectExpr(
         *_CELL, "chosen.txn_id AS comparable_ids", f"{middle} AS comparable_rate"
     )
+
+
+def _ordered_slots(entries: DataFrame, pool: Sequence[str]) -> OrderedGroups:
+    """The areas `asked` and the `offers` in each slot. A crowded pool is cut into ranges of area."""
+    gathered = {"asked": "collect_list(asked)", "offers": "collect_list(offer)"}
+    if crowded_groups(entries, pool) is None:
+        return OrderedGroups(aggregate(entries.repartition(*pool), [*pool, "slot"], **gathered), pool, ["slot"])
+    return OrderedGroups.sliced(aggregate(entries, [*pool, "slot"], **gathered), pool, ["slot"])

@@ -114,7 +114,7 @@ def _with_features(sales: DataFrame, ranges: dict[str, list[float]]) -> DataFram
     columns = _CATEGORIES | _MEASURES | held
     inputs = [name for name in columns if name != "label"]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(with_columns(spread(sales, by="txn_id"), **columns))
+    return hasher.transform(with_columns(spread(sales, "txn_id"), **columns))
 
 
 def value_later_sales(sales: DataFrame, first_year: int, model_path: str) -> DataFrame:

@@ -71,6 +71,24 @@ class OrderedGroups:
         """Add aggregates over all later rows of the group."""
         return self._accumulate("DESC", aggregates)
 
+    def around(self, name: str, value: str, place: str, reach: int) -> DataFrame:
+        """The rows with the array `name` of the non-null `value`s whose `place` is within `reach` of their own.
+
+        `place` is a whole number that never falls along the order, with at most one value for each.
+        A slice borrows the few values beyond its ends, so no task needs a whole group.
+        """
+        rows, key = with_columns(self.sliced_rows, **{name: value}, _place=place, _borrowed="false"), list(self.key)
+        if "_slice" in rows.columns:
+            ends = aggregate(rows, [*key, "_slice"], _first="min(_place)", _last="max(_place)")
+            beyond = f"array_union(sequence(_first - {reach}, _first), sequence(_last, _last + {reach}))"
+            wanted = ends.selectExpr(*key, "_slice AS _borrower", f"explode({beyond}) AS _place")
+            lent = lookup(rows.where(f"{name} IS NOT NULL"), wanted, [*key, "_place"], "inner")
+            lent = with_columns(lent.where("_borrower <> _slice"), _slice="_borrower", _borrowed="true")
+            rows, key = rows.unionByName(lent.drop("_borrower")), [*key, "_slice"]
+        frame = f"PARTITION BY {listed(key)} ORDER BY _place RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+        gathered = with_columns(rows, **{name: f"collect_list({name}) OVER ({frame})"})
+        return gathered.where("NOT _borrowed").drop("_slice", "_borrowed")
+
     def _accumulate(self, direction: str, aggregates: dict[str, Running]) -> OrderedGroups:
         def along(rows: DataFrame, key: Sequence[str], order: Sequence[str], wanted: dict[str, Running]) -> DataFrame:
             frame = f"""PARTITION BY {listed(hash_first(key))}

@@ -1,4 +1,4 @@
-"""Matching texts within a small edit distance, without comparing all pairs.
+"""Matching texts within a small edit distance, without comparing all pairs and without leaving the JVM.
 
 Two texts are within k edits exactly when the same pieces remain after opening k gaps in each,
 where a gap either removes one character or lies between two. Such pieces are join keys, and all
@@ -7,19 +7,17 @@ texts that share one are close to each other, so a key can be reduced to one row
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tidyledger.functions.bindings import let
+from tidyledger.functions.text import literal
 from tidyledger.operators.frames import aggregate, listed, union_all, with_columns
 from tidyledger.operators.lookup import Lookup
 from tidyledger.storage import materialize
 
-# Two gaps anywhere give about twice the squared length in keys, so longer texts get gaps at forks only.
-_LONGEST_FOR_ALL_GAPS = 48
+_STRIDE = 256
 
 
 def closest_spellings(unknown: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -28,95 +26,75 @@ def closest_spellings(unknown: DataFrame, known: DataFrame, scope: Sequence[str]
     Both must agree on `scope`. Ties go to the larger `weight` in `known`, then to code point order.
     Returns `scope`, `value`, `suggestion`, `distance` and `weight` for the values that have a match.
     """
-    columns = (*scope, "value", "array('') AS pieces", "value AS rest")
+    columns = (*scope, "value", "array(0L) AS pieces", "value AS rest")
     texts = union_all(
         [unknown.selectExpr(*columns, "false AS is_known"), known.selectExpr(*columns, "true AS is_known", "weight")]
     )
-    one_gap = _with_gap_anywhere(texts.where(f"length(value) <= {_LONGEST_FOR_ALL_GAPS + 2}"))
-    matches = _matches(one_gap, _with_gap_anywhere(one_gap), scope)
+    one_gap = _with_gap_at_forks(materialize(texts, "spellings"), scope)
+    keyed = union_all([with_columns(one_gap, distance="1"), with_columns(_with_gap_at_forks(one_gap, scope), distance="2")])
 
-    long_texts = texts.where(f"length(value) > {_LONGEST_FOR_ALL_GAPS}")
-    if not long_texts.where("NOT is_known").isEmpty():
-        one_gap = _with_gap_at_forks(long_texts, scope)
-        matches = matches.union(_matches(one_gap, _with_gap_at_forks(one_gap, scope), scope))
-
-    best = aggregate(matches, [*scope, "value"], best="min(struct(distance, offer.lack, offer.suggestion))")
-    return best.selectExpr(*scope, "value", "best.suggestion", "best.distance", "-best.lack AS weight")
-
-
-def _matches(one_gap: DataFrame, two_gaps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Give each key of an unknown text the best known text that shares it, as `offer`."""
     key = [*scope, "pieces", "rest"]
-    keyed = union_all([with_columns(one_gap, distance="1"), with_columns(two_gaps, distance="2")])
     offers = aggregate(keyed.where("is_known"), key, offer="min(struct(-weight AS lack, value AS suggestion))")
-    matched = Lookup(offers, key, store=True).join(keyed.where("NOT is_known"), "inner")
-    return matched.selectExpr(*scope, "value", "distance", "offer")
-
+    matches = Lookup(offers, key).join(keyed.where("NOT is_known"), "inner")
+    best = aggregate(matches, [*scope, "value"], best="min(struct(distance, offer.lack, offer.suggestion))")
+    return best.selectExpr(*scope, "value", "best.suggestion", "best.distance", "-best.lack AS weight")
 
-def _opened(texts: DataFrame, piece: str) -> DataFrame:
-    """Open a gap of each kind after `place` characters of `rest`. The `piece` before it joins the `pieces`."""
-    behind = "explode(array(substr(rest, place + 1), substr(rest, place + 2))) AS rest"
-    return texts.selectExpr("* EXCEPT (pieces, rest, place)", f"array_append(pieces, {piece}) AS pieces", behind)
 
+def one_edit_links(texts: DataFrame, node: str, text: str, scope: Sequence[str], fixed: str = "") -> DataFrame:
+    """Edges (`left`, `right`) that connect all texts of a scope that are one edit apart.
 
-def _with_gap_anywhere(texts: DataFrame) -> DataFrame:
-    return _opened(texts.selectExpr("*", "explode(sequence(0, length(rest))) AS place"), "left(rest, place)")
+    Characters in `fixed` are never inserted, deleted or replaced. Texts that share a key are
+    linked to its lowest `node` only, which gives the same components with far fewer edges.
+    """
+    around_letter = f"if(contains({literal(fixed)}, letter), NULL, array(before[place], after[place + 1]))"
+    gaps = let(
+        f"""concat(
+            transform(before, (piece, place) -> array(piece, after[place])),
+            array_compact(transform(regexp_extract_all({text}, '(?s).', 0), (letter, place) -> {around_letter})))""",
+        before=_prefix_digests(text),
+        after=f"reverse({_prefix_digests(f'reverse({text})')})",
+    )
+    keyed = texts.selectExpr(*scope, f"{node} AS right", f"explode_outer({gaps}) AS pieces").where("pieces IS NOT NULL")
+    keyed = keyed.selectExpr(*scope, "right", "xxhash64(0, pieces) AS high", "xxhash64(1, pieces) AS low")
+    # A key is shared by at most one text per character that can fill its gap.
+    lowest = f"min(right) OVER (PARTITION BY {listed(['high', 'low', *scope])})"
+    return keyed.selectExpr(f"{lowest} AS left", "right").where("left <> right")
 
 
 def _with_gap_at_forks(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Open a gap only where a `rest` parts from another that began in the same way.
+    """Open a gap of each kind only where a `rest` parts from another that began in the same way.
 
     Nothing is missed, since the first edit between two texts can always be made where they first
     differ. Forks are found from digests of the prefixes, in rows linear in the length of the texts.
+    The digest of what lies before the gap joins the `pieces`.
     """
-
-    @F.arrow_udf("array<binary>")
-    def prefixes(values: pa.Array) -> pa.Array:
-        return pa.array(map(_prefix_digests, values.to_pylist()), pa.list_(pa.binary()))
-
-    group, digest = [*scope, "pieces"], "unhex(sha2(rest, 256))"
-    rests = texts.selectExpr(*group, "rest").distinct().withColumn("prefixes", prefixes("rest"))
-    steps = with_columns(rests, digest=digest).selectExpr(
-        *group,
-        "digest",
-        """inline(transform(prefixes, (prefix, place) ->
-            struct(place, prefix, nvl(get(prefixes, place + 1), prefix)))) AS (place, prefix, longer)""",
+    group = [*scope, "pieces"]
+    described = let(
+        "transform(prefixes, (prefix, place) -> struct(place, prefix, nvl(get(prefixes, place + 1), prefix)))",
+        prefixes=_prefix_digests("rest"),
     )
+    rests = texts.selectExpr(*group, "rest").distinct()
+    steps = rests.selectExpr(*group, f"{_digest('rest')} AS digest", f"inline({described}) AS (place, prefix, longer)")
     steps = materialize(steps, "prefixes")
     forks = aggregate(steps, [*group, "prefix"], is_fork="min(longer) <> max(longer)").where("is_fork")
-    places = Lookup(forks, [*group, "prefix"], store=True).join(steps.drop("longer"), "semi")
-    placed = Lookup(places, [*group, "digest"], store=True).join(texts, "inner", on=[*group, digest])
-    return materialize(_opened(placed, "hex(prefix)").drop("prefix"), "gaps")
-
-
-def _prefix_digests(characters: Sequence[str]) -> list[bytes]:
-    state = hashlib.blake2b(digest_size=12)
-    digests = [state.digest()]
-    for character in characters:
-        state.update(character.encode())
-        digests.append(state.digest())
-    return digests
-
-
-def _single_gap_keys(text: str, fixed: str) -> list[bytes]:
-    """Digests of the two pieces around each possible gap, in time linear in the text's length."""
-    before, after = _prefix_digests(text), _prefix_digests(text[::-1])[::-1]
-    between = [before[place] + after[place] for place in range(len(text) + 1)]
-    return between + [before[place] + after[place + 1] for place, removed in enumerate(text) if removed not in fixed]
-
+    places = Lookup(forks, [*group, "prefix"]).join(steps.drop("longer"), "semi")
+    placed = Lookup(places, [*group, "digest"]).join(texts, "inner", on=[*group, _digest("rest")])
+    behind = "explode(array(substr(rest, place + 1), substr(rest, place + 2))) AS rest"
+    opened = placed.selectExpr("* EXCEPT (pieces, rest, place, prefix)", "concat(pieces, prefix) AS pieces", behind)
+    return materialize(opened, "gaps")
 
-def one_edit_links(texts: DataFrame, node: str, text: str, scope: Sequence[str], fixed: str = "") -> DataFrame:
-    """Edges (`left`, `right`) that connect all texts of a scope that are one edit apart.
 
-    Characters in `fixed` are never inserted, deleted or replaced. Texts that share a key are
-    linked to its lowest `node` only, which gives the same components with far fewer edges.
-    """
+def _digest(*values: str) -> str:
+    return f"array(xxhash64(0, {listed(values)}), xxhash64(1, {listed(values)}))"
 
-    @F.arrow_udf("array<binary>")
-    def gap_keys(values: pa.Array) -> pa.Array:
-        return pa.array([_single_gap_keys(value, fixed) for value in values.to_pylist()], pa.list_(pa.binary()))
 
-    keyed = texts.select(*scope, F.expr(f"{node} AS right"), F.explode(gap_keys(text)).alias("pieces"))
-    # A key is shared by at most one text per character that can fill its gap.
-    lowest = f"min(right) OVER (PARTITION BY {listed(['pieces', *scope])})"
-    return keyed.selectExpr(f"{lowest} AS left", "right").where("left <> right")
+def _prefix_digests(text: str) -> str:
+    """128-bit digests of the first 0, 1, 2, ... characters. Each builds on that of the last whole stride."""
+    tail = f"left(nvl(get(strides, int(cut div {_STRIDE})), ''), cut % {_STRIDE})"
+    chained = f"array_append(heads, {_digest('element_at(heads, -1)', 'stride')})"
+    return let(
+        f"transform(sequence(0, length(whole)), cut -> {_digest(f'marks[cut div {_STRIDE}]', tail)})",
+        whole=text,
+        strides=f"regexp_extract_all(whole, '(?s).{{1,{_STRIDE}}}', 0)",
+        marks=f"aggregate(strides, array(array(0L, 0L)), (heads, stride) -> {chained})",
+    )
