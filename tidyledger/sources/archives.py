@@ -8,6 +8,7 @@ import lzma
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from tidyledger.functions.text import base_name
 from tidyledger.operators.frames import with_columns
-from tidyledger.operators.sizing import PART_BYTES
+from tidyledger.operators.sizing import PART_BYTES, spread
 from tidyledger.sources.csv_syntax import whole_records
-from tidyledger.sources.files import PART_SCHEMA, FileSet, flat_map, schema_of
+from tidyledger.sources.files import PART_SCHEMA, FileSet, flat_map, parts_of, schema_of
 
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (BadZipFile, EOFError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
@@ -52,8 +53,9 @@ def unpack(archives: DataFrame, keys: tuple[str, ...] = ("path",)) -> FileSet:
                 yield row | part
 
     kept = [name for name in archives.columns if name != "content"]
-    parts = flat_map(archives, expand, schema_of(archives, kept, f"member_path string, {PART_SCHEMA}"))
-    return FileSet(parts, (*keys, "member_path"))
+    members = partial(flat_map, expand=expand, schema=schema_of(archives, kept, f"member_path string, {PART_SCHEMA}"))
+    member_keys = (*keys, "member_path")
+    return FileSet(parts_of(spread(archives, *keys), member_keys, members, members), member_keys)
 
 
 def _describe_members(rows: Iterator[dict]) -> Iterator[dict]:

@@ -6,14 +6,13 @@ faults become data, and each job decides whether to stop, refuse the file or ign
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tidyledger.functions.text import literals
 from tidyledger.operators.frames import with_columns
-from tidyledger.operators.sizing import MEBIBYTE, largest_input_bytes
+from tidyledger.operators.sizing import spread
 from tidyledger.schema import FIELDS
 from tidyledger.sources.csv_syntax import FIELD, LEAVES_QUOTE_OPEN, RECORD
 from tidyledger.sources.files import FileSet
@@ -53,8 +52,6 @@ IS_RECORD = "source_row_number > 1"
 Fields = Sequence[str] | Mapping[str, str]
 
 _RECORDS_PER_BLOCK = 1000
-_STORED_BYTES_PER_TASK = 8 * MEBIBYTE
-_MANY_TASKS = 20_000
 
 
 def scan_lines(files: FileSet, fields: Fields = FIELDS, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
@@ -98,10 +95,11 @@ def _cells(record: str) -> str:
 def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
     """Runs of records with their first row number, the header's `names` and the `places` of `fields` in it.
 
-    Cutting is cheap next to parsing, so the blocks of a long file are spread over all tasks first.
+    Parts are parsed where they are read. Only a small input, which has too few splits, is dealt out first.
     """
+    parts = files.parts.where("records_before IS NOT NULL OR content IS NULL")
     has_mark = "byte_offset = 0 AND substr(content, 1, 3) = X'EFBBBF'"
-    texts = with_columns(files.parts, text=f"string(if({has_mark}, substr(content, 4), content))")
+    texts = with_columns(parts, text=f"string(if({has_mark}, substr(content, 4), content))")
     blocks = rf"regexp_extract_all(text, r'\G(?:{RECORD}){{1,{_RECORDS_PER_BLOCK}}}+', 0)"
     cut = with_columns(texts, blocks=f"if(is_valid_utf8(text), {blocks}, NULL)")
     fault = f"""CASE
@@ -120,19 +118,7 @@ def _blocks(files: FileSet, fields: Iterable[str]) -> DataFrame:
     blocks = headed.selectExpr("*", "posexplode_outer(blocks) AS (place, block)").selectExpr(
         *files.keys, "fault", "names", "block", f"records_before + place * {_RECORDS_PER_BLOCK}L + 1 AS first_row"
     )
-    if not files.spread:
-        blocks = blocks.repartition(_parsing_tasks(files.parts), *files.keys, "first_row")
+    blocks = spread(blocks, *files.keys, "first_row")
     return with_columns(
         blocks, places=f"transform(array({literals(fields)}), name -> int(array_position(names, name)) - 1)"
     )
-
-
-def _parsing_tasks(parts: DataFrame) -> int:
-    """More tasks for more input. Beyond `_MANY_TASKS`, their number and their size grow at the same rate."""
-    spark, size = parts.sparkSession, largest_input_bytes(parts)
-    if size is None:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    else:
-        tasks = math.ceil(size / _STORED_BYTES_PER_TASK)
-        tasks = min(tasks, math.isqrt(tasks * _MANY_TASKS))
-    return max(tasks, spark.sparkContext.defaultParallelism)

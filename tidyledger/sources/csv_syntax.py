@@ -39,24 +39,49 @@ def first_record(lines: bytes) -> re.Match[bytes] | None:
 
 
 def whole_records(stream: BinaryIO, size: int) -> Iterator[dict]:
-    """Cut a file into parts of about `size` bytes that end with a record, holding one part at a time."""
+    """Cut a seekable file into parts of about `size` bytes that end with a record, holding one part at a time.
+
+    If a quote is never closed, the part that opens it ends inside it, and the rest follows in plain pieces.
+    """
     byte_offset, records_before, header = 0, 0, None
     while True:
-        lines = [stream.read(size) + stream.readline()]
-        if byte_offset and not lines[0]:
+        content = stream.read(size) + stream.readline()
+        if byte_offset and not content:
             return
         place = {"byte_offset": byte_offset, "records_before": records_before, "header": header}
-        if len(lines[0]) < size:
-            yield {**place, "content": lines[0]}
+        if len(content) < size:
+            yield {**place, "content": content}
             return
         mark = b"" if byte_offset else BOM_UTF8
-        records, inside_quotes = count_records(lines[0].removeprefix(mark))
-        while inside_quotes and (line := stream.readline()):
-            lines.append(line)
-            _, inside_quotes = count_records(b'"' + line)
-        content = b"".join(lines)
+        records, inside_quotes = count_records(content.removeprefix(mark))
+        rest = _rest_of_record(stream, size) if inside_quotes else b""
+        content += rest or b""
         yield {**place, "content": content}
+        byte_offset += len(content)
+        if rest is None:
+            for index, piece in enumerate(iter(lambda: stream.read(size), b"")):
+                yield {"byte_offset": byte_offset + index * size, "records_before": None, "content": piece}
+            return
         if records and header is None:
             header = first_record(content.removeprefix(mark))[1]
-        byte_offset += len(content)
         records_before += records
+
+
+def _rest_of_record(stream: BinaryIO, size: int) -> bytes | None:
+    """The lines up to the end of a record that is inside quotes, or None, with the stream unmoved, if it never ends.
+
+    Little is held until the end is found. A longer record is then read a second time.
+    """
+    start, length, held = stream.tell(), 0, []
+    most_held = max(size, 1 << 16)
+    while line := stream.readline():
+        length += len(line)
+        if length <= most_held:
+            held.append(line)
+        if b'"' in line and not count_records(b'"' + line)[1]:
+            if length <= most_held:
+                return b"".join(held)
+            stream.seek(start)
+            return stream.read(length)
+    stream.seek(start)
+    return None

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
@@ -15,11 +16,15 @@ from pyspark.sql.types import StructType
 
 from tidyledger.functions.text import base_name
 from tidyledger.operators.frames import listed
-from tidyledger.operators.sizing import MEBIBYTE
+from tidyledger.operators.sizing import MEBIBYTE, PART_BYTES, is_small, largest_input_bytes, tasks_for
 from tidyledger.schema import ORIGIN
+from tidyledger.sources.csv_syntax import whole_records
 
 PART_SCHEMA = "byte_length bigint, byte_offset bigint, records_before bigint, header binary, content binary"
 
+# From a table of files to a table of their parts.
+Cutting = Callable[[DataFrame], DataFrame]
+
 _BATCH_BYTES = 32 * MEBIBYTE
 _BATCH_ROWS = 10_000
 
@@ -30,18 +35,25 @@ class FileSet:
 
     `keys` identify a file. Its parts, in order of `byte_offset`, add up to its `byte_length` bytes.
     A part holds whole records in `content` and knows the number of `records_before` it and, if
-    there are any, the file's `header`. `spread` says that parts are already well spread over tasks.
+    there are any, the file's `header`. Parts that only continue a quote which is never closed have
+    no such number, and are not parsed.
     """
 
     parts: DataFrame
     keys: tuple[str, ...] = ("path",)
-    spread: bool = False
 
     @classmethod
     def of_rows(cls, files: DataFrame, keys: tuple[str, ...] = ("path",)) -> FileSet:
-        """Each row of `files` holds one whole file in `content`."""
+        """Each row of `files` holds one whole file in `content`. Long files are cut into parts for many tasks."""
         place = ("bigint(octet_length(content)) AS byte_length", "0L AS byte_offset", "0L AS records_before")
-        return cls(files.selectExpr("*", *place, "binary(NULL) AS header"), keys)
+        whole = files.selectExpr("*", *place, "binary(NULL) AS header")
+        schema = whole.schema.toNullable()
+        part_bytes = PART_BYTES.of(files.sparkSession)
+
+        def cut(rows: Iterator[dict]) -> Iterator[dict]:
+            return (row | part for row in rows for part in whole_records(io.BytesIO(row["content"]), part_bytes))
+
+        return cls(parts_of(whole, keys, lambda short: short, lambda long: flat_map(long, cut, schema)), keys)
 
     @classmethod
     def of_packed_folder(cls, files: DataFrame) -> FileSet:
@@ -63,6 +75,16 @@ class FileSet:
         return base_name("coalesce(member_path, path)" if "member_path" in self.keys else "path")
 
 
+def parts_of(files: DataFrame, keys: Sequence[str], of_short: Cutting, of_long: Cutting) -> DataFrame:
+    """The parts of files held in `content`. Only those of long files are shuffled, to share their parsing out."""
+    if is_small(files):
+        return of_short(files)
+    spark = files.sparkSession
+    is_long = f"nvl(octet_length(content), 0) > {PART_BYTES.of(spark)}"
+    dealt = of_long(files.where(is_long)).repartition(tasks_for(spark, largest_input_bytes(files)), *keys, "byte_offset")
+    return of_short(files.where(f"NOT {is_long}")).union(dealt)
+
+
 def flat_map(rows: DataFrame, expand: Callable[[Iterator[dict]], Iterable[dict]], schema: StructType) -> DataFrame:
     """Run file-level Python over a task's rows, handing results back in batches of bounded size."""
     arrow_schema = to_arrow_schema(schema)

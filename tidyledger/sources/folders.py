@@ -35,6 +35,7 @@ from tidyledger.storage import exists, materialize, qualified
 
 _LISTING = "path string, modified_at timestamp, byte_length bigint"
 _PARTS_PER_TASK = 4
+_LISTING_TASKS_PER_CORE = 4
 _TYPICAL_INFLATION = 4
 # What opening one more file costs, in bytes that could be read in that time.
 _OPENING_COST = 256 << 10
@@ -115,18 +116,28 @@ def _existing(spark: SparkSession, path: str) -> str:
 
 
 def _list_files(spark: SparkSession, folder: Folder, is_wanted: Callable[[str], bool]) -> DataFrame:
-    """List the top level here, and everything below it in tasks."""
+    """One task lists the top level, and many list its subfolders. No entry is listed twice or held here."""
+    schema = StructType.fromDDL(f"{_LISTING}, is_folder boolean")
 
-    def walk(subtrees: Iterator[dict]) -> Iterator[dict]:
-        for subtree in subtrees:
-            selector = FileSelector(subtree["root"], recursive=subtree["root"] != folder.root)
-            found = folder.filesystem.get_file_info(selector)
-            yield from (folder.describe(info) for info in found if info.is_file and is_wanted(info.path))
+    def walk(recursive: bool, subfolders: Iterator[dict]) -> Iterator[dict]:
+        for subfolder in subfolders:
+            root = posixpath.join(folder.root, subfolder["path"]) if subfolder["path"] else folder.root
+            for info in folder.filesystem.get_file_info(FileSelector(root, recursive=recursive)):
+                if is_wanted(info.path) if info.is_file else info.type == FileType.Directory and not recursive:
+                    yield folder.describe(info) | {"is_folder": not info.is_file}
 
-    top = folder.filesystem.get_file_info(FileSelector(folder.root))
-    roots = [folder.root, *(info.path for info in top if info.type == FileType.Directory)]
-    subtrees = spark.createDataFrame(pa.table({"root": roots}))
-    return materialize(flat_map(subtrees, walk, StructType.fromDDL(_LISTING)), "listing")
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path")
+    top = materialize(flat_map(start, partial(walk, False), schema), "listing")
+    listing, subfolders = top.where("NOT is_folder"), top.where("is_folder").select("path")
+    if count := subfolders.count():
+        subfolders = subfolders.repartition(min(count, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+        listing = listing.union(materialize(flat_map(subfolders, partial(walk, True), schema), "listing"))
+    return listing.drop("is_folder")
+
+
+def open_listed(path: str, listing: DataFrame) -> FileSet:
+    """The CSV files of the folder `path` that `listing` names by relative `path`, `modified_at` and `byte_length`."""
+    return _read_files(Folder.at(listing.sparkSession, path), listing)
 
 
 def _task_count(listing: DataFrame) -> int:
@@ -150,7 +161,7 @@ def _read_archives(folder: Folder, listing: DataFrame) -> FileSet:
     shares = shares.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     schema = schema_of(listing, ["path", "modified_at"], f"member_path string, {PART_SCHEMA}")
     parts = flat_map(shares.repartition(tasks, "path", "share"), expand, schema)
-    return FileSet(parts.repartition(tasks * _TYPICAL_INFLATION, *ORIGIN, "byte_offset"), ORIGIN, spread=True)
+    return FileSet(parts.repartition(tasks * _TYPICAL_INFLATION, *ORIGIN, "byte_offset"), ORIGIN)
 
 
 def _read_files(folder: Folder, listing: DataFrame) -> FileSet:
@@ -163,7 +174,7 @@ def _read_files(folder: Folder, listing: DataFrame) -> FileSet:
         extents = extents.unionByName(materialize(_record_extents(folder, long_files, part_bytes, tasks), "extents"))
     schema = schema_of(listing, ["path", "modified_at"], PART_SCHEMA)
     parts = flat_map(extents.repartition(tasks, "path", "byte_offset"), partial(_read_extents, folder), schema)
-    return FileSet(parts, spread=True)
+    return FileSet(parts)
 
 
 def _read_extents(folder: Folder, extents: Iterator[dict]) -> Iterator[dict]:
@@ -213,12 +224,16 @@ def _record_extents(folder: Folder, files: DataFrame, size: int, tasks: int) ->
     forced = "if(outside.ends_inside = inside.ends_inside, outside.ends_inside + flips, NULL)"
     starts_inside = f"(coalesce(last({forced}, true) {earlier}, 0) + flips) % 2 = 1"
     measured = with_columns(measured, actual=f"if({starts_inside}, inside, outside)")
-    starts = measured.selectExpr(
+    # If the file ends inside quotes, the ranges after its last record start stay apart and are not parsed.
+    backwards = "OVER (PARTITION BY path ORDER BY start DESC)"
+    is_abandoned = f"first(actual.ends_inside) {backwards} = 1 AND count(actual.first) {backwards} = 0"
+    starts = with_columns(measured, is_abandoned=is_abandoned).selectExpr(
         *files.columns,
         "start",
-        "actual.first AS byte_offset",
-        f"nvl(sum(actual.records) {earlier}, 0) AS records_before",
-    ).where("byte_offset IS NOT NULL")
+        "if(is_abandoned, outside.first, actual.first) AS byte_offset",
+        f"if(is_abandoned, NULL, nvl(sum(actual.records) {earlier}, 0)) AS records_before",
+    )
+    starts = starts.where("byte_offset IS NOT NULL")
     stop = "coalesce(lead(byte_offset) OVER (PARTITION BY path ORDER BY start), byte_length)"
     return with_columns(starts, stop=stop).where("byte_offset < stop").drop("start")
 

@@ -7,17 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.config import RunConfig
+from tidyledger.functions.text import literal
 from tidyledger.plans.intake import Intake
 from tidyledger.session import run_together
 from tidyledger.sinks.batches import BatchTable
 from tidyledger.sources.files import FileSet
+from tidyledger.sources.folders import open_listed
 from tidyledger.sources.tables import BYTES_PER_MICRO_BATCH
-from tidyledger.storage import qualified
+from tidyledger.storage import materialize, qualified
 from tidyledger.streaming.job import StreamJob
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that land below a folder, as a stream of relative `path`, `modified_at` and `content`."""
+    """The CSV files that land below a `folder`, as a stream of relative `path`, `modified_at` and `byte_length`.
+
+    Their bytes are not part of the stream, so a file may be of any size.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -27,7 +32,10 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
         .load(path)
     )
     return files.selectExpr(
-        f"substr(path, {len(qualified(spark, path)) + 2}) AS path", "modificationTime AS modified_at", "content"
+        f"{literal(path)} AS folder",
+        f"substr(path, {len(qualified(spark, path)) + 2}) AS path",
+        "modificationTime AS modified_at",
+        "length AS byte_length",
     )
 
 
@@ -42,7 +50,15 @@ class FileIngest(StreamJob):
         self.refused = BatchTable(spark, f"{path}/refused")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        intake = Intake(FileSet.of_packed_folder(rows), self.config)
+        intake = Intake(_files_of(rows), self.config)
         refused = intake.verdicts.where("status <> 'OK'").selectExpr("path", "status", "problem")
         outputs = {self.raw: intake.accepted.files.parts, self.staging: intake.accepted.master, self.refused: refused}
         run_together(self.spark, [partial(table.write, batch_id, output) for table, output in outputs.items()])
+
+
+def _files_of(rows: DataFrame) -> FileSet:
+    """The files of a micro-batch, which holds them or, if it comes from `watch_folder`, names them."""
+    if "content" in rows.columns:
+        return FileSet.of_packed_folder(rows)
+    listing = materialize(rows, "listing")
+    return open_listed(listing.first().folder, listing.drop("folder"))
