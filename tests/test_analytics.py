@@ -8,13 +8,15 @@ from statistics import median
 import pytest
 
 from tests.brute_force import clusters, grouped
-from tests.support import assert_same_rows, column, frame, month, rows_of, transactions
+from tests.support import add_to_table, assert_same_rows, column, frame, month, read_rows, rows_of, transactions
 from tidyledger.analytics import anomalies, linkage, market, repeat_sales, towns, valuation
 from tidyledger.analytics.comparables import value_by_comparables
-from tidyledger.analytics.flats import link_flats
+from tidyledger.analytics.flats import link_flats, register_flats
 from tidyledger.analytics.imputation import propose_models
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.analytics.segments import segment_buildings
+from tidyledger.queries.transactions import flat_resale_linkage
+from tidyledger.sinks.batches import BatchTable
 
 
 @pytest.fixture
@@ -95,6 +97,28 @@ def test_a_flat_keeps_its_key_across_misspellings_bands_and_refilings(spark):
     assert column(linked, "sale_id", by="txn_id")[:4] == [1, 1, 3, 4]
 
 
+def test_registered_keys_outlast_a_bridging_spelling_and_a_narrower_band(spark, tmp_path):
+    early = [{}, {"street_name": "MILL LINK"}, {"block": "7", "storey_range": "06 TO 10"}]
+    early += [{"block": "7", "storey_range": "08 TO 12"}]
+    late = [{"street_name": "MILL LINE"}, {"block": "7", "storey_range": "08 TO 10"}, {"block": "8"}]
+    rows = transactions(*(change | {"month_date": month(5 * at)} for at, change in enumerate(early + late)))
+    register = BatchTable(spark, str(tmp_path))
+    assert column(register_flats(frame(spark, rows[:4], "flat_transactions"), register), "flat_key", "txn_id") == [1, 2, 3, 4]
+    linked = rows_of(register_flats(frame(spark, rows, "flat_transactions"), register))
+    assert column(linked, "flat_key", by="txn_id") == [1, 2, 3, 4, 1, 3, 7]
+    assert column(linked, "merged_into", by="txn_id") == [None, 1, None, 3, None, None, None]
+
+
+def test_no_key_changes_when_the_last_fifth_of_the_entries_arrives(spark, data_dir, tmp_path):
+    rows = sorted(read_rows(data_dir, "flat_transactions"), key=lambda row: row["txn_id"])
+    keys = []
+    for part in (rows[: len(rows) * 4 // 5], rows[len(rows) * 4 // 5 :]):
+        add_to_table(tmp_path, "flat_transactions", part)
+        linked = flat_resale_linkage(spark, str(tmp_path), str(tmp_path / "out"))
+        keys.append({(row["txn_id"], row["flat_key"]) for row in rows_of(linked)})
+    assert keys[0] < keys[1] and len(keys[1]) == len(rows)
+
+
 def test_the_repeat_sales_index_leaves_out_unconnected_months(sales_of):
     history = [("1", 0, 100.0), ("1", 2, 120.0), ("2", 1, 55.0), ("2", 2, 60.0), ("3", 5, 1.0), ("3", 6, 9.0)]
     rows = [{"block": block, "month_date": month(at), "resale_price": price} for block, at, price in history]

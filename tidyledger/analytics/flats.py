@@ -18,6 +18,7 @@ from tidyledger.operators.frames import aggregate, hash_first, listed, with_colu
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.operators.sizing import spread
+from tidyledger.sinks.batches import BatchTable
 from tidyledger.storage import materialize
 
 # Flats of one size above each other in one building.
@@ -28,9 +29,10 @@ _TEXTS = (*BUILDING, "flat_type", "storey_range")
 def link_flats(transactions: DataFrame) -> DataFrame:
     """Give every transaction the `flat_key` of the flat that it most likely concerns, and a `sale_id`.
 
-    The key is the flat's first `txn_id`, so it lasts when later sales arrive or another spelling of
-    the street becomes the commonest. `evidence` is RESOLD, SOLD_ONCE, AMBIGUOUS where several flats
-    share the address, or UNLINKABLE for a row that lacks the fields to tell and keeps a key of its own.
+    The key is the flat's first `txn_id`. Later sales can bridge spellings or bands and so regroup
+    earlier ones; `register_flats` keeps the keys across such calls. `evidence` is RESOLD, SOLD_ONCE,
+    AMBIGUOUS where several flats share the address, or UNLINKABLE for a row that lacks the fields
+    to tell and keeps a key of its own.
     """
     filings = _with_addresses(transactions)
     refilings = near_duplicates(filings).where("txn_id <> cluster_id").selectExpr("txn_id", "cluster_id AS sale_id")
@@ -55,9 +57,34 @@ def link_flats(transactions: DataFrame) -> DataFrame:
     )
 
 
+def register_flats(transactions: DataFrame, register: BatchTable) -> DataFrame:
+    """`link_flats` with lasting keys: a transaction keeps for good the `flat_key` that `register` records for it.
+
+    A new transaction gets the oldest key among those it is linked with, or starts a new flat.
+    Where later sales show that two keys mean one flat, the rows of the younger name the older as
+    `merged_into`, and null otherwise.
+    """
+    linked = link_flats(transactions).withColumnRenamed("flat_key", "flat")
+    if register.batch_ids():
+        linked = materialize(linked.join(register.read(), "txn_id", "left"), "linked")
+    else:
+        linked = materialize(with_columns(linked, flat_key="bigint(NULL)"), "linked")
+    oldest = aggregate(linked, ["flat"], oldest_key="nvl(min(flat_key), flat)")
+    keyed = materialize(lookup(linked, oldest, ["flat"]), "keyed-flats")
+    new = keyed.where("flat_key IS NULL").selectExpr("txn_id", "oldest_key AS flat_key")
+    if not new.isEmpty():
+        register.append(new)
+    return keyed.selectExpr(
+        "txn_id",
+        "nvl(flat_key, oldest_key) AS flat_key",
+        "* EXCEPT (txn_id, flat, flat_key, oldest_key)",
+        "if(flat_key <> oldest_key, oldest_key, NULL) AS merged_into",
+    )
+
+
 def _with_addresses(transactions: DataFrame) -> DataFrame:
     """The usable sales with a full address, in which street, area and floors are brought to one form."""
-    tidy = spread(usable_sales(transactions), by="txn_id").selectExpr(
+    tidy = spread(usable_sales(transactions), "txn_id").selectExpr(
         "txn_id",
         *(f"{category_value(name)} AS {name}" for name in _TEXTS),
         "rint(floor_area_sqm) AS floor_area_sqm",

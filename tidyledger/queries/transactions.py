@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyledger.analytics import anomalies, flats, leases, linkage
 from tidyledger.operators.outliers import trim_repeatedly
 from tidyledger.plans import stages
-from tidyledger.queries.common import STANDARD, sales_in, transactions_in
+from tidyledger.queries.common import STANDARD, output_or_scratch, sales_in, transactions_in
 from tidyledger.schema import YEARLY_PEERS
+from tidyledger.sinks.batches import BatchTable
 from tidyledger.sources.tables import read_table
 
 
@@ -75,6 +76,7 @@ def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.street_clusters(transactions_in(spark, data_dir))
 
 
-def flat_resale_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lasting key for the physical flat behind each transaction, with the evidence for it."""
-    return flats.link_flats(transactions_in(spark, data_dir))
+def flat_resale_linkage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A key for the physical flat behind each transaction, with its evidence. It lasts as long as `output_dir`."""
+    register = BatchTable(spark, f"{output_or_scratch(spark, output_dir)}/flat_keys")
+    return flats.register_flats(transactions_in(spark, data_dir), register)
