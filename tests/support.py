@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidyledger.config import RunConfig
+from tidyledger.queries.common import catalog_below
 from tidyledger.schema import FIELDS
+from tidyledger.sinks.catalog import PUBLISHED_ZONES
 from tidyledger.sources.tables import SCHEMAS
 
 CONFIG = RunConfig(as_of_date=date(2026, 7, 18))
@@ -87,6 +89,17 @@ def add_to_table(folder, name, rows):
     pq.write_table(_arrow(rows, name), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
+def files_below(folder):
+    """Each file with the time at which it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+def forget_catalog(spark, output_dir):
+    """Leave the session as a new application would find it: the files are there, but no table is registered."""
+    for zone in PUBLISHED_ZONES:
+        spark.sql(f"DROP TABLE IF EXISTS {catalog_below(spark, str(output_dir)).name(zone)}")
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -2,15 +2,18 @@
 
 import json
 from collections import Counter
-from itertools import groupby, pairwise
+from fractions import Fraction
+from itertools import groupby, pairwise, zip_longest
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import CHECKS, REQUIRED, Run, grouped, in_period, records_of, sha256, staged, to_month
 from tests.support import CONFIG, assert_same_rows, pick, read_rows
 from tidyledger.queries import runs, sources, streams
-from tidyledger.schema import FIELDS
+from tidyledger.schema import CATEGORY_FIELDS, FIELDS, STAGED_COLUMNS
+from tidyledger.sinks.csv import read_csv
 
 
 @pytest.fixture(scope="module")
@@ -204,6 +207,31 @@ def test_resale_run_per_download(spark, data_dir, downloads, tmp_path):
     assert_same_rows(pick(map(json.loads, lines), "download_id", "row_counts"), counts)
     hashed = [{"member_path": None, "download_id": key} | row for key, run in good.items() for row in run.hashed]
     assert_same_rows(spark.read.parquet(str(tmp_path / "hashed")), hashed)
+    written = [row for path in sorted(tmp_path.glob("hashed/*.parquet")) for row in pq.read_table(path).to_pylist()]
+    order = [(row["download_id"], row["member_path"] or "", row["source_row_number"]) for row in written]
+    assert order == sorted(order)
+    assert read_csv(spark, str(tmp_path / "profiling/column_profile")).count() == 13 * len(good)
+
+
+def test_load_profiles(spark, data_dir, downloads, tmp_path):
+    files = {row["download_id"]: row["selected"] for row in downloads if row["status"] == "OK"}
+    files[None] = [file for series in good_series(downloads) for file in series[-1]["selected"]]
+    expected = []
+    for download_id, selected in files.items():
+        master = staged(records_of(selected), CONFIG)
+        for name in STAGED_COLUMNS:
+            counts, dtype = Counter(row[name] for row in master), "bigint" if name == "source_row_number" else "string"
+            nulls = (counts[None], float(round(Fraction(100 * counts[None], len(master)), 4)))
+            expected.append((download_id, "profile", name, None, dtype, len(master), *nulls, len({*counts} - {None})))
+            if name in CATEGORY_FIELDS:
+                expected += [(download_id, "distribution", name, value, None, n) for value, n in counts.items()]
+    result = runs.load_profiles(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, [dict(zip_longest(result.columns, row)) for row in expected])
+
+    paths = sorted(tmp_path.glob("downloads/profiling/town_distribution/*.csv"))
+    towns = [row for path in paths for row in rows_of(read_csv(spark, str(path)))]
+    order = [(int(row["download_id"]), -int(row["row_count"])) for row in towns]
+    assert order == sorted(order) and {download_id for download_id, _ in order} == files.keys() - {None}
 
 
 def test_scheduled_ingest_and_publish(spark, data_dir, downloads):

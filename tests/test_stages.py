@@ -1,5 +1,6 @@
 """The stages of the cleaning job on hand-made rows."""
 
+import json
 import re
 from dataclasses import replace
 from datetime import date
@@ -9,7 +10,6 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, assert_same_rows, column, frame, plan_of, records, rows_of, transactions
 from tidyledger.config import RunConfig
-from tidyledger.operators.sizing import SMALL_INPUT_BYTES
 from tidyledger.plans import coverage, manifest, repairs, reports, stages
 from tidyledger.plans.audit import audit
 from tidyledger.plans.manifest import QUALITY_CHECKS
@@ -132,15 +132,15 @@ def test_each_check_can_fail(spark):
     assert not any(audit(zones).select(*QUALITY_CHECKS, "stage_parity").first())
 
 
-def test_too_many_source_files_are_listed_beside_the_manifest(spark, tmp_path, set_limit, monkeypatch):
-    zones = zones_of(spark, records({}) + records({}, source_file="b.csv"))
-    sources = zones.outputs["staging"].select("source_file")
-    assert audit(zones, manifest.name_sources(sources, str(tmp_path))).first().source_files == ["a.csv", "b.csv"]
-    set_limit(SMALL_INPUT_BYTES, -1)
-    monkeypatch.setattr(manifest, "_MOST_NAMED_FILES", 1)
-    figures = audit(zones, manifest.name_sources(sources, str(tmp_path))).first()
-    assert (figures.source_files, figures.source_file_count) == (None, 2)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "source_files")), sources)
+@pytest.mark.parametrize("count", [0, 1_200_000])
+def test_a_manifest_names_every_source_file(spark, tmp_path, count):
+    sources = spark.range(count).selectExpr("concat('é \"', id, '\"\\n.csv') AS source_file")
+    manifest.write_manifest(str(tmp_path), {"row_counts": {"master": 1}}, sources)
+    written = tmp_path / manifest.MANIFEST_FILE
+    assert json.loads(written.read_bytes())["source_files"] == sorted(f'é "{number}"\n.csv' for number in range(count))
+    assert manifest.read_summary(spark, str(tmp_path)) == {"row_counts": {"master": 1}}
+    written.write_bytes(written.read_bytes()[:-1])
+    assert manifest.read_summary(spark, str(tmp_path)) is None
 
 
 def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark):

@@ -6,32 +6,60 @@ from datetime import date, timedelta
 import pytest
 
 from tests.brute_force import Run
-from tests.support import CONFIG, NOON, assert_same_rows, column, frame, plan_of, records, rows_of
-from tidyledger.plans import deliveries
+from tests.support import (
+    CONFIG,
+    NOON,
+    add_to_table,
+    assert_same_rows,
+    column,
+    csv_bytes,
+    files_below,
+    forget_catalog,
+    frame,
+    pick,
+    plan_of,
+    records,
+    rows_of,
+)
+from tidyledger.plans import deliveries, stages
 from tidyledger.plans.dashboard import span_report
-from tidyledger.plans.manifest import read_manifest
+from tidyledger.plans.manifest import read_summary
 from tidyledger.plans.refresh import ZoneKeeper
 from tidyledger.plans.zones import Zones
-from tidyledger.queries.common import catalog_below
+from tidyledger.queries import deliveries as jobs
+from tidyledger.queries import runs
+from tidyledger.queries.common import keeper_below
 from tidyledger.sinks.catalog import PARTITION_COLUMNS, PUBLISHED_ZONES, ZoneCatalog
 
 START = [
     *records({"month": "2013-05", "town": "NEWTOWN"}, {"month": "2014-02"}, {"month": "2015-08"}, {}),
     *records({"month": "2011-01"}, {"month": "soon"}, {"month": " 2011-03"}, source_file="early.csv"),
 ]
+PUBLISHING_QUERIES = [
+    runs.processed_zone_publish,
+    runs.published_zone_sql_report,
+    runs.period_backfill,
+    runs.scheduled_ingest_and_publish,
+    jobs.incremental_zone_refresh,
+    jobs.bad_delivery_rollback,
+]
+
+
+def delivered_on(day, *changes):
+    return [row | {"published_at": NOON + timedelta(day)} for row in records(*changes, source_file=f"day {day}.csv")]
 
 
 @pytest.fixture
 def keeper(spark, tmp_path):
-    keeper = ZoneKeeper(catalog_below(spark, str(tmp_path)), str(tmp_path))
-    keeper.add(0, frame(spark, START, "resale_records"))
+    keeper = keeper_below(spark, str(tmp_path))
+    keeper.add(frame(spark, START, "resale_records"))
     keeper.refresh(CONFIG)
     return keeper
 
 
 def assert_equal_to_a_full_run(keeper, rows, config=CONFIG):
     expected = Run(rows, config)
-    assert read_manifest(keeper.spark, keeper.path)["row_counts"] == expected.counts
+    assert read_summary(keeper.spark, keeper.path)["row_counts"] == expected.counts
     assert_same_rows(keeper.catalog.partition_totals(), expected.partition_totals)
     for zone in PUBLISHED_ZONES:
         on_disk = keeper.spark.read.parquet(f"{keeper.catalog.path}/{zone}")
@@ -44,30 +72,105 @@ def test_a_refresh_rebuilds_exactly_the_years_that_a_delivery_affects(spark, kee
     moved_to_another_year = [START[2] | {"month": "2016-08"}]
     selects_its_file = [START[4] | {"month": "2016-03"}]
     batch = frame(spark, second_sighting + moved_to_another_year + selects_its_file, "resale_records")
-    keeper.add(1, batch)
-    assert set(keeper.refresh(CONFIG)) == {None, 2011, 2013, 2015, 2016}
+    keeper.add(batch)
+    assert keeper.refresh(CONFIG) == {None, 2011, 2013, 2015, 2016}
     assert_equal_to_a_full_run(keeper, [*START[:2], START[3], *START[5:], *rows_of(batch)])
     assert untouched and all(path.stat().st_mtime_ns == written for path, written in untouched.items())
 
-    keeper.add(1, batch)
-    keeper.add(2, batch)
-    assert keeper.refresh(CONFIG) == []
-    keeper.add(3, frame(spark, START, "resale_records"))
+    keeper.add(batch)
+    assert keeper.refresh(CONFIG) == set()
+    keeper.add(frame(spark, START, "resale_records"))
     keeper.refresh(CONFIG)
     assert_equal_to_a_full_run(keeper, START + second_sighting)
 
 
+def test_one_delivered_sale_rewrites_only_its_month(spark, keeper, tmp_path):
+    neighbours = records({"month": "2016-02"}, {"month": "2016-02", "town": "NEWTOWN"}, source_file="b.csv")
+    keeper.add(frame(spark, neighbours, "resale_records"))
+    keeper.refresh(CONFIG)
+    before, sale = files_below(tmp_path / "processed"), records({"month": "2016-02", "block": "7"}, source_file="c.csv")
+    keeper.add(frame(spark, sale, "resale_records"))
+    keeper.refresh(CONFIG)
+    rewritten = {path.parts[-4:-1] for path, _ in before ^ files_below(tmp_path / "processed")}
+    assert rewritten == {(zone, "resale_year=2016", "resale_month=2") for zone in ("cleaned", "transformed", "hashed")}
+    assert_equal_to_a_full_run(keeper, START + neighbours + sale)
+
+
+def test_a_collision_with_another_year_stops_a_refresh_before_any_write(spark, keeper, tmp_path, monkeypatch):
+    before, sale = files_below(tmp_path / "processed"), records({"month": "2012-08", "block": "7"}, source_file="b.csv")
+    keeper.add(frame(spark, sale, "resale_records"))
+    monkeypatch.setattr(stages, "identifier_hash", lambda identifier: f"right({identifier}, 3)")
+    with pytest.raises(stages.HashCollisionError):
+        keeper.refresh(CONFIG)
+    assert files_below(tmp_path / "processed") == before and read_summary(spark, keeper.path)
+
+
+@pytest.mark.parametrize("query", PUBLISHING_QUERIES)
+def test_no_query_publishes_merged_identifiers(spark, tmp_path, monkeypatch, query):
+    add_to_table(tmp_path, "resale_records", START)
+    add_to_table(tmp_path, "resale_deliveries", [])
+    download = {"download_id": 1, "path": "a.csv", "fetched_at": NOON, "content": csv_bytes({}, {"block": "7"})}
+    add_to_table(tmp_path, "source_downloads", [download])
+    monkeypatch.setattr(stages, "identifier_hash", lambda _: "'same'")
+    with pytest.raises(stages.HashCollisionError):
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not files_below(tmp_path / "out/processed")
+
+
+@pytest.mark.parametrize("query", [jobs.delivery_upsert, jobs.incremental_zone_refresh, runs.period_backfill])
+def test_a_later_call_into_the_same_folder_equals_one_from_scratch(spark, tmp_path, query):
+    data_dir, output = str(tmp_path), tmp_path / "out"
+    add_to_table(tmp_path, "resale_records", START)
+    add_to_table(tmp_path, "resale_deliveries", delivered_on(5, {"block": "2"}, {"block": "none"}))
+    earlier = rows_of(query(spark, data_dir, str(output)))
+
+    add_to_table(tmp_path, "resale_deliveries", delivered_on(1, {"block": "3"}, {"resale_price": "999000"}))
+    if query is runs.period_backfill:
+        add_to_table(tmp_path, "resale_records", records({"month": "2017-03"}, source_file="late.csv"))
+    expected = rows_of(query(spark, data_dir))
+    assert len(expected) > len(earlier)
+    assert_same_rows(query(spark, data_dir, str(output)), expected)
+
+    forget_catalog(spark, output)
+    written = {entry for entry in files_below(output) if entry[0].suffix == ".parquet"}
+    assert_same_rows(query(spark, data_dir, str(output)), expected)
+    assert {entry for entry in files_below(output) if entry[0].suffix == ".parquet"} == written
+
+
+def test_a_rollback_restores_what_the_bad_day_displaced(spark, tmp_path):
+    stored = records({}, {"block": "2"}, {"town": "NEWTOWN"})
+    bad_day = delivered_on(1, {"resale_price": "999000"}, {"town": "NEWTOWN", "block": "5"}, {"month": "soon"})
+    bad_day.append(stored[1] | {"block": "none", "published_at": NOON + timedelta(1)})
+    good_day = delivered_on(2, {"block": "9"})
+    add_to_table(tmp_path, "resale_records", stored)
+    add_to_table(tmp_path, "resale_deliveries", bad_day * 2 + good_day)
+    result = rows_of(jobs.bad_delivery_rollback(spark, str(tmp_path), str(tmp_path / "out")))
+    assert sorted(tuple(row.values())[:6] for row in result) == [
+        ("a.csv", 2, "failed", "cleaned", 450000, None),
+        ("a.csv", 3, "failed", "cleaned", 450000, None),
+        ("a.csv", 4, "cleaned", "failed", 450000, "INVALID_TOWN"),
+        ("day 1.csv", 2, "cleaned", None, None, None),
+        ("day 1.csv", 3, "cleaned", None, None, None),
+        ("day 1.csv", 4, "failed", None, None, None),
+        ("day 2.csv", 2, "cleaned", "cleaned", 450000, None),
+    ]
+    assert_equal_to_a_full_run(keeper_below(spark, str(tmp_path / "out")), pick(stored + good_day, *stored[0]))
+    tables = files_below(tmp_path / "out/processed")
+    assert_same_rows(jobs.bad_delivery_rollback(spark, str(tmp_path), str(tmp_path / "out")), result)
+    assert files_below(tmp_path / "out/processed") == tables
+
+
 def test_a_stopped_backfill_is_finished_by_a_new_application(spark, keeper, monkeypatch):
     wider = replace(CONFIG, start_month="2010-01")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ZoneCatalog, "partitions", lambda *_: 1 / 0)
         keeper.refresh(wider)
-    assert read_manifest(spark, keeper.path) is None
+    assert read_summary(spark, keeper.path) is None
 
     successor = ZoneKeeper(ZoneCatalog(spark, f"{keeper.catalog.database}_new", keeper.catalog.path), keeper.path)
-    assert set(successor.refresh(wider)) == {None, 2011}
+    assert successor.refresh(wider) == {None, 2011}
     assert_equal_to_a_full_run(successor, START, wider)
-    assert successor.refresh(wider) == []
+    assert successor.refresh(wider) == set()
 
 
 def test_dashboard_sql_reads_only_the_months_of_its_span(spark, keeper, tmp_path):
@@ -79,7 +182,7 @@ def test_dashboard_sql_reads_only_the_months_of_its_span(spark, keeper, tmp_path
     assert "resale_identifier" not in keeper.catalog.table("hashed").columns
 
 
-def test_the_sales_store_takes_higher_prices_only_and_ignores_repeated_batches(spark, tmp_path):
+def test_the_sales_store_takes_higher_prices_only_and_ignores_repeated_batches(spark, tmp_path, monkeypatch):
     stored = frame(spark, records({"block": "1"}, {"block": "2"}), "resale_records")
     offers = [("1", "450000"), ("2", "460000"), ("3", "1"), ("4", "free"), ("2", "470000"), ("3", "2"), ("3", "2")]
     delivered = records(
@@ -90,10 +193,13 @@ def test_the_sales_store_takes_higher_prices_only_and_ignores_repeated_batches(s
         source_file="update.csv",
     )
     categories, store = deliveries.categories_of_run(stored, CONFIG), deliveries.SalesStore(spark, str(tmp_path))
-    store.start(Zones(stored, CONFIG).ledger)
+    store.start(Zones(stored, CONFIG))
     first, second = deliveries.in_batches(frame(spark, delivered * 2, "resale_deliveries"), 2)
-    for batch_id, batch in [(1, first), (2, second), (2, second), (3, first)]:
-        store.merge(batch_id, deliveries.with_outcome(batch, categories, CONFIG))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store._applied, "write", lambda *_: 1 / 0)
+        store.merge(second, categories, CONFIG)
+    for batch in [first, second, second, first.union(second)]:
+        store.merge(batch, categories, CONFIG)
     sales = rows_of(store.read())
     assert column(sales, "state", by="block") == ["UNCHANGED", "REPLACED", "INSERTED"]
     assert column(sales, "source_row_number", by="block") == [2, 6, 7]

@@ -1,4 +1,4 @@
-"""Run the cleaning job from the command line or through spark-submit, and print its manifest."""
+"""Run the cleaning job from the command line or through spark-submit, and print its counts and checks."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     with scratch_scope(spark):
-        print(json.dumps(job(spark, input_path, output_dir, config).manifest, indent=2))
+        print(json.dumps(job(spark, input_path, output_dir, config).summary, indent=2))
 
 
 if __name__ == "__main__":

@@ -29,19 +29,25 @@ def value_counts(
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Type, rows, nulls and exact distinct values of every column, also of an empty table."""
+    return profile_of_counts(value_counts(rows, rows.columns), rows.dtypes)
+
+
+def profile_of_counts(counts: DataFrame, dtypes: Sequence[tuple[str, str]], per: Sequence[str] = ()) -> DataFrame:
+    """The `column_profile` that follows from the `value_counts` of columns with these names and types."""
     per_column = aggregate(
-        value_counts(rows, rows.columns),
-        ["column_name"],
+        counts,
+        [*per, "column_name"],
         total="sum(row_count)",
         missing="sum(if(value IS NULL, row_count, 0))",
         different="count(value)",
     )
     by_name = "map_from_entries(collect_list(struct(column_name, struct(total, missing, different))))"
-    columns = listed(f"{literal(name)}, {literal(dtype)}, figures[{literal(name)}]" for name, dtype in rows.dtypes)
+    columns = listed(f"{literal(name)}, {literal(dtype)}, figures[{literal(name)}]" for name, dtype in dtypes)
     return (
-        aggregate(per_column, [], figures=by_name)
-        .selectExpr(f"stack({len(rows.columns)}, {columns}) AS (`column`, dtype, found)")
+        aggregate(per_column, per, figures=by_name)
+        .selectExpr(*per, f"stack({len(dtypes)}, {columns}) AS (`column`, dtype, found)")
         .selectExpr(
+            *per,
             "`column`",
             "dtype",
             "coalesce(found.total, 0) AS row_count",
@@ -52,10 +58,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def distribution(counts: DataFrame, column: str) -> DataFrame:
+def distribution(counts: DataFrame, column: str, per: Sequence[str] = ()) -> DataFrame:
     """One column's part of `value_counts`, under its own name and most frequent first."""
-    own = counts.where(f"column_name = {literal(column)}").orderBy("row_count", "value", ascending=[False, True])
-    return own.selectExpr(f"value AS {quoted(column)}", "row_count")
+    own = counts.where(f"column_name = {literal(column)}").orderBy(*per, counts.row_count.desc(), "value")
+    return own.selectExpr(*per, f"value AS {quoted(column)}", "row_count")
 
 
 def with_frequency_rank(counts: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from tidyledger.functions.text import literals
 from tidyledger.operators.frames import aggregate, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups
-from tidyledger.operators.sizing import is_small
+from tidyledger.operators.survivorship import best_rows
 from tidyledger.plans.audit import audit
 from tidyledger.plans.intake import Intake, Selection
-from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS, manifests, name_sources
+from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS, manifests
+from tidyledger.plans.profiles import Profiles
 from tidyledger.plans.zones import Zones
 from tidyledger.schema import FIELDS, SALE_KEY
 from tidyledger.session import run_together
@@ -89,6 +90,24 @@ class Preflight:
         return self._intake.select(lookup(self._intake.verdicts, wanted, ["download_id"], "semi"))
 
 
+def newest_versions(downloads: DataFrame) -> DataFrame:
+    """The latest of each path's downloads."""
+    return best_rows(downloads, ["path"], [f"{name} DESC" for name in FETCH_ORDER])
+
+
+def profile_runs(downloads: DataFrame, output_dir: str, config: RunConfig) -> DataFrame:
+    """Write and return the profiles of each good download's own run, and of the load of all newest versions.
+
+    They go to the folders `downloads` and `scheduled`. The load has a null `download_id` in the result.
+    """
+    preflight = Preflight(downloads, config)
+    each = Profiles(preflight.select(preflight.good).master, ["download_id"])
+    load = Profiles(preflight.select(newest_versions(preflight.good)).master)
+    writes = [partial(each.write, f"{output_dir}/downloads"), partial(load.write, f"{output_dir}/scheduled")]
+    run_together(downloads.sparkSession, writes)
+    return union_all([each.as_one_table(), load.as_one_table().where("row_count > 0")])
+
+
 def run_each(downloads: DataFrame, output_dir: str, config: RunConfig) -> DataFrame:
     """Run the whole job on every download by itself, and return each one's status, counts and checks.
 
@@ -102,19 +121,18 @@ def run_each(downloads: DataFrame, output_dir: str, config: RunConfig) -> DataFr
     run_order = ["download_id", "member_path", "source_row_number"]
 
     def write_zone(name: str) -> None:
-        rows = zones.outputs[name]
-        ordered = rows.sortWithinPartitions("download_id") if is_small(rows) else rows.orderBy(*run_order)
-        ordered.write.parquet(f"{output_dir}/{name}", mode="overwrite")
+        zones.outputs[name].orderBy(*run_order).write.parquet(f"{output_dir}/{name}", mode="overwrite")
 
     figures, *_ = run_together(
         downloads.sparkSession,
         [
-            lambda: materialize(audit(zones, name_sources(selection.sources, output_dir, terms.run_keys)), "audit"),
+            lambda: materialize(audit(zones, selection.sources), "audit"),
+            partial(Profiles(selection.master, terms.run_keys).write, output_dir),
             partial(write_snapshot, selection.files, f"{output_dir}/raw"),
             *(partial(write_zone, name) for name in zones.outputs),
         ],
     )
-    manifests(figures, terms, "download_id").write.json(f"{output_dir}/manifests", mode="overwrite")
+    manifests(figures, selection.sources, terms).write.json(f"{output_dir}/manifests", mode="overwrite")
     outcome = figures.selectExpr("download_id", "source_file_count", *ROW_COUNTS, *QUALITY_CHECKS)
     return lookup(preflight.statuses.selectExpr("download_id", "status"), outcome, ["download_id"])
 

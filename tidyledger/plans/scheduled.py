@@ -3,6 +3,7 @@
     <output>/raw/                   every fetched version, unchanged
     <output>/statuses/              the verdict on each download, per period
     <output>/refused/               the downloads that were refused, as CSV
+    <output>/profiling/             column profile and four distributions of the unvalidated master
     <output>/run_manifest.json      written last
 """
 
@@ -11,59 +12,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidyledger.config import RunConfig
-from tidyledger.operators.frames import union_all, with_columns
+from tidyledger.operators.frames import checksum, union_all, with_columns
 from tidyledger.operators.lookup import lookup
-from tidyledger.operators.survivorship import best_rows
-from tidyledger.plans.downloads import Preflight
+from tidyledger.plans.downloads import Preflight, newest_versions
 from tidyledger.plans.intake import NothingSelectedError
-from tidyledger.plans.manifest import name_sources, withdraw_manifest, write_manifest
-from tidyledger.plans.run import Run, checked_audit
+from tidyledger.plans.manifest import configuration_of, read_summary
+from tidyledger.plans.profiles import Profiles
+from tidyledger.plans.release import release
 from tidyledger.plans.zones import Zones
 from tidyledger.sinks.batches import BatchTable
 from tidyledger.sinks.catalog import ZoneCatalog
 from tidyledger.sinks.csv import write_csv
-from tidyledger.sinks.raw import FETCH_ORDER, VersionedRawZone
+from tidyledger.sinks.raw import VersionedRawZone
+from tidyledger.storage import materialize
 
 
-def scheduled_load(downloads: DataFrame, output_dir: str, catalog: ZoneCatalog, config: RunConfig) -> Run:
-    """Store new downloads, then publish the zones of each path's newest good version.
+def scheduled_load(downloads: DataFrame, output_dir: str, catalog: ZoneCatalog, config: RunConfig) -> bool:
+    """Store new downloads, then publish the zones of each path's newest good version. Returns whether it had to.
 
     Processing reads the raw zone and not the downloads, so it starts only once they are safe, and
     versions from earlier loads still count. Every step adds only what is missing or replaces its
-    whole output, so a retry is safe.
+    whole output, so a retry is safe. If the tables stem from the same versions and parameters
+    already, no earlier download is parsed and no table is written.
     """
     spark = downloads.sparkSession
     raw = VersionedRawZone(spark, f"{output_dir}/raw")
     raw.load(downloads)
     statuses = BatchTable(spark, f"{output_dir}/statuses/{config.start_month}_{config.end_month}")
-    preflight = _check_contenders(raw, statuses, config)
+    unchecked = _without(raw.fetches.read(), statuses.read()) if statuses.batch_ids() else raw.fetches.read()
+    preflight = None
+    if not statuses.batch_ids() or not unchecked.isEmpty():
+        preflight = _opened(raw, unchecked, config)
+        statuses.append(preflight.statuses)
     refused = statuses.read().where("status <> 'OK'")
     write_csv(with_columns(refused, missing_columns="array_join(missing_columns, ', ')"), f"{output_dir}/refused")
-    if preflight.good.isEmpty():
-        raise NothingSelectedError
-
-    selection = preflight.select(_newest(preflight.good))
-    withdraw_manifest(spark, output_dir)
-    sources = name_sources(selection.sources, output_dir)
-    result = checked_audit(Zones(selection.master, config, by_month=True), sources, config)
-    catalog.publish(result.zones.outputs)
-    write_manifest(spark, output_dir, result.manifest)
-    return result
 
+    chosen = newest_versions(statuses.read().where("status = 'OK'")).select("download_id")
+    chosen = materialize(lookup(raw.fetches.read(), chosen, ["download_id"], "semi"), "chosen")
+    if chosen.isEmpty():
+        raise NothingSelectedError
+    versions, published = checksum(chosen.select("path", "sha256")), read_summary(spark, output_dir) or {}
+    if (published.get("source_versions"), published.get("configuration")) == (versions, configuration_of(config)):
+        catalog.register()
+        return False
 
-def _check_contenders(raw: VersionedRawZone, statuses: BatchTable, config: RunConfig) -> Preflight:
-    """Parse the downloads not yet checked and the current versions; refused and superseded ones stay closed."""
-    contenders = raw.fetches.read()
-    checked = statuses.read() if statuses.batch_ids() else None
-    if checked is not None:
-        contenders = _without(contenders, _without(checked, _newest(checked.where("status = 'OK'"))))
-    preflight = Preflight(union_all([raw.with_content(contenders), contenders.where("sha256 IS NULL")]), config)
-    statuses.append(preflight.statuses if checked is None else _without(preflight.statuses, checked))
-    return preflight
+    if preflight is None or not _without(chosen, preflight.statuses).isEmpty():
+        preflight = _opened(raw, chosen, config)
+    selection = preflight.select(chosen)
+    Profiles(selection.master).write(output_dir)
+    zones = Zones(selection.master, config, by_month=True)
+    release(zones, selection.sources, catalog, output_dir, config, source_versions=versions)
+    return True
 
 
-def _newest(downloads: DataFrame) -> DataFrame:
-    return best_rows(downloads, ["path"], [f"{name} DESC" for name in FETCH_ORDER])
+def _opened(raw: VersionedRawZone, fetches: DataFrame, config: RunConfig) -> Preflight:
+    return Preflight(union_all([raw.with_content(fetches), fetches.where("sha256 IS NULL")]), config)
 
 
 def _without(downloads: DataFrame, others: DataFrame) -> DataFrame:

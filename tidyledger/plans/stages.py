@@ -10,7 +10,7 @@ times slower.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -43,6 +43,9 @@ from tidyledger.schema import (
 )
 from tidyledger.storage import materialize
 
+# From SQL for an identifier to SQL for its hash.
+Hashing = Callable[[str], str]
+
 IS_KEPT = "failure_reason IS NULL"
 IS_FAILED = "failure_reason IS NOT NULL"
 IS_DUPLICATE = f"failure_reason = '{DUPLICATE_REASON}'"
@@ -67,7 +70,7 @@ def select_sources(records: DataFrame, config: Config, *, reused: bool = False)
 def stage(records: DataFrame, config: Config, sources: Lookup | None = None) -> DataFrame:
     """The staging master: the stageable rows of the selected sources, unchanged."""
     sources = sources or select_sources(records, config)
-    if sources.fits_broadcast:
+    if not sources.is_large:
         return sources.join(records.where(is_stageable(config)), "semi")
     # A row in the period selects its own file, so only the few unreadable months need the shuffle.
     in_period = records.where(RunTerms.of(config).covers(RAW_MONTH))
@@ -79,7 +82,7 @@ def standardize(master: DataFrame) -> DataFrame:
     texts = [name for name in FIELDS if name not in NUMBER_FIELDS]
     squeezed = f"transform(array({listed(texts)}), text -> {squeeze_spaces('text')})"
     typed = with_columns(
-        spread(with_columns(master, month_date=SALE_MONTH), by="month_date"),
+        spread(with_columns(master, month_date=SALE_MONTH), "month_date"),
         _squeezed=f"if({needs_squeezing(texts)}, {squeezed}, NULL)",
         floor_area_sqm=parse_number("floor_area_sqm"),
         lease_commence_date=parse_whole_number("lease_commence_date"),
@@ -241,14 +244,14 @@ def with_identifier(sales: DataFrame, peers: Lookup | None = None) -> DataFrame:
     return with_columns(rows, resale_identifier=identifier).drop("price_code")
 
 
-def with_hash(identified: DataFrame) -> DataFrame:
+def with_hash(identified: DataFrame, hash_of: Hashing | None = None) -> DataFrame:
     """Add `hashed_resale_identifier`. Its ingredients stay in the row, so this is not anonymization."""
-    return with_columns(identified, hashed_resale_identifier=identifier_hash("resale_identifier"))
+    return with_columns(identified, hashed_resale_identifier=(hash_of or identifier_hash)("resale_identifier"))
 
 
-def require_distinct_hashes(identified: DataFrame) -> DataFrame:
+def require_distinct_hashes(identified: DataFrame, hash_of: Hashing | None = None) -> DataFrame:
     """Return `identified` after making sure that `with_hash` gives no two of its identifiers the same hash."""
-    pairs = with_hash(identified.selectExpr("resale_identifier").distinct())
+    pairs = with_hash(identified.selectExpr("resale_identifier").distinct(), hash_of)
     counts = aggregate(pairs, [], clear="count(resale_identifier)", hashes="count(DISTINCT hashed_resale_identifier)")
     clear, hashes = counts.first()
     if clear != hashes:
@@ -261,3 +264,4 @@ class HashCollisionError(RuntimeError):
 
     def __init__(self, identifiers: int, hashes: int) -> None:
         super().__init__(f"{identifiers} distinct identifiers gave {hashes} distinct hashes")
+        self.identifiers, self.hashes = identifiers, hashes

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tidyledger.config import RunConfig
-from tidyledger.operators.frames import aggregate, union_all
+from tidyledger.operators.frames import aggregate, side_by_side, union_all
 from tidyledger.operators.profiling import column_profile, rarest_values
 from tidyledger.plans import stages
 from tidyledger.plans.intake import Intake, schema_report
@@ -41,7 +41,7 @@ def walk_through(files: FileSet, output_dir: str, config: RunConfig) -> DataFram
     wrong += [name for name in found if found[name] != expected.get(name, found[name])]
     if wrong:
         raise ReconciliationError(f"The run does not reconcile: {', '.join(wrong)}")
-    return _side_by_side([stepwise, full_run.selectExpr(*_CHECKS)])
+    return side_by_side([stepwise, full_run.selectExpr(*_CHECKS)])
 
 
 def _stage_by_stage(intake: Intake, report_dir: str, config: RunConfig) -> DataFrame:
@@ -54,7 +54,7 @@ def _stage_by_stage(intake: Intake, report_dir: str, config: RunConfig) -> DataF
     cleaned = stages.flag_prices(sales, config)
     identified = stages.with_hash(stages.with_identifier(sales))
 
-    figures = _side_by_side(
+    figures = side_by_side(
         [
             aggregate(selected, [], selected_files="count(*)", layouts="count(DISTINCT header)"),
             aggregate(master, [], master="count(*)"),
@@ -78,8 +78,3 @@ def _stage_by_stage(intake: Intake, report_dir: str, config: RunConfig) -> DataF
     }
     writes = [partial(write_csv, report, f"{report_dir}/{name}") for name, report in reports.items()]
     return run_together(master.sparkSession, [partial(materialize, figures, "figures"), *writes])[0]
-
-
-def _side_by_side(single_rows: list[DataFrame]) -> DataFrame:
-    stacked = union_all(single_rows)
-    return aggregate(stacked, [], **{name: f"max({name})" for name in stacked.columns})

@@ -43,13 +43,14 @@ class Zones:
         *,
         reused: bool = False,
         by_month: bool = False,
+        hash_of: stages.Hashing | None = None,
     ) -> None:
-        """`accepted` replaces the master's own category domains.
+        """`accepted` replaces the master's own category domains, and `hash_of` replaces SHA-256.
 
         Pass `reused` when several actions will read the zones, as a full run does. `by_month` also
         groups the ledger by month, so that one shuffle prepares all zones for a partitioned write.
         """
-        self.terms = RunTerms.of(config)
+        self.terms, self._hash_of = RunTerms.of(config), hash_of
         self._accepted, self._reused, self._by_month = accepted, reused or by_month, by_month
         self._trailing = [*(name for name in ORIGIN if name in master.columns), *self.terms.run_keys]
         self.staging = self._arranged(master, STAGED_COLUMNS)
@@ -125,7 +126,19 @@ class Zones:
     @cached_property
     def identified(self) -> DataFrame:
         """The sales with identifier and hash but without flags, for reports that need no quartiles."""
-        return stages.with_hash(stages.with_identifier(self.sales, self.peer_prices))
+        return stages.with_hash(stages.with_identifier(self.sales, self.peer_prices), self._hash_of)
+
+    @cached_property
+    def identifiers(self) -> DataFrame:
+        """The distinct values of `resale_identifier`, built from their distinct parts and not for every sale."""
+        parts = self.sales.selectExpr("block", *self.peer_prices.keys).distinct()
+        return stages.with_identifier(parts, self.peer_prices).select("resale_identifier").distinct()
+
+    def require_distinct_hashes(self) -> Zones:
+        """These zones, after making sure that hashing merges none of their identifiers."""
+        self._prepare_peers()
+        stages.require_distinct_hashes(self.identifiers, self._hash_of)
+        return self
 
     @cached_property
     def transformed(self) -> DataFrame:
@@ -137,7 +150,8 @@ class Zones:
     @cached_property
     def hashed(self) -> DataFrame:
         """The cleaned zone with the identifier's hash, and without the identifier."""
-        return self._arranged(stages.with_hash(self.transformed), [*_CLEANED_COLUMNS, "hashed_resale_identifier"])
+        rows = stages.with_hash(self.transformed, self._hash_of)
+        return self._arranged(rows, [*_CLEANED_COLUMNS, "hashed_resale_identifier"])
 
     @cached_property
     def outputs(self) -> dict[str, DataFrame]:

@@ -28,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="tidyledger-query", description=__doc__)
     commands = parser.add_subparsers(metavar="QUERY", required=True)
     for name, query in ready_made().items():
-        command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        summary = query.__doc__.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=query.__doc__)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("output_dir", help="gets the result, as 'result', and whatever else the job writes")
         command.set_defaults(query=query)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.config import RunConfig
+from tidyledger.plans.refresh import ZoneKeeper
 from tidyledger.plans.stages import stage
 from tidyledger.plans.zones import Zones
 from tidyledger.sinks.catalog import ZoneCatalog
@@ -55,6 +56,12 @@ def catalog_below(spark: SparkSession, output_dir: str) -> ZoneCatalog:
     return ZoneCatalog(spark, database, f"{output_dir}/processed")
 
 
+def keeper_below(spark: SparkSession, output_dir: str | None) -> ZoneKeeper:
+    """The keeper of the published zones of `output_dir`, or of a new scratch folder."""
+    output_dir = output_or_scratch(spark, output_dir)
+    return ZoneKeeper(catalog_below(spark, output_dir), output_dir)
+
+
 def stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write `rows` as the Parquet dataset `name` and read them back."""
     path = f"{output_or_scratch(rows.sparkSession, output_dir)}/{name}"

@@ -10,7 +10,7 @@ from tidyledger.operators import profiling, sketches
 from tidyledger.operators.frames import union_all
 from tidyledger.plans import coverage, identity, repairs, reports, stages
 from tidyledger.plans.ordering import previews
-from tidyledger.plans.run import write_column_profile, write_distributions
+from tidyledger.plans.profiles import Profiles
 from tidyledger.queries.common import STANDARD, master_in, output_or_scratch, records_in, stored, zones_in
 from tidyledger.schema import CATEGORY_FIELDS, LINEAGE, MONTHLY_PEERS
 from tidyledger.session import run_together
@@ -19,12 +19,12 @@ from tidyledger.storage import materialize
 
 def column_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return type, rows, nulls and exact distinct values of every staged column."""
-    return write_column_profile(master_in(spark, data_dir), output_or_scratch(spark, output_dir))
+    return Profiles(master_in(spark, data_dir)).write_columns(output_or_scratch(spark, output_dir))
 
 
 def category_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the count of every raw category value, ranked by frequency."""
-    counts = write_distributions(master_in(spark, data_dir), output_or_scratch(spark, output_dir))
+    counts = Profiles(master_in(spark, data_dir)).write_distributions(output_or_scratch(spark, output_dir))
     return profiling.with_frequency_rank(counts)
 
 

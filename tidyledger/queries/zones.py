@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyledger.plans import stages
+from tidyledger.plans import manifest, stages
 from tidyledger.plans.audit import audit
-from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS, manifest_of, with_configuration, write_manifest
+from tidyledger.plans.manifest import QUALITY_CHECKS, ROW_COUNTS
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import STANDARD, master_in, output_or_scratch, records_in, stored, zones_in
 from tidyledger.storage import materialize
@@ -60,10 +60,7 @@ def transformed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with the identifier's SHA-256 in its place. Fails if hashing merges identifiers."""
-    zones = zones_in(spark, data_dir)
-    hashed = zones.hashed
-    stages.require_distinct_hashes(zones.identified)
-    return hashed
+    return zones_in(spark, data_dir).require_distinct_hashes().hashed
 
 
 def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,6 +69,7 @@ def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     sources = stages.select_sources(records, STANDARD)
     zones = Zones(stages.stage(records, STANDARD, sources), STANDARD, reused=True)
     figures = materialize(audit(zones, sources.table), "audit")
-    write_manifest(spark, output_or_scratch(spark, output_dir), manifest_of(STANDARD, figures.first().asDict()))
-    described = with_configuration(figures, zones.terms)
+    summary = manifest.summary_of(manifest.configuration_of(STANDARD), figures.first().asDict())
+    manifest.write_manifest(output_or_scratch(spark, output_dir), summary, sources.table)
+    described = manifest.with_configuration(manifest.with_source_files(figures, sources.table), zones.terms)
     return described.selectExpr("configuration.*", "source_files", *ROW_COUNTS, *QUALITY_CHECKS)

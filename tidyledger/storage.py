@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -54,12 +54,28 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON file, replacing its earlier content."""
-    content = json.dumps(document, indent=2, ensure_ascii=False).encode()
+def read_ends(spark: SparkSession, path: str, size: int) -> tuple[bytes, bytes]:
+    """The first and the last `size` bytes of a file. A missing file has none."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return b"", b""
+    with closing(filesystem.open(location)) as stream:
+        head = bytes(stream.readNBytes(size))
+        stream.seek(max(filesystem.getFileStatus(location).getLen() - size, 0))
+        return head, bytes(stream.readNBytes(size))
+
+
+def write_text(spark: SparkSession, path: str, parts: Iterable[str]) -> None:
+    """Write a file part by part, replacing its earlier content."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.create(location, True)) as stream:
-        stream.write(content)
+        for part in parts:
+            stream.write(part.encode())
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON file, replacing its earlier content."""
+    write_text(spark, path, [json.dumps(document, indent=2, ensure_ascii=False)])
 
 
 def shared_folder(spark: SparkSession) -> str:

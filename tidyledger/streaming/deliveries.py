@@ -11,15 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.config import RunConfig
-from tidyledger.functions.months import utc_day
 from tidyledger.functions.text import category_value, literals
 from tidyledger.operators.frames import aggregate, listed, melt, with_columns
 from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import is_high, is_low
-from tidyledger.operators.rules import failure_codes
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.plans import stages
-from tidyledger.plans.deliveries import DELIVERY_ORDER, IS_ACCEPTED, with_outcome, without_repeats
+from tidyledger.plans.deliveries import DELIVERY_ORDER, IS_ACCEPTED, daily_failures, with_outcome, without_repeats
 from tidyledger.schema import DOMAIN_FIELDS, LINEAGE, MONTHLY_PEERS, SALE_KEY, YEARLY_PEERS
 from tidyledger.session import run_together
 from tidyledger.sinks.batches import BatchTable, KeyedTable
@@ -114,22 +112,7 @@ class FailureAlarms(_ValidatedStream):
         self.days = KeyedTable(spark, f"{path}/days", ["published_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        codes = [rule.code for rule in stages.validation_rules(self.config)]
-        checked = super().transform(stream).where("outcome <> 'SKIPPED'")
-        days = aggregate(
-            with_columns(checked, published_day=utc_day("published_at"), codes=failure_codes("failure_reason")),
-            ["published_day"],
-            checked_rows="count(*)",
-            failed_rows="count(failure_reason)",
-            **{code: f"count_if(array_contains(codes, '{code}'))" for code in codes},
-        )
-        ranking = listed(f"struct(-{code} AS rarity, '{code}' AS code)" for code in codes)
-        return with_columns(
-            days,
-            failure_rate="failed_rows / checked_rows",
-            alarm=f"failed_rows * {self.one_in} > checked_rows",
-            top_code=f"if(failed_rows > 0, least({ranking}).code, NULL)",
-        ).drop(*codes)
+        return daily_failures(super().transform(stream), self.config, self.one_in)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch_id, rows)
