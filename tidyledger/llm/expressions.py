@@ -5,16 +5,6 @@ from __future__ import annotations
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def let(body: str, /, **values: str) -> str:
-    """SQL for `body` with each of `values` computed once. A value may use those before it.
-
-    Spark would otherwise compute a value again for every element that a lambda visits.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def words(text: str) -> str:
     """The runs of characters between ASCII white space. A null text has none."""
     return f"regexp_extract_all(coalesce({text}, ''), r'{WORD}', 0)"

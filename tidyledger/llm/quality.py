@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tidyledger.functions.bindings import let
 from tidyledger.functions.text import quoted
-from tidyledger.llm.expressions import WORD, let, words
+from tidyledger.llm.expressions import WORD, words
 from tidyledger.llm.tables import attach, row_key, stored, stored_alone
 from tidyledger.operators.frames import aggregate, row_hash, unused_name, with_columns
 from tidyledger.operators.lookup import salted_join

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from tidyledger.functions.bindings import let
 from tidyledger.functions.text import literal, literals
-from tidyledger.llm.expressions import let, running
+from tidyledger.llm.expressions import running
 
 
 def matches(text: str, pattern: str) -> str:

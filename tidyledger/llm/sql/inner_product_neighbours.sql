@@ -1,7 +1,7 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT asked.vec_id AS query_id, item.vec_id, list_inner_product(asked.vector, item.vector)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 20 = 0) asked

@@ -30,7 +30,7 @@ WITH docs AS (
         len(words) AS n_words,
         length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-        list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS filled,
+        list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS filled,
         coalesce(n_repeat_words, 0) AS n_repeat_words,
         coalesce(n_removed_lines, 0) AS n_removed_lines,
         coalesce(depleted, false) AS depleted
