@@ -11,10 +11,20 @@ from tidyledger.operators import sizing
 from tidyledger.session import build_session
 from tidyledger.sources.tables import table_path
 
+# Under these, the test tables are probed and measured, and their larger groups, lookups and files are split.
+SHRUNK_LIMITS = {
+    sizing.SMALL_INPUT_BYTES: -1,
+    sizing.BROADCAST_BYTES: 200_000,
+    sizing.GROUP_ROWS: 400,
+    sizing.GROUP_VALUES: 4000,
+    sizing.PART_BYTES: 16_384,
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that query tests read")
     parser.addoption("--setting", action="append", default=[], help="a Spark setting for the session, as name=value")
+    parser.addoption("--as-if-large", action="store_true", help="let the test tables take the plans of large inputs")
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +43,8 @@ def spark(request, tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.ui.showConsoleProgress": "false",
     }
+    if request.config.getoption("as_if_large"):
+        settings.update({limit.setting: str(value) for limit, value in SHRUNK_LIMITS.items()})
     settings.update(pair.split("=", 1) for pair in request.config.getoption("setting"))
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -103,7 +103,8 @@ def test_registered_keys_outlast_a_bridging_spelling_and_a_narrower_band(spark,
     late = [{"street_name": "MILL LINE"}, {"block": "7", "storey_range": "08 TO 10"}, {"block": "8"}]
     rows = transactions(*(change | {"month_date": month(5 * at)} for at, change in enumerate(early + late)))
     register = BatchTable(spark, str(tmp_path))
-    assert column(register_flats(frame(spark, rows[:4], "flat_transactions"), register), "flat_key", "txn_id") == [1, 2, 3, 4]
+    linked = register_flats(frame(spark, rows[:4], "flat_transactions"), register)
+    assert column(linked, "flat_key", by="txn_id") == [1, 2, 3, 4]
     linked = rows_of(register_flats(frame(spark, rows, "flat_transactions"), register))
     assert column(linked, "flat_key", by="txn_id") == [1, 2, 3, 4, 1, 3, 7]
     assert column(linked, "merged_into", by="txn_id") == [None, 1, None, 3, None, None, None]

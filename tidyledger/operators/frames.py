@@ -68,7 +68,8 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataF
     if len(tables) == 1:
         return tables[0]
     stacked = union_all(tables)
-    return aggregate(stacked, keys, **{name: f"any_value({name}, true)" for name in stacked.columns if name not in keys})
+    values = {name: f"any_value({name}, true)" for name in stacked.columns if name not in keys}
+    return aggregate(stacked, keys, **values)
 
 
 def checksum(rows: DataFrame) -> str:

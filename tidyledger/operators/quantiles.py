@@ -54,7 +54,7 @@ def trailing_quantiles(
 
 
 def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """By `keys`, each `_value` and its number of `_rows`, which is 0 for null. The counts of a large input are stored."""
+    """By `keys`, each `_value` and its number of `_rows`, which is 0 for null. A large input's are stored."""
     counts = aggregate(rows, [*keys, f"double({value}) AS _value"], _rows=f"count({value})")
     return counts if is_small(rows) else materialize(counts, "value-counts")
 

@@ -31,7 +31,8 @@ def closest_spellings(unknown: DataFrame, known: DataFrame, scope: Sequence[str]
         [unknown.selectExpr(*columns, "false AS is_known"), known.selectExpr(*columns, "true AS is_known", "weight")]
     )
     one_gap = _with_gap_at_forks(materialize(texts, "spellings"), scope)
-    keyed = union_all([with_columns(one_gap, distance="1"), with_columns(_with_gap_at_forks(one_gap, scope), distance="2")])
+    two_gaps = _with_gap_at_forks(one_gap, scope)
+    keyed = with_columns(one_gap, distance="1").union(with_columns(two_gaps, distance="2"))
 
     key = [*scope, "pieces", "rest"]
     offers = aggregate(keyed.where("is_known"), key, offer="min(struct(-weight AS lack, value AS suggestion))")

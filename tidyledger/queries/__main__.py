@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,22 +13,24 @@ from tidyledger.queries import deliveries, market, models, quality, runs, source
 from tidyledger.session import build_session
 from tidyledger.storage import scratch_scope
 
+RESALE_MODULES = (zones, runs, sources, quality, deliveries, streams, transactions, market, models)
 
-def ready_made() -> dict[str, Callable[..., DataFrame]]:
+
+def ready_made(modules: Sequence[ModuleType] = RESALE_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (zones, runs, sources, quality, deliveries, streams, transactions, market, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = RESALE_MODULES) -> None:
     """Every query is a subcommand, described by its docstring."""
     parser = ArgumentParser(prog="tidyledger-query", description=__doc__)
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in ready_made().items():
+    for name, query in ready_made(modules).items():
         summary = query.__doc__.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=query.__doc__)
         command.add_argument("data_dir", help="the folder of input tables")

@@ -81,7 +81,8 @@ def parts_of(files: DataFrame, keys: Sequence[str], of_short: Cutting, of_long:
         return of_short(files)
     spark = files.sparkSession
     is_long = f"nvl(octet_length(content), 0) > {PART_BYTES.of(spark)}"
-    dealt = of_long(files.where(is_long)).repartition(tasks_for(spark, largest_input_bytes(files)), *keys, "byte_offset")
+    tasks = tasks_for(spark, largest_input_bytes(files))
+    dealt = of_long(files.where(is_long)).repartition(tasks, *keys, "byte_offset")
     return of_short(files.where(f"NOT {is_long}")).union(dealt)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.config import RunConfig
 from tidyledger.functions.text import category_value, literals
-from tidyledger.operators.frames import aggregate, listed, melt, with_columns
+from tidyledger.operators.frames import aggregate, listed, melt
 from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.outliers import is_high, is_low
 from tidyledger.operators.survivorship import first_rows
