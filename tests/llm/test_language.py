@@ -16,7 +16,8 @@ LETTERS = {"aa": "abcdeé", "bb": "defghñ"}
 
 
 def labelled(spark):
-    return documents(spark, *({"lang": lang, "text": prose(n, 80, LETTERS[lang])} for lang in LETTERS for n in range(5)))
+    rows = ({"lang": lang, "text": prose(n, 80, LETTERS[lang])} for lang in LETTERS for n in range(5))
+    return documents(spark, *rows)
 
 
 def plain_bits(text, training, order):
@@ -42,11 +43,11 @@ def plain_bits(text, training, order):
 
 @pytest.mark.parametrize("order", [0, 4, 6])
 def test_code_lengths_equal_a_plain_coder(spark, order):
-    training = rows_of(labelled(spark))
+    training = {lang: [row["text"] for row in rows_of(labelled(spark)) if row["lang"] == lang] for lang in LETTERS}
     texts = [prose(9, 8000, LETTERS["aa"]).upper(), prose(9, 30, LETTERS["bb"]), "ded", "ж😀 zz"]
     result = rows_of(LanguageModel.fit(labelled(spark), order).predict(documents(spark, *texts)))
     for row in result:
-        bits = {lang: plain_bits(row["text"], [t["text"] for t in training if t["lang"] == lang], order) for lang in LETTERS}
+        bits = {lang: plain_bits(row["text"], known, order) for lang, known in training.items()}
         fewest = min(bits.values())
         assert bits[row["lang_pred"]] == fewest
         assert row["bits_per_byte"] == pytest.approx(fewest / len(row["text"].encode()))
@@ -63,8 +64,10 @@ def test_a_pruned_model_keeps_its_bound_and_stays_a_distribution(spark):
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     twins = [{"lang": lang, "text": "same words"} for lang in ("zz", "yy", None)]
-    model = LanguageModel.fit(with_clashing_columns(documents(spark, *twins, {"lang": "xx", "text": None}), "gram", "n"))
-    docs = documents(spark, None, "", "12 + 3", "same", "same " * 1_000_000, {"doc_id": 4, "text": "same", "lang": None})
+    training = documents(spark, *twins, {"lang": "xx", "text": None})
+    model = LanguageModel.fit(with_clashing_columns(training, "gram", "n"))
+    unlabelled = {"doc_id": 4, "text": "same", "lang": None}
+    docs = documents(spark, None, "", "12 + 3", "same", "same " * 1_000_000, unlabelled)
     result = rows_of(model.predict(with_clashing_columns(docs, "score")).drop("text"))
     assert column(result, "lang_pred", by="doc_id") == ["und"] * 3 + ["yy"] * 3
     assert column(result, "score", by="doc_id") == [0, 0, 0, 0.5, 0.5, 0.5]

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, read_rows, rows_of
 from tidyledger.llm.hyperminhash import band_keys, estimate_similarity, shingle_set, sketch
 from tidyledger.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tidyledger.llm.queries import near_duplicate_groups
+from tidyledger.operators.sizing import GROUP_VALUES
 
 
 def plain_groups(rows):
@@ -41,9 +42,11 @@ def hard_texts():
     crowd = [edited(prose("crowd", 120), n % 5, n) for n in range(150)]
     template = [f"{prose('template', 60)} {prose(n, 5 + n % 20)}" for n in range(80)]
     # Sets of 3n and 4n shingles are exactly at the threshold, and sets of 3n and 4n + 1 just below.
-    borderline = [prose((n, extra).__repr__(), 4 + size) for n in (1, 2, 9, 80) for extra in (0, 1) for size in (3 * n, 4 * n + extra)]
+    sizes = [(3 * n, 4 * n + extra) for n in (1, 2, 9, 80) for extra in (0, 1)]
+    borderline = [prose(str(pair), 4 + size) for pair in sizes for size in pair]
     short = [None, None, "", " \n", "one", "ONE", "one  two", "one\ttwo", "É", "é", "a b", "a b", "x " * 9, "x " * 5]
-    texts = [*chain, *crowd, *template, *borderline, *short, prose("long", 50_000), edited(prose("long", 50_000), 900, 0)]
+    long = prose("long", 50_000)
+    texts = [*chain, *crowd, *template, *borderline, *short, long, edited(long, 900, 0)]
     random.Random(4).shuffle(texts)
     return texts
 
@@ -54,8 +57,6 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_splitting_crowded_buckets_loses_no_link(spark, as_if_huge, set_limit):
-    from tidyledger.operators.sizing import GROUP_VALUES
-
     set_limit(GROUP_VALUES, 400)
     docs = documents(spark, *hard_texts())
     assert_same_rows(group_near_duplicates(docs, Similarity(block_shingles=9000)), plain_groups(rows_of(docs)))
@@ -67,7 +68,8 @@ def test_the_query_equals_all_pairs(spark, corpus_dir):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    given = [(5, text), (5, text), (None, text), (9, edited(text, 1, 0)), (5, other), (None, "a"), (None, "A"), (1, None)]
+    given = [(5, text), (5, text), (None, text), (9, edited(text, 1, 0))]
+    given += [(5, other), (None, "a"), (None, "A"), (1, None)]
     docs = with_clashing_columns(documents(spark, *({"doc_id": n, "text": text} for n, text in given)), "first")
     result = rows_of(drop_near_duplicates(docs))
     kept = Counter((row["doc_id"], row["text"] and row["text"].lower()) for row in result)

@@ -61,7 +61,8 @@ def test_lines_are_counted_once_per_document_and_host(spark, at_any_size):
 def test_on_a_small_host_the_share_of_documents_decides(spark):
     small = [{"text": f"menu\n{prose(n, 9)}", "source": None} for n in range(5)]
     large = [{"text": "menu\n" * (n < 5) + prose(n, 9), "source": "large"} for n in range(20)]
-    assert column(remove_boilerplate(documents(spark, *small, *large)), "n_removed_lines", "doc_id") == [1] * 5 + [0] * 20
+    result = remove_boilerplate(documents(spark, *small, *large))
+    assert column(result, "n_removed_lines", by="doc_id") == [1] * 5 + [0] * 20
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -45,8 +45,10 @@ def test_bounds_hold_and_are_tight_where_few_directions_matter():
 
 
 def test_unusable_vectors_take_no_part(spark, tmp_path):
-    given = {0: [1, -0.001], 1: [0.5, 1], 2: None, 3: [None, 1], 4: [math.nan, 1], 20: [math.inf, 1], 5: [3e38, 1], None: [1, 1]}
-    table = frame(spark, [{"vec_id": n, "embedding": v} for n, v in given.items()], "vec_id bigint, embedding array<float>")
+    given = {0: [1, -0.001], 1: [0.5, 1], None: [1, 1]}
+    given |= {2: None, 3: [None, 1], 4: [math.nan, 1], 5: [3e38, 1], 20: [math.inf, 1]}
+    rows = [{"vec_id": n, "embedding": vector} for n, vector in given.items()]
+    table = frame(spark, rows, "vec_id bigint, embedding array<float>")
     result = inner_product_neighbours(spark, as_data_dir(tmp_path, table, "embeddings"))
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert rows_of(result) == [{"query_id": 0, "rank": 1, "vec_id": 1, "score": 64 * 32 - 64}]

@@ -51,5 +51,6 @@ def test_a_new_shard_takes_about_its_share(spark):
 
 def test_the_query_finds_every_document_in_its_shard(spark, corpus_dir):
     result, owners = rows_of(shard_placement(spark, corpus_dir)), ShardTable.build(range(SHARDS)).owners
-    assert sorted(row["doc_id"] for row in result) == sorted(row["doc_id"] for row in read_rows(corpus_dir, "documents"))
+    docs = read_rows(corpus_dir, "documents")
+    assert sorted(row["doc_id"] for row in result) == sorted(doc["doc_id"] for doc in docs)
     assert all(row["shard"] == owners[row["slot"]] for row in result)

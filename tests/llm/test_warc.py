@@ -65,7 +65,8 @@ def test_segments_across_files_repeated_rows_and_null_ids(spark, tmp_path):
     records = rows_of(with_originals(read_archives(spark, str(path)).where("record_type <> 'warcinfo'"), ["payload"]))
     assert Counter((row["page_id"], (row["original"] or row)["payload"].decode()) for row in records) == Counter(given)
     assert Counter(row["record_type"] for row in records) == {"response": 3, "revisit": 2}
-    assert {row["target_uri"] for row in records} == {"about:blank", "http://example.com/%C3%A9%203%0D%0AWARC-Type:%20x"}
+    escaped = "http://example.com/%C3%A9%203%0D%0AWARC-Type:%20x"
+    assert {row["target_uri"] for row in records} == {"about:blank", escaped}
     with pytest.raises(FileExistsError):
         write_archives(pages(spark), str(path), NOON)
 
@@ -73,8 +74,9 @@ def test_segments_across_files_repeated_rows_and_null_ids(spark, tmp_path):
 def test_damage_is_reported_record_by_record(spark, tmp_path):
     digest = {"WARC-Payload-Digest": "sha1:" + "A" * 32}
     first = [segment("whole", 3, b"c", 3), segment("gap", 1, b"a"), segment("short", 1, b"a"), segment("open", 1, b"a")]
-    first += [segment("whole", 2, b"b"), segment("clash", 1, b"a"), segment("clash", 1, b"x"), segment("orphan", 2, b"b", 2)]
-    second = [segment("whole", 2, b"b"), segment("whole", 1, b"a"), segment("gap", 3, b"c", 3), segment("short", 2, b"b", 3)]
+    first += [segment("whole", 2, b"b"), segment("clash", 1, b"a"), segment("clash", 1, b"x")]
+    second = [segment("whole", 2, b"b"), segment("whole", 1, b"a"), segment("gap", 3, b"c", 3)]
+    second += [segment("short", 2, b"b", 3), segment("orphan", 2, b"b", 2)]
     second += [segment("clash", 2, b"b", 2), segment("altered", 1, b"a", **digest), segment("altered", 2, b"b", 2)]
     (tmp_path / "one.warc").write_bytes(b"".join(first) + record_bytes({}, b"cut short")[:-9])
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
@@ -94,7 +96,8 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
 
 
 def test_chunk_extensions_and_trailers_are_no_payload():
-    assert http_payload(CHUNKED_HEAD + b"2;a=b\r\nhi\r\nA \r\n\r\n0\r\n\r\n789\r\n00\r\nLate: 1\r\n\r\n") == b"hi\r\n0\r\n\r\n789"
+    body = b"2;a=b\r\nhi\r\nA \r\n\r\n0\r\n\r\n789\r\n00\r\nLate: 1\r\n\r\n"
+    assert http_payload(CHUNKED_HEAD + body) == b"hi\r\n0\r\n\r\n789"
     assert http_payload(b"HTTP/1.0 200 OK\n\n2\r\nhi") == b"2\r\nhi"
 
 

@@ -16,12 +16,12 @@ from tidyledger.llm.quality import fails_measures, remove_boilerplate, text_meas
 from tidyledger.llm.search import quantized, top_inner_products
 from tidyledger.llm.secret_scan import CORE_RULES, SecretLedger
 from tidyledger.llm.sharding import ShardTable
+from tidyledger.llm.sources import read_corpus_table
 from tidyledger.llm.spans import listing, of_kinds
 from tidyledger.llm.tables import stored
 from tidyledger.llm.tokens import Tokenizer
 from tidyledger.llm.warc import read_archives, with_originals, write_archives
 from tidyledger.operators.frames import with_columns
-from tidyledger.sources.tables import table_path
 from tidyledger.storage import scratch_folder
 
 # The weights that the sources take in turn.
@@ -34,11 +34,6 @@ _HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 _IS_QUERY = "vec_id % 20 = 0"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables `documents`, `pages` and `embeddings`."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is long and varied enough and more than its source's boilerplate."""
     docs = with_columns(read_corpus_table(spark, data_dir), measures=text_measures("text"))

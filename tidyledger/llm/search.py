@@ -46,7 +46,8 @@ class Tuning:
 
 def quantized(vector: str, scale: int) -> str:
     """SQL for floor(`scale` * x) of each component. Null, non-finite and absurdly large components become null."""
-    return f"transform({vector}, x -> if(abs(double(x)) * {scale} < {_LONGEST_VECTOR}, floor(double(x) * {scale}), NULL))"
+    scaled = f"double(x) * {scale}"
+    return f"transform({vector}, x -> if(abs({scaled}) < {_LONGEST_VECTOR}, floor({scaled}), NULL))"
 
 
 def top_inner_products(
@@ -89,15 +90,14 @@ def _search(queries: DataFrame, items: DataFrame, k: int, skip_own_id: bool, tun
         asked, offered = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, offered))
         return asked.cogroup(offered).applyInArrow(search_tile, _HITS)
 
-    first = hits_in(with_columns(queries, block="0L * query", floor="bigint(NULL)"), items.where("block = 0"))
+    first = hits_in(with_columns(queries, block="0L", floor="bigint(NULL)"), items.where("block = 0"))
     first = stored(first, "first-hits")
     floors = aggregate(first, ["query"], floor=f"if(count(*) = {k}, min(score), NULL)")
     queries = with_columns(queries.join(floors, "query", "left"), reach=_blocks_in_reach(items))
     queries = stored(queries.where("reach > 1"), "open-queries")
     farthest = aggregate(queries, [], reach="coalesce(max(reach), 0)").first().reach
-    later = hits_in(
-        with_columns(queries, block="explode(sequence(1L, reach - 1))"), items.where(f"block > 0 AND block < {farthest}")
-    )
+    asking = with_columns(queries, block="explode(sequence(1L, reach - 1))")
+    later = hits_in(asking, items.where(f"block > 0 AND block < {farthest}"))
     ranked = with_columns(first.union(later), rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 
