@@ -15,7 +15,8 @@ from tidyledger.llm.mixing import cycled_weights, mix_sources
 from tidyledger.llm.near_duplicates import drop_near_duplicates
 from tidyledger.llm.packing import plan_batches
 from tidyledger.llm.pii import redact_personal_data
-from tidyledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from tidyledger.llm.queries import SOURCE_WEIGHTS
+from tidyledger.llm.sources import read_corpus_table
 from tidyledger.llm.tables import stored_alone
 from tidyledger.llm.tokens import Tokenizer
 from tidyledger.operators.frames import with_columns
