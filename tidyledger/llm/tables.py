@@ -17,13 +17,16 @@ from tidyledger.operators.lookup import salted_join
 from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.storage import materialize, scratch_folder, scratch_scope
 
+KEY_TYPE = "struct<high bigint, low bigint>"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_ARRAY = 65_536
 
 
 def row_key(*columns: str) -> str:
     """SQL for a 128-bit key that rows share if they agree on `columns`. It is never null."""
-    return f"named_struct('high', {row_hash(columns, 1)}, 'low', {row_hash(columns, 2)})"
+    # This is the type that a stored key has. A cast inside a join would hide that its result is grouped by key.
+    return f"CAST(struct({row_hash(columns, 1)}, {row_hash(columns, 2)}) AS {KEY_TYPE})"
 
 
 @contextmanager

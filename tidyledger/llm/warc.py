@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.functions.text import quoted
 from tidyledger.llm.batches import map_rows
-from tidyledger.llm.tables import pick, releasing_shuffles, repeated, row_key, stored
+from tidyledger.llm.tables import pick, repeated, row_key, stored
 from tidyledger.llm.warc_format import DamagedRecord, chunked, http_payload, read_records, record_bytes, whole_number
 from tidyledger.operators.frames import aggregate, listed
 from tidyledger.operators.lookup import salted_join
@@ -82,11 +82,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, layout: A
     folder, date = Folder.at(spark, path), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder.filesystem.create_dir(folder.root)
     pages = pages.select("page_id", "url", "html")
-    with scratch_scope(spark), releasing_shuffles(spark):
+    with scratch_scope(spark):
         rows = repeated(pick(pages, _KEY, _plan_revisits(pages, layout)), "copy").sortWithinPartitions("own", "copy")
         rows = rows.selectExpr("page_id", "binary(url) AS url", f"{_PAYLOAD} AS payload", "own", "copy", "original")
-        written = map_rows(rows, partial(_write_files, folder, date, layout), "archive string")
-        written.write.format("noop").mode("append").save()
+        stored(map_rows(rows, partial(_write_files, folder, date, layout), "archive string"), "archive-names")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
