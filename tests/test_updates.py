@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -29,6 +30,7 @@ from tidyledger.plans.zones import Zones
 from tidyledger.queries import deliveries as jobs
 from tidyledger.queries import runs
 from tidyledger.queries.common import keeper_below
+from tidyledger.session import run_together
 from tidyledger.sinks.catalog import PARTITION_COLUMNS, PUBLISHED_ZONES, ZoneCatalog
 
 START = [
@@ -105,20 +107,27 @@ def test_a_collision_with_another_year_stops_a_refresh_before_any_write(spark, k
     assert files_below(tmp_path / "processed") == before and read_summary(spark, keeper.path)
 
 
-@pytest.mark.parametrize("query", PUBLISHING_QUERIES)
-def test_no_query_publishes_merged_identifiers(spark, tmp_path, monkeypatch, query):
+def test_no_query_publishes_merged_identifiers(spark, tmp_path, monkeypatch):
     add_to_table(tmp_path, "resale_records", START)
     add_to_table(tmp_path, "resale_deliveries", [])
     download = {"download_id": 1, "path": "a.csv", "fetched_at": NOON, "content": csv_bytes({}, {"block": "7"})}
     add_to_table(tmp_path, "source_downloads", [download])
     monkeypatch.setattr(stages, "identifier_hash", lambda _: "'same'")
-    with pytest.raises(stages.HashCollisionError):
-        query(spark, str(tmp_path), str(tmp_path / "out"))
-    assert not files_below(tmp_path / "out/processed")
+
+    def assert_refused(query):
+        with pytest.raises(stages.HashCollisionError):
+            query(spark, str(tmp_path), str(tmp_path / query.__name__))
+        assert not files_below(tmp_path / query.__name__ / "processed")
+
+    run_together(spark, [partial(assert_refused, query) for query in PUBLISHING_QUERIES])
+
+
+def test_a_later_call_into_the_same_folder_equals_one_from_scratch(spark, tmp_path):
+    queries = [jobs.delivery_upsert, jobs.incremental_zone_refresh, runs.period_backfill]
+    run_together(spark, [partial(assert_resumes, spark, tmp_path / query.__name__, query) for query in queries])
 
 
-@pytest.mark.parametrize("query", [jobs.delivery_upsert, jobs.incremental_zone_refresh, runs.period_backfill])
-def test_a_later_call_into_the_same_folder_equals_one_from_scratch(spark, tmp_path, query):
+def assert_resumes(spark, tmp_path, query):
     data_dir, output = str(tmp_path), tmp_path / "out"
     add_to_table(tmp_path, "resale_records", START)
     add_to_table(tmp_path, "resale_deliveries", delivered_on(5, {"block": "2"}, {"block": "none"}))

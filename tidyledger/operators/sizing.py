@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +37,20 @@ _STORED_BYTES_PER_TASK = 8 * MEBIBYTE
 _MANY_TASKS = 20_000
 # What Spark reports for a table that it cannot measure.
 _UNKNOWN_SIZE = 2**63 - 1
-# The plan nodes in which tasks make rows of their own, for example by reading the files of a listing.
-_MAKES_ROWS = re.compile(r"^[ :+-]*(?:MapIn|FlatMap)", re.MULTILINE)
 
 
 def largest_input_bytes(rows: DataFrame) -> int | None:
-    """The stored size of the largest table that `rows` reads, or None if the plan does not tell its input's size."""
+    """The stored size of the largest table that `rows` reads, or None if the plan does not tell its input's size.
+
+    A plan with a Python step never does, since that may read the files of a listing or unpack archives.
+    """
     plan = rows._jdf.queryExecution().analyzed()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    if plan.containsPattern(patterns.PYTHON_UDF()):
+        return None
     inputs = plan.collectLeaves()
     size = max(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return None if size >= _UNKNOWN_SIZE or _MAKES_ROWS.search(plan.treeString(False, False, 1, False, False)) else size
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def is_small(rows: DataFrame) -> bool:
