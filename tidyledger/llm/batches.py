@@ -42,12 +42,19 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, size: int) -> Iterator[
         _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+        _release_memory()
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what each step has freed."""
+    pa.default_memory_pool().release_unused()
 
 
 def _approximate_bytes(row: dict) -> int:

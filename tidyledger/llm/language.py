@@ -27,7 +27,7 @@ MAX_LANGUAGES = 2000
 
 _PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 _CODED_BYTES = r"if(text RLIKE r'\p{L}', binary(lower(text)), NULL)"
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)

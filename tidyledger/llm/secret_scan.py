@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidyledger.functions.bindings import let
 from tidyledger.functions.text import literal, literals
 from tidyledger.llm.spans import masked, matches
-from tidyledger.llm.tables import attach, releasing_shuffles, stored
+from tidyledger.llm.tables import attach, lean_execution, stored
 from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.storage import glob
 
@@ -99,7 +99,7 @@ class SecretLedger:
         blobs = versions.selectExpr(f"{BLOB_ID} AS blob_id", "text").dropDuplicates(["blob_id"])
         blobs = blobs.join(pending.select("blob_id"), "blob_id", "semi").join(pending, "blob_id")
         entries = blobs.selectExpr("blob_id", "rule_ids", f"concat({listed(map(_findings, self.rules))}) AS findings")
-        with releasing_shuffles(self.spark):
+        with lean_execution(self.spark):
             entries.write.parquet(f"{self.path}/scan-{uuid.uuid4().hex}")
 
     def scan(self, versions: DataFrame) -> DataFrame:

@@ -19,7 +19,11 @@ from tidyledger.storage import materialize, scratch_folder, scratch_scope
 
 KEY_TYPE = "struct<high bigint, low bigint>"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Free shuffle files as soon as their action ends, and hand texts to Python in small batches.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _COPIES_PER_ARRAY = 65_536
 
 
@@ -30,26 +34,28 @@ def row_key(*columns: str) -> str:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block when it ends, and not at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Run the actions in the block with `_LEAN_SETTINGS`, and restore the session's own afterwards."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and continue from there, which survives the loss of any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         return materialize(rows, purpose)
 
 
 def stored_alone(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and free the tables that it stored on the way."""
     path = f"{scratch_folder(spark, purpose)}/rows"
-    with scratch_scope(spark), releasing_shuffles(spark):
+    with scratch_scope(spark), lean_execution(spark):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -88,7 +94,7 @@ def with_sum_before(rows: DataFrame, group: str, order: Sequence[str], **values:
     of any size. Rows that tie on `order` follow each other in no set order.
     """
     numbered = stored(with_columns(rows, _serial="monotonically_increasing_id()"), "unordered")
-    with releasing_shuffles(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         groups = OrderedGroups.sliced(numbered, [group], [*order, "_serial"])
         summed = groups.looking_back(**{name: Running("sum", value) for name, value in values.items()})
     return with_columns(summed.rows.drop("_serial"), **{name: f"coalesce({name}, 0)" for name in values})

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LONGEST_RUN = 1000
 _LONG_RUN = re.compile(rf"(\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}})")
 _SPACE_WITHOUT_WORD = r" ([\s\v\x{1c}-\x{1f}\x{85}\pZ]|$)"
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 5 << 20
 
 
 @dataclass(frozen=True)
