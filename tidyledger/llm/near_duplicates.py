@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from tidyledger.llm.batches import map_rows
 from tidyledger.llm.hyperminhash import BUCKETS, band_keys, estimate_similarity, shingle_set, sketch
-from tidyledger.llm.tables import pick, row_key, stored, stored_alone, task_count
+from tidyledger.llm.tables import KEY_TYPE, pick, row_key, stored, stored_alone, task_count
 from tidyledger.operators.components import connected_components
 from tidyledger.operators.frames import aggregate, with_columns
 from tidyledger.operators.lookup import salted_join
@@ -78,15 +78,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`key`, `doc_id` and `n_shingles` of each row, and the `first` row of its group."""
     texts = docs.selectExpr(f"{_KEY} AS key", "bigint(doc_id) AS doc_id", "binary(text) AS text")
-    schema = "key struct<high bigint, low bigint>, doc_id bigint, n_shingles bigint, set_id binary, sketch binary"
+    schema = f"key {KEY_TYPE}, doc_id bigint, n_shingles bigint, set_id binary, sketch binary"
     sketched = stored(map_rows(texts, partial(_sketch_texts, similarity), schema), "sketches")
     sketched = with_columns(sketched, own="struct(doc_id IS NULL AS nameless, doc_id, key)")
-    nodes = aggregate(sketched.where("n_shingles > 0"), ["set_id", "n_shingles"], first="min(own)", sketch="min(sketch)")
+    worded = sketched.where("n_shingles > 0")
+    nodes = aggregate(worded, ["set_id", "n_shingles"], first="min(own)", sketch="min(sketch)")
     nodes = stored(with_columns(nodes, node="monotonically_increasing_id()"), "shingle-sets")
 
-    labelled = stored(_labelled(nodes.select("node", "set_id", "first"), _components(docs, nodes, similarity)), "labels")
-    firsts = stored(aggregate(labelled, ["component"], first="min(first)"), "firsts")
-    by_set = stored(_join(labelled.select("set_id", "component"), firsts, "component").drop("component"), "set-groups")
+    components = _components(docs, nodes, similarity)
+    firsts = stored(aggregate(nodes.join(components, "node"), ["component"], first_linked="min(first)"), "firsts")
+    by_set = nodes.join(_join(components, firsts, "component"), "node", "left")
+    by_set = by_set.selectExpr("set_id", "coalesce(first_linked, first) AS first")
     rows = salted_join(sketched.drop("sketch"), by_set, ["set_id"], never_null=["set_id"])
     return rows.selectExpr("key", "doc_id", "n_shingles", "coalesce(first, own) AS first")
 
@@ -94,21 +96,21 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `component` of the nodes that have a link."""
     members = _bucket_members(nodes, similarity)
-    candidates = stored(nodes.join(members.select("node").distinct(), "node"), "candidates")
-    sketches = candidates.select("node", "n_shingles", "sketch")
-    texts = pick(docs.select("doc_id", "text"), _KEY, candidates.select("first.key", *sketches.columns))
-    texts = stored(texts.selectExpr(*sketches.columns, "binary(text) AS text"), "candidate-texts")
+    wanted = nodes.select("first.key", "node", "n_shingles", "sketch").join(members.select("node").distinct(), "node")
+    candidates = pick(docs.select("doc_id", "text"), _KEY, wanted)
+    candidates = stored(candidates.selectExpr("node", "n_shingles", "sketch", "binary(text) AS text"), "candidates")
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        promising = map_rows(_by_tile(_join(tiles, sketches, "node")), partial(_screen, similarity), _TILE_ROW)
-        with_texts = _by_tile(_join(stored(promising, "promising"), texts, "node"))
-        return stored(map_rows(with_texts, partial(_verify, similarity), "left bigint, right bigint"), "links")
+        # A node has one row per tile and not per partner, so these joins have no crowded key.
+        with_sketches = _by_tile(tiles.join(candidates.drop("text"), "node"))
+        promising = map_rows(with_sketches, partial(_screen, similarity), _TILE_ROW)
+        with_texts = _by_tile(promising.join(candidates, "node"))
+        return map_rows(with_texts, partial(_verify, similarity), "left bigint, right bigint")
 
-    links = links_in(_star_tiles(members, similarity))
-    components = connected_components(links)
-    others = stored(_labelled(members.where("node <> pivot").select("bucket", "node", "load"), components), "others")
-    more_links = links_in(_crossing_tiles(others, similarity))
-    return components if more_links.isEmpty() else connected_components(links.union(more_links))
+    stars = connected_components(links_in(_star_tiles(members, similarity)))
+    others = members.where("node <> pivot").join(stars, "node", "left")
+    others = stored(others.selectExpr("bucket", "node", "load", "coalesce(component, node) AS component"), "others")
+    return connected_components(links_in(_crossing_tiles(others, similarity)).union(stars))
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,28 +154,18 @@ def _crossing_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         _join(members, stored(unsettled.where("held_blocks > 0"), "unsettled"), "bucket"),
         block="if(component = largest, held_blocks + pmod(hash(node), last_blocks), pmod(hash(node), held_blocks))",
     )
-    held = blocked.where("block < held_blocks").selectExpr(
-        "bucket",
-        "block AS held_block",
-        "explode(sequence(block, held_blocks + last_blocks - 1)) AS probing_block",
-        "false AS probes",
-        "node",
-        "component",
-    )
-    probing = blocked.selectExpr(
-        "bucket", "explode(sequence(0L, least(block, held_blocks - 1)))", "block", "true", "node", "component"
+    as_held = "transform(sequence(block, held_blocks + last_blocks - 1), other -> array(block, other, 0))"
+    as_probe = "transform(sequence(0L, least(block, held_blocks - 1)), other -> array(other, block, 1))"
+    roles = blocked.selectExpr("*", f"explode(concat(if(block < held_blocks, {as_held}, array()), {as_probe})) AS role")
+    return roles.selectExpr(
+        "bucket", "role[0] AS held_block", "role[1] AS probing_block", "role[2] = 1 AS probes", "node", "component"
     )
-    return stored(held.union(probing), "tiles")
 
 
 def _join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, table, [key], "inner", never_null=[key])
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return with_columns(rows.join(components, "node", "left"), component="coalesce(component, node)")
-
-
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "probes")
 
@@ -209,6 +201,27 @@ class _HeldBlock:
         margin = self._similarity.deviations * np.sqrt(percent * (100 - percent) / buckets)
         return places[100 * estimates >= percent - margin]
 
+    def confirmed(self, probe: dict) -> np.ndarray:
+        """Those `candidates` whose full shingle sets are similar enough."""
+        places = self.candidates(probe)
+        if not len(places):
+            return places
+        shingles, members = self._numbered_sets
+        own = shingle_set(probe["text"], self._similarity.shingle_words)
+        numbers = np.searchsorted(shingles, own)
+        is_own = np.zeros(len(shingles), bool)
+        is_own[numbers[shingles.take(numbers, mode="clip") == own]] = True
+        sizes, theirs = self._sizes[places], np.concatenate([members[place] for place in places.tolist()])
+        shared = np.add.reduceat(is_own.take(theirs), np.cumsum(sizes) - sizes, dtype=np.int64)
+        return places[100 * shared >= self._similarity.percent * (sizes + len(own) - shared)]
+
+    @cached_property
+    def _numbered_sets(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The block's distinct shingles, and each row's set as places among them."""
+        sets = [shingle_set(row.pop("text"), self._similarity.shingle_words) for row in self.rows]
+        shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        return shingles, np.split(numbers, np.cumsum(self._sizes)[:-1])
+
 
 def _tiles(similarity: Similarity, rows: Iterator[dict]) -> Iterator[tuple[_HeldBlock, Iterator[dict]]]:
     for _, tile in groupby(rows, itemgetter(*_TILE)):
@@ -233,24 +246,14 @@ def _screen(similarity: Similarity, rows: Iterator[dict]) -> Iterator[dict]:
 
 
 def _verify(similarity: Similarity, rows: Iterator[dict]) -> Iterator[dict]:
-    """Confirm candidates on their full sets, skipping those that the tile's earlier links have connected."""
+    """The confirmed links of each tile, less those that its earlier links make needless."""
     for held, probes in _tiles(similarity, rows):
-        sets = [shingle_set(row.pop("text"), similarity.shingle_words) for row in held.rows]
         merged_into: dict[int, int] = {}
         for probe in probes:
             while probe["component"] in merged_into:
                 probe["component"] = merged_into[probe["component"]]
-            own, places = shingle_set(probe["text"], similarity.shingle_words), held.candidates(probe)
-            while len(places):
-                place, places = places[0], places[1:]
-                if _are_linked(own, sets[place], similarity.percent):
+            for place in held.confirmed(probe).tolist():
+                kept, absorbed = sorted((probe["component"], int(held.components[place])))
+                if kept != absorbed:
                     yield {"left": held.rows[place]["node"], "right": probe["node"]}
-                    joined = merged_into[probe["component"]] = int(held.components[place])
-                    held.components[held.components == probe["component"]] = joined
-                    probe["component"] = joined
-                    places = places[held.components[places] != joined]
-
-
-def _are_linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    shared = np.count_nonzero(one.take(np.searchsorted(one, other), mode="clip") == other)
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
+                    probe["component"] = merged_into[absorbed] = held.components[held.components == absorbed] = kept
