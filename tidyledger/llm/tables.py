@@ -66,7 +66,9 @@ def attach(docs: DataFrame, key: str, results: DataFrame) -> DataFrame:
 
     They are null if there is no such row. `docs` must not have columns of these names.
     """
-    return salted_join(docs, results, ["key"], on=[key], never_null=["key"])
+    # As a column, the key is computed ahead of the shuffle, which then carries no text unless the caller reads it.
+    hidden = unused_name("_key", docs, results)
+    return salted_join(docs.withColumn(hidden, F.expr(key)), results, ["key"], "left", [hidden], ["key"]).drop(hidden)
 
 
 def pick(docs: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
