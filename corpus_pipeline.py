@@ -1,7 +1,8 @@
 """From raw documents to training batches in five stages.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts of any length are read
+whole, and an empty table passes every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -23,27 +24,48 @@ from tidyledger.operators.frames import with_columns
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them."""
-    return LanguageModel.fit(docs).keep_identified(docs)
+    """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
+
+    A text goes if it is null, has no letter or ties between languages. Rows with a null `lang` and
+    repeated rows are judged like all others. If no text with a letter has a label, there is nothing
+    to judge by and every row stays.
+    """
+    model = LanguageModel.fit(docs)
+    return model.keep_identified(docs) if model.trees else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    A null id counts as the largest. Of repeated rows, and of rows of a group that tie on their id,
+    exactly one stays. A null text or one without words is nobody's copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and measure the texts anew."""
+    """Replace personal data by its kind, and measure the texts anew.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, with null and 0 as `n_chars`.
+    """
     return with_columns(redact_personal_data(docs), n_chars="bigint(length(text))")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their shares. Copies keep their document's id."""
+    """Leave out and repeat documents until the sources have their shares. Copies keep their document's id.
+
+    Null is a source like any other, and a text without words is never drawn. Repeated rows are drawn
+    each for itself, and documents of equal size are ordered by a hash, so reruns agree.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token sequence its bucket and batch."""
+    """Give every token sequence its bucket and batch.
+
+    A long text becomes several sequences, and a null or empty one none. Repeated rows and null ids
+    are packed like all others, and sequences of one bucket follow each other in a seeded order.
+    """
     return plan_batches(docs, Tokenizer.from_file())
 
 
