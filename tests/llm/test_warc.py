@@ -95,6 +95,17 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("origin", [None, ""])
+def test_segments_without_an_origin_are_not_joined_to_each_other(spark, tmp_path, origin):
+    (tmp_path / "one.warc").write_bytes(segment(origin, 1, b"a"))
+    (tmp_path / "two.warc").write_bytes(segment(origin, 2, b"b", 2, **{"WARC-Record-ID": origin}))
+    records = rows_of(read_archives(spark, str(tmp_path)))
+    assert sorted((row["archive"], row["payload"], row["fault"]) for row in records) == [
+        ("one.warc", None, "a segment names no origin"),
+        ("two.warc", None, "a segment names no origin"),
+    ]
+
+
 def test_chunk_extensions_and_trailers_are_no_payload():
     body = b"2;a=b\r\nhi\r\nA \r\n\r\n0\r\n\r\n789\r\n00\r\nLate: 1\r\n\r\n"
     assert http_payload(CHUNKED_HEAD + body) == b"hi\r\n0\r\n\r\n789"

@@ -190,7 +190,9 @@ def _stored_records(folder: Folder, archives: Iterator[dict]) -> Iterator[dict]:
                     record = archive | {name: fields.get(field) for name, field in _TEXT_FIELDS.items()}
                     record |= {name: whole_number(fields.get(field)) for name, field in _NUMBER_FIELDS.items()}
                     if record["segment"] is not None or record["record_type"] == "continuation":
-                        record["origin_id"] = fields.get("warc-segment-origin-id", record["record_id"])
+                        # Under an empty id, the segments of unrelated records would meet in one task.
+                        origin = fields.get("warc-segment-origin-id", record["record_id"])
+                        record |= {"origin_id": origin} if origin else {"fault": "a segment names no origin"}
                     yield record | {"block": block}
             except (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 yield archive | {"fault": f"the archive is damaged: {damage}"}
