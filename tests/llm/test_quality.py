@@ -37,6 +37,12 @@ def test_measures_equal_a_plain_count(spark):
     assert column(measured, "measures", by="doc_id") == list(map(plain_measures, texts))
 
 
+def test_runs_that_only_share_a_hash_are_no_repeats(spark):
+    """Among 400,000 different runs, about 18 pairs agree on 32 bits of their hashes."""
+    docs = documents(spark, " ".join(map(str, range(400_000))))
+    assert docs.selectExpr(f"{text_measures('text')} AS measures").first().measures.n_repeat_words == 0
+
+
 def test_lines_are_counted_once_per_document_and_host(spark, at_any_size):
     docs = documents(
         spark,

@@ -125,12 +125,25 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(tokens: str) -> str:
-    """Each run of three words is written with its position behind it, so sorting puts equal runs side by side."""
+    """Each run of three words that may repeat is written with its position behind it, so sorting pairs equal runs."""
     run = f"concat_ws(' ', {tokens}[i], {tokens}[i + 1], {tokens}[i + 2], string(i))"
     return let(
         "size(array_distinct(flatten(transform(starts, start -> array(start, start + 1, start + 2)))))",
-        runs=f"sort_array(transform(sequence(0, size({tokens}) - 3), i -> {run}))",
+        runs=f"sort_array(transform({_possible_repeats(tokens)}, i -> {run}))",
         phrases="transform(runs, run -> substring_index(run, ' ', 3))",
         repeated="filter(runs, (run, i) -> phrases[i] = get(phrases, i - 1) OR phrases[i] = get(phrases, i + 1))",
         starts="transform(repeated, run -> int(substring_index(run, ' ', -1)))",
     )
+
+
+def _possible_repeats(tokens: str) -> str:
+    """The positions of the runs of three words that share a hash with another. Most runs do not, and need no string.
+
+    A mark holds a run's hash in its upper half and the position in its lower half.
+    """
+    mark = f"shiftleft(xxhash64({tokens}[i], {tokens}[i + 1], {tokens}[i + 2]), 32) | i"
+    has_twin = " OR ".join(f"shiftright(mark ^ get(marks, i {side} 1), 32) = 0" for side in "-+")
+    return let(
+        f"transform(filter(marks, (mark, i) -> {has_twin}), mark -> int(mark & {2**32 - 1}))",
+        marks=f"sort_array(transform(sequence(0, size({tokens}) - 3), i -> {mark}))",
+    )
