@@ -67,6 +67,15 @@ def data_dir(request, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def without_success_markers(spark):
+    """Write like a cluster that leaves no `_SUCCESS` files."""
+    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def set_limit(spark):
     """Override a size limit for one test."""

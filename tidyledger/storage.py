@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
+# For writes that count only once `_SUCCESS` is there. A cluster may be set up to leave it out.
+WITH_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CHECK_SIZE_AFTER_EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.page.size.check.estimate": "false"}
 
 
@@ -41,6 +44,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that matches only `path`. Spark's readers take every path as a pattern too."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if it is missing or a stop cut it short."""
     filesystem, location = _locate(spark, path)
