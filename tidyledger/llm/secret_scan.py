@@ -19,7 +19,7 @@ from tidyledger.functions.text import literal, literals
 from tidyledger.llm.spans import masked, matches
 from tidyledger.llm.tables import attach, lean_execution, stored
 from tidyledger.operators.frames import aggregate, listed, with_columns
-from tidyledger.storage import glob
+from tidyledger.storage import WITH_SUCCESS_MARKER, glob, glob_escaped
 
 LEDGER_SCHEMA = "blob_id binary, rule_ids array<string>, findings array<struct<rule_id string, start int, end int>>"
 BLOB_ID = "unhex(sha2(coalesce(text, ''), 256))"
@@ -69,7 +69,7 @@ RULES = (
 class SecretLedger:
     """The scans recorded below `path`, a folder on shared storage. It holds offsets and never a secret.
 
-    Every scan adds a folder of its own, which counts once Spark has marked it complete. A scan that
+    Every scan adds a folder of its own, which counts once it is marked complete. A scan that
     was stopped is therefore repeated, and two that run at once only do some work twice.
     """
 
@@ -79,7 +79,8 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """A row per blob and scan: `blob_id`, the `rule_ids` that were applied, and their `findings`."""
-        complete = [marker.removesuffix("/_SUCCESS") for marker in glob(self.spark, f"{self.path}/scan-*/_SUCCESS")]
+        markers = glob(self.spark, f"{glob_escaped(self.path)}/scan-*/_SUCCESS")
+        complete = [glob_escaped(marker.removesuffix("/_SUCCESS")) for marker in markers]
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*complete)
 
     def pending(self, versions: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ class SecretLedger:
         blobs = blobs.join(pending.select("blob_id"), "blob_id", "semi").join(pending, "blob_id")
         entries = blobs.selectExpr("blob_id", "rule_ids", f"concat({listed(map(_findings, self.rules))}) AS findings")
         with lean_execution(self.spark):
-            entries.write.parquet(f"{self.path}/scan-{uuid.uuid4().hex}")
+            entries.write.options(**WITH_SUCCESS_MARKER).parquet(f"{self.path}/scan-{uuid.uuid4().hex}")
 
     def scan(self, versions: DataFrame) -> DataFrame:
         """Update the ledger and return every row of `versions` with the `secret_spans` of its whole `text`.
