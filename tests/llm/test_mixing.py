@@ -69,6 +69,13 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     assert [row["text"] for row in result] == ["twin"] * 6 and keeps_clashing_columns(result)
 
 
+def test_a_crowd_of_equal_rows_is_not_restored_by_one_task(spark, as_if_huge):
+    docs = documents(spark, *[{"doc_id": None, "text": "twin"}] * 6000, "other")
+    mixed = mix_sources(docs, weights(spark, ("s", 1))).selectExpr("text", "spark_partition_id() AS task").collect()
+    assert Counter(row.text for row in mixed) == {"twin": 6000, "other": 1}
+    assert max(Counter(row.task for row in mixed).values()) < len(mixed) / 5
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words(spark, tmp_path, texts):
     result = rows_of(source_mix(spark, as_data_dir(tmp_path, documents(spark, *texts))))

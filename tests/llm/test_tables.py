@@ -1,6 +1,7 @@
 """The table steps that the corpus operators share."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -31,4 +32,12 @@ def test_attaching_computes_the_key_ahead_of_the_shuffle(sides):
 
 
 def test_a_row_may_be_repeated_more_often_than_one_array_holds(spark):
-    assert column(repeated(spark.range(1).selectExpr("150000L AS copy"), "copy"), "copy", "copy") == [*range(150_000)]
+    copies = repeated(spark.range(1).selectExpr("id", "150000L AS copy"), "copy", "id")
+    assert column(copies, "copy", "copy") == [*range(150_000)]
+
+
+def test_many_tasks_make_the_copies_of_a_crowded_row(spark, as_if_huge):
+    copies = repeated(spark.range(3).selectExpr("id", "if(id = 0, 8000L, id) AS copy"), "copy", "id")
+    rows = copies.selectExpr("id", "copy", "spark_partition_id() AS task").collect()
+    assert sorted((row.id, row.copy) for row in rows) == [*((0, n) for n in range(8000)), (1, 0), (2, 0), (2, 1)]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5

@@ -71,6 +71,14 @@ def test_segments_across_files_repeated_rows_and_null_ids(spark, tmp_path):
         write_archives(pages(spark), str(path), NOON)
 
 
+def test_a_crowd_of_equal_rows_is_written_by_many_tasks(spark, tmp_path, as_if_huge):
+    write_archives(pages(spark, *[(None, "x" * 1000)] * 6000), f"{tmp_path}/archives", NOON)
+    records = read_archives(spark, f"{tmp_path}/archives").where("record_type <> 'warcinfo'").collect()
+    assert Counter(row.record_type for row in records) == {"response": 1, "revisit": 5999}
+    assert len({row.record_id for row in records}) == 6000
+    assert max(Counter(row.archive for row in records).values()) < len(records) / 5
+
+
 def test_damage_is_reported_record_by_record(spark, tmp_path):
     digest = {"WARC-Payload-Digest": "sha1:" + "A" * 32}
     first = [segment("whole", 3, b"c", 3), segment("gap", 1, b"a"), segment("short", 1, b"a"), segment("open", 1, b"a")]

@@ -59,8 +59,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     def taken() -> DataFrame:
         return aggregate(_plan(docs, weights, mix).where("copies > 0"), ["key"], **{copies: "sum(copies)"})
 
-    chosen = pick(docs, _KEY, stored_alone(docs.sparkSession, "mix-copies", taken))
-    return repeated(chosen, copies).drop(copies)
+    counts = stored_alone(docs.sparkSession, "mix-copies", taken)
+    return repeated(pick(docs, _KEY, counts), copies, _KEY, counts).drop(copies)
 
 
 def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

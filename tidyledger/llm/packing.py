@@ -100,7 +100,7 @@ def _plan(sizes: DataFrame, packing: Packing) -> DataFrame:
     starts = f"posexplode(sequence(0L, size - 1, {packing.max_length}L)) AS (piece, start)"
     length = f"int(least(size - start, {packing.max_length})) AS n_tokens"
     # The copies of a row are numbered, so that they draw different places and do not fill one batch.
-    copies = repeated(sizes.where("size > 0"), "copy")
+    copies = repeated(sizes.where("size > 0"), "copy", "key")
     sequences = copies.selectExpr("*", starts).selectExpr(
         "key", "doc_id", "piece", length, f"xxhash64({packing.seed}, key, copy, piece) AS draw"
     )

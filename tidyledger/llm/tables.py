@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidyledger.operators.frames import row_hash, unused_name, with_columns
 from tidyledger.operators.lookup import salted_join
 from tidyledger.operators.sequences import OrderedGroups, Running
+from tidyledger.operators.sizing import GROUP_ROWS
 from tidyledger.storage import materialize, scratch_folder, scratch_scope
 
 KEY_TYPE = "struct<high bigint, low bigint>"
@@ -81,11 +82,18 @@ def pick(docs: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
     return salted_join(keyed, chosen, ["key"], "inner", [hidden], ["key"]).dropDuplicates([hidden]).drop(hidden)
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive column `times` says, which then numbers the copies from 0."""
-    first = unused_name("_first_copy", rows)
-    runs = with_columns(rows, **{first: f"explode(sequence(0L, {times} - 1, {_COPIES_PER_ARRAY}L))"})
-    copies = f"explode(sequence({first}, least({first} + {_COPIES_PER_ARRAY}, {times}) - 1))"
+def repeated(rows: DataFrame, times: str, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """Each row as often as its positive column `times` says, which then numbers the copies from 0.
+
+    If any row has too many copies for one task, they are dealt out in runs, for which the expression
+    `key` tells the rows apart. Where `rows` is costly, pass the stored table of `counts` that `times` came from.
+    """
+    spark, first = rows.sparkSession, unused_name("_first_copy", rows)
+    run_length = min(GROUP_ROWS.of(spark), _COPIES_PER_ARRAY)
+    runs = with_columns(rows, **{first: f"explode(sequence(0L, {times} - 1, {run_length}L))"})
+    if (rows if counts is None else counts).where(f"{times} > {run_length}").count():
+        runs = runs.repartition(task_count(spark), F.expr(key), first)
+    copies = f"explode(sequence({first}, least({first} + {run_length}, {times}) - 1))"
     return with_columns(runs, **{times: copies}).drop(first)
 
 

@@ -83,7 +83,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, layout: A
     folder.filesystem.create_dir(folder.root)
     pages = pages.select("page_id", "url", "html")
     with scratch_scope(spark):
-        rows = repeated(pick(pages, _KEY, _plan_revisits(pages, layout)), "copy").sortWithinPartitions("own", "copy")
+        plan = _plan_revisits(pages, layout)
+        rows = repeated(pick(pages, _KEY, plan), "copy", "own", plan).sortWithinPartitions("own", "copy")
         rows = rows.selectExpr("page_id", "binary(url) AS url", f"{_PAYLOAD} AS payload", "own", "copy", "original")
         stored(map_rows(rows, partial(_write_files, folder, date, layout), "archive string"), "archive-names")
 
