@@ -66,3 +66,11 @@ def test_a_refresh_shuffles_the_delivery_and_not_the_stored_records(spark, tmp_p
         keeper.refresh(CONFIG)
     assert max(joined) < 300 and max(ranked) < 50
     assert_equal_to_a_full_run(keeper, SALES + NEW_SALES)
+
+
+def test_taking_records_back_shuffles_only_those_that_differ(spark, tmp_path, joined):
+    keeper = keeper_below(spark, str(tmp_path))
+    keeper.replace_all(frame(spark, [SALES[0] | {"block": "none"}, *SALES[1:], *NEW_SALES], "resale_records"))
+    keeper.replace_all(frame(spark, SALES, "resale_records"))
+    assert_same_rows(keeper._current().select(*SALES[0]), SALES)
+    assert max(joined) < 300
