@@ -5,6 +5,7 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, assert_same_rows, frame, records
 from tests.test_updates import assert_equal_to_a_full_run
+from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import stages
@@ -74,3 +75,12 @@ def test_taking_records_back_shuffles_only_those_that_differ(spark, tmp_path, jo
     keeper.replace_all(frame(spark, SALES, "resale_records"))
     assert_same_rows(keeper._current().select(*SALES[0]), SALES)
     assert max(joined) < 300
+
+
+def test_a_backfill_ranks_only_refiled_sales(spark, tmp_path, ranked):
+    keeper, wider = keeper_below(spark, str(tmp_path)), RunConfig("2010-01", as_of_date=CONFIG.as_of_date)
+    keeper.replace_all(frame(spark, SALES, "resale_records"))
+    keeper.refresh(CONFIG)
+    keeper.refresh(wider)
+    assert max(ranked) < 50
+    assert_equal_to_a_full_run(keeper, SALES, wider)
