@@ -3,12 +3,13 @@
 import pytest
 
 from tests.brute_force import Run
-from tests.support import CONFIG, assert_same_rows, frame, records
+from tests.support import CONFIG, NOON, assert_same_rows, frame, records
 from tests.test_updates import assert_equal_to_a_full_run
 from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
-from tidyledger.plans import stages
+from tidyledger.plans import deliveries, stages
+from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import keeper_below
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
@@ -84,3 +85,14 @@ def test_a_backfill_ranks_only_refiled_sales(spark, tmp_path, ranked):
     keeper.refresh(wider)
     assert max(ranked) < 50
     assert_equal_to_a_full_run(keeper, SALES, wider)
+
+
+def test_merging_deliveries_leaves_unrelated_stored_sales_in_place(spark, tmp_path, joined):
+    stored, store = frame(spark, SALES, "resale_records"), deliveries.SalesStore(spark, str(tmp_path))
+    refiled = [SALES[4] | {"resale_price": "999000"}, SALES[5] | {"resale_price": "1"}]
+    batch = [row | {"published_at": NOON} for row in NEW_SALES + [row | {"source_file": "b.csv"} for row in refiled]]
+    store.start(Zones(stored, CONFIG))
+    store.merge(frame(spark, batch, "resale_deliveries"), deliveries.categories_of_run(stored, CONFIG), CONFIG)
+    states = dict(store.read().groupBy("state").count().collect())
+    assert states == {"UNCHANGED": len(Run(SALES, CONFIG).cleaned) - 1, "REPLACED": 1, "INSERTED": len(NEW_SALES)}
+    assert max(joined) < 300
