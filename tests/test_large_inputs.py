@@ -9,6 +9,9 @@ from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import deliveries, stages
+from tidyledger.plans.manifest import COUNT_OF_ZONE
+from tidyledger.plans.recovery import stop_halfway, verify_output
+from tidyledger.plans.run import run_records
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import keeper_below
 
@@ -96,3 +99,13 @@ def test_merging_deliveries_leaves_unrelated_stored_sales_in_place(spark, tmp_pa
     states = dict(store.read().groupBy("state").count().collect())
     assert states == {"UNCHANGED": len(Run(SALES, CONFIG).cleaned) - 1, "REPLACED": 1, "INSERTED": len(NEW_SALES)}
     assert max(joined) < 300
+
+
+def test_a_restart_replaces_plain_zones_by_gzipped_ones(spark, tmp_path, set_limit):
+    stop_halfway(frame(spark, NEW_SALES, "resale_records"), str(tmp_path), CONFIG, written={"cleaned"})
+    assert list(tmp_path.glob("cleaned/*.csv"))
+    set_limit(sizing.PLAIN_CSV_BYTES, -1)
+    run_records(frame(spark, SALES, "resale_records"), str(tmp_path), CONFIG)
+    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".gz"}
+    found = {zone: set(counts) for zone, *counts in verify_output(spark, str(tmp_path)).collect()}
+    assert found == {zone: {Run(SALES, CONFIG).counts[count]} for zone, count in COUNT_OF_ZONE.items()}
