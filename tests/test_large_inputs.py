@@ -3,8 +3,10 @@
 import pytest
 
 from tests.brute_force import Run
-from tests.support import CONFIG, NOON, assert_same_rows, frame, records
+from tests.support import CONFIG, NOON, assert_same_rows, frame, month, records, transactions
 from tests.test_updates import assert_equal_to_a_full_run
+from tidyledger.analytics.comparables import value_by_comparables
+from tidyledger.analytics.sales import usable_sales
 from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
@@ -109,3 +111,21 @@ def test_a_restart_replaces_plain_zones_by_gzipped_ones(spark, tmp_path, set_lim
     assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".gz"}
     found = {zone: set(counts) for zone, *counts in verify_output(spark, str(tmp_path)).collect()}
     assert found == {zone: {Run(SALES, CONFIG).counts[count]} for zone, count in COUNT_OF_ZONE.items()}
+
+
+def test_only_sales_of_crowded_streets_are_copied_ahead_of_a_shuffle(spark, set_limit, joined):
+    set_limit(sizing.GROUP_ROWS, 90)
+    changes = [
+        {"street_name": str(max(n // 30, 1)), "month_date": month(n * 7 % 20), "floor_area_sqm": 80.0 + n % 11}
+        for n in range(360)
+    ]
+    rows = transactions(*changes)
+    valued = value_by_comparables(usable_sales(frame(spark, rows, "flat_transactions"))).collect()
+    assert max(joined) <= 60 * 12 and len(valued) == len(rows)
+    for sale in valued:
+        candidates = sorted(
+            (abs(other["floor_area_sqm"] - sale.floor_area_sqm), sale.month_date - other["month_date"], other["txn_id"])
+            for other in rows
+            if other["street_name"] == sale.street_name and 0 < (sale.month_date - other["month_date"]).days <= 366
+        )
+        assert sale.comparable_ids == [txn_id for *_, txn_id in candidates[:5]]

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tidyledger.operators.frames import aggregate, union_all, with_columns
-from tidyledger.operators.lookup import lookup
+from tidyledger.operators.frames import aggregate_by_sorting, listed, union_all, with_columns
+from tidyledger.operators.lookup import Lookup, lookup
 from tidyledger.operators.sequences import OrderedGroups, Running
+from tidyledger.operators.sizing import largest_input_bytes, tasks_for
 from tidyledger.operators.skew import crowded_groups
 from tidyledger.operators.survivorship import first_rows
 from tidyledger.storage import materialize
 
 _STREET = ("town", "street_name", "flat_type")
-_CELL = (*_STREET, "sale_month", "floor_area_sqm")
+_POOL = (*_STREET, "sale_month")
+_CELL = (*_POOL, "floor_area_sqm")
 # Differences in area are compared to six decimals. Slots are ten times as wide, so a candidate
 # is strictly farther away than all those at least two slots nearer.
 _SLOT = "rint(floor_area_sqm * 100000)"
+_OFFER = "struct(floor_area_sqm AS area, -sale_month AS age, txn_id, price_per_sqm)"
 _OFFERS = "size(offers) > 0"
 
 
@@ -41,18 +42,54 @@ def value_by_comparables(sales: DataFrame, count: int = 5, months: int = 12) ->
 
 def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
     """`comparable_ids` and their median unit price, `comparable_rate`, for each cell."""
-    pool = [*_STREET, "sale_month"]
-    asking = leaders.where("position = 1").selectExpr(*pool, f"{_SLOT} AS slot", "floor_area_sqm AS asked")
+    crowded = crowded_groups(leaders, _STREET)
+    if crowded is None:
+        return _chosen(_slots_by_street(leaders, months), count)
+    streets = Lookup(crowded.select(*_STREET), _STREET)
+    quiet, busy = (streets.join(leaders, how) for how in ("anti", "semi"))
+    return _chosen(_slots_by_street(quiet, months), count).union(_chosen(_slots_by_pool(busy, months), count))
+
+
+def _slots_by_street(leaders: DataFrame, months: int) -> OrderedGroups:
+    """A street meets in one task, and only there is each sale copied for the later months that have sales."""
+    size = largest_input_bytes(leaders)
+    streets = leaders.repartition(tasks_for(leaders.sparkSession, size and size * months), *_STREET)
+    later = f"PARTITION BY {listed(_STREET)} ORDER BY sale_month RANGE BETWEEN CURRENT ROW AND {months} FOLLOWING"
+    copies = with_columns(streets, pools=f"collect_set(sale_month) OVER ({later})")
+    entries = with_columns(copies, pool="explode(pools)").selectExpr(
+        *_STREET,
+        "pool AS sale_month",
+        f"{_SLOT} AS slot",
+        "if(pool = sale_month AND position = 1, floor_area_sqm, NULL) AS asked",
+        f"if(pool > sale_month, {_OFFER}, NULL) AS offer",
+    )
+    return OrderedGroups(_gathered(entries), _POOL, ["slot"])
+
+
+def _slots_by_pool(leaders: DataFrame, months: int) -> OrderedGroups:
+    """For crowded streets: each month gets a task of its own, and a crowded one is cut into ranges of area."""
+    asking = leaders.where("position = 1").selectExpr(*_POOL, f"{_SLOT} AS slot", "floor_area_sqm AS asked")
     offers = leaders.selectExpr(
         *_STREET,
         f"{_SLOT} AS slot",
-        "struct(floor_area_sqm AS area, -sale_month AS age, txn_id, price_per_sqm) AS offer",
+        f"{_OFFER} AS offer",
         f"explode(sequence(sale_month + 1, sale_month + {months})) AS sale_month",
     )
-    offers = lookup(offers, leaders.selectExpr(*pool).distinct(), pool, "semi")
-    slots = _ordered_slots(union_all([asking, offers]), pool).looking_back(earlier=Running("sum", f"int({_OFFERS})"))
+    entries = union_all([asking, lookup(offers, leaders.selectExpr(*_POOL).distinct(), _POOL, "semi")])
+    if crowded_groups(entries, _POOL) is None:
+        return OrderedGroups(_gathered(entries.repartition(*_POOL)), _POOL, ["slot"])
+    return OrderedGroups.sliced(_gathered(entries), _POOL, ["slot"])
+
+
+def _gathered(entries: DataFrame) -> DataFrame:
+    """The areas `asked` and the `offers` in each slot."""
+    return aggregate_by_sorting(entries, [*_POOL, "slot"], asked="collect_list(asked)", offers="collect_list(offer)")
+
+
+def _chosen(slots: OrderedGroups, count: int) -> DataFrame:
+    slots = slots.looking_back(earlier=Running("sum", f"int({_OFFERS})"))
     nearby = slots.around("nearby", f"if({_OFFERS}, offers, NULL)", f"nvl(earlier, 0) + int({_OFFERS})", count + 1)
-    cells = nearby.selectExpr(*pool, "nearby", "explode(asked) AS floor_area_sqm")
+    cells = nearby.selectExpr(*_POOL, "nearby", "explode(asked) AS floor_area_sqm")
     ranked = """transform(flatten(nearby), offer -> struct(
         rint(abs(offer.area - floor_area_sqm) * 1000000) AS gap, offer.age, offer.txn_id, offer.price_per_sqm))"""
     chosen = with_columns(cells, chosen=f"slice(sort_array({ranked}), 1, {count})").where("size(nearby) > 0")
@@ -60,11 +97,3 @@ def _nearest(leaders: DataFrame, count: int, months: int) -> DataFrame:
     return with_columns(chosen, rates="sort_array(chosen.price_per_sqm)").selectExpr(
         *_CELL, "chosen.txn_id AS comparable_ids", f"{middle} AS comparable_rate"
     )
-
-
-def _ordered_slots(entries: DataFrame, pool: Sequence[str]) -> OrderedGroups:
-    """The areas `asked` and the `offers` in each slot. A crowded pool is cut into ranges of area."""
-    gathered = {"asked": "collect_list(asked)", "offers": "collect_list(offer)"}
-    if crowded_groups(entries, pool) is None:
-        return OrderedGroups(aggregate(entries.repartition(*pool), [*pool, "slot"], **gathered), pool, ["slot"])
-    return OrderedGroups.sliced(aggregate(entries, [*pool, "slot"], **gathered), pool, ["slot"])
