@@ -1,5 +1,8 @@
 """The plans for large inputs give the usual results, and move only the rows and bytes that they must."""
 
+import csv
+import gzip
+
 import pytest
 
 from tests.brute_force import Run
@@ -16,6 +19,7 @@ from tidyledger.plans.recovery import stop_halfway, verify_output
 from tidyledger.plans.run import run_records
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import keeper_below
+from tidyledger.sinks.csv import write_zone_csv
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
 SALES = records(
@@ -129,3 +133,13 @@ def test_only_sales_of_crowded_streets_are_copied_ahead_of_a_shuffle(spark, set_
             if other["street_name"] == sale.street_name and 0 < (sale.month_date - other["month_date"]).days <= 366
         )
         assert sale.comparable_ids == [txn_id for *_, txn_id in candidates[:5]]
+
+
+def test_a_gzipped_zone_is_ordinary_csv_with_a_header(spark, tmp_path, set_limit):
+    set_limit(sizing.PLAIN_CSV_BYTES, -1)
+    write_zone_csv(frame(spark, SALES, "resale_records").coalesce(1), str(tmp_path / "zone"))
+    (path,) = tmp_path.glob("zone/*.csv.gz")
+    as_text = [{name: str(value or "") for name, value in row.items()} for row in SALES]
+    with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
+        assert_same_rows(csv.DictReader(file), as_text)
+    assert path.stat().st_size < 20 * len(SALES)
