@@ -6,14 +6,14 @@ import gzip
 import pytest
 
 from tests.brute_force import Run
-from tests.support import CONFIG, NOON, assert_same_rows, frame, month, records, transactions
+from tests.support import CONFIG, NOON, assert_same_rows, column, frame, month, plan_of, records, transactions
 from tests.test_updates import assert_equal_to_a_full_run
 from tidyledger.analytics.comparables import value_by_comparables
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
-from tidyledger.plans import deliveries, stages
+from tidyledger.plans import audit, deliveries, stages
 from tidyledger.plans.manifest import COUNT_OF_ZONE
 from tidyledger.plans.recovery import stop_halfway, verify_output
 from tidyledger.plans.run import run_records
@@ -143,3 +143,19 @@ def test_a_gzipped_zone_is_ordinary_csv_with_a_header(spark, tmp_path, set_limit
     with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
         assert_same_rows(csv.DictReader(file), as_text)
     assert path.stat().st_size < 20 * len(SALES)
+
+
+@pytest.mark.parametrize("fingerprints_collide", [False, True])
+def test_the_audit_counts_by_fingerprints_and_stays_exact(spark, monkeypatch, fingerprints_collide):
+    if fingerprints_collide:
+        monkeypatch.setattr(audit, "fingerprint", lambda value: f"left({value}, 1)")
+    figures = audit.audit(Zones(frame(spark, NEW_SALES, "resale_records"), CONFIG, reused=True))
+    assert ("sha2" in plan_of(figures)) == fingerprints_collide
+    assert set(figures.select("distinct_sales", "distinct_identifiers", "distinct_hashes").first()) == {len(NEW_SALES)}
+
+
+def test_of_many_peer_groups_only_the_sales_of_rare_ones_are_shuffled(spark, joined):
+    rows = transactions(*({"town": f"T{n}" if n < 100 else "T", "resale_price": 1e5 + 1e3 * n} for n in range(600)))
+    identified = stages.with_identifier(frame(spark, rows, "flat_transactions"))
+    assert column(identified, "peer_mean_price", by="txn_id") == [1e5 + 1e3 * n for n in range(100)] + [449_500] * 500
+    assert max(joined) == 100
