@@ -16,9 +16,10 @@ from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import audit, deliveries, stages
 from tidyledger.plans.manifest import COUNT_OF_ZONE
 from tidyledger.plans.recovery import stop_halfway, verify_output
+from tidyledger.plans.release import try_release
 from tidyledger.plans.run import run_records
 from tidyledger.plans.zones import Zones
-from tidyledger.queries.common import keeper_below
+from tidyledger.queries.common import catalog_below, keeper_below
 from tidyledger.sinks.csv import write_zone_csv
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
@@ -159,3 +160,10 @@ def test_of_many_peer_groups_only_the_sales_of_rare_ones_are_shuffled(spark, joi
     identified = stages.with_identifier(frame(spark, rows, "flat_transactions"))
     assert column(identified, "peer_mean_price", by="txn_id") == [1e5 + 1e3 * n for n in range(100)] + [449_500] * 500
     assert max(joined) == 100
+
+
+def test_a_refused_release_reports_exact_counts(spark, tmp_path, ranked):
+    rows, catalog = frame(spark, NEW_SALES, "resale_records"), catalog_below(spark, str(tmp_path))
+    outcome = try_release(1, rows, catalog, str(tmp_path), CONFIG, lambda identifier: f"left({identifier}, 3)")
+    assert outcome == {"release_id": 1, "status": "HASH_COLLISION", "distinct_identifiers": 150, "distinct_hashes": 15}
+    assert max(ranked) == 0 and not list(tmp_path.iterdir())
