@@ -14,6 +14,7 @@ from tidyledger.config import RunConfig
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import audit, deliveries, stages
+from tidyledger.plans.identity import disclosure_risk
 from tidyledger.plans.manifest import COUNT_OF_ZONE
 from tidyledger.plans.recovery import stop_halfway, verify_output
 from tidyledger.plans.release import try_release
@@ -167,3 +168,10 @@ def test_a_refused_release_reports_exact_counts(spark, tmp_path, ranked):
     outcome = try_release(1, rows, catalog, str(tmp_path), CONFIG, lambda identifier: f"left({identifier}, 3)")
     assert outcome == {"release_id": 1, "status": "HASH_COLLISION", "distinct_identifiers": 150, "distinct_hashes": 15}
     assert max(ranked) == 0 and not list(tmp_path.iterdir())
+
+
+def test_each_kind_of_outside_knowledge_is_counted_by_its_own_tasks(spark):
+    sales = spark.range(100).selectExpr("id % 2 AS town", "id AS block")
+    risks = disclosure_risk(sales, {"town": ["town"], "address": ["town", "block"]})
+    assert "Expand" not in plan_of(risks)
+    assert sorted(map(tuple, risks.collect())) == [("address", 100, 100, 100, 100, 1.0), ("town", 100, 2, 0, 0, 0.0)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger.functions.text import literal
-from tidyledger.operators.frames import aggregate, aggregate_by_sorting, listed, with_columns
+from tidyledger.operators.frames import aggregate, aggregate_by_sorting, listed, union_all, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups, Running
 from tidyledger.schema import SALE_KEY, source_order
@@ -68,20 +68,16 @@ def disclosure_risk(
     """How well sales hide among others from someone with each kind of `knowledge` (k-anonymity; Sweeney, 2002).
 
     Sales that agree in the known columns form a group. `unique_sales` are alone in theirs, and
-    `exposed_sales` are in a group smaller than `crowd`. All kinds are counted in one scan.
+    `exposed_sales` are in a group smaller than `crowd`. Each kind is counted from its own columns,
+    so a task never holds the groups of more than one.
     """
-    columns = list(dict.fromkeys(name for known in knowledge.values() for name in known))
-    groups = hashed.groupingSets([list(known) for known in knowledge.values()], *columns).agg(
-        F.grouping_id().alias("unknown_columns"), F.count("*").alias("sales")
+    groups = union_all(
+        hashed.groupBy(*known).agg(F.count("*").alias("sales")).selectExpr(f"{literal(name)} AS knowledge", "sales")
+        for name, known in knowledge.items()
     )
-
-    def grouping_id(known: Sequence[str]) -> int:
-        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in known)
-
-    names = " ".join(f"WHEN {grouping_id(known)} THEN {literal(name)}" for name, known in knowledge.items())
     risks = aggregate(
         groups,
-        [f"CASE unknown_columns {names} END AS knowledge"],
+        ["knowledge"],
         sale_count="sum(sales)",
         group_count="count(*)",
         unique_sales="count_if(sales = 1)",
