@@ -175,3 +175,10 @@ def test_each_kind_of_outside_knowledge_is_counted_by_its_own_tasks(spark):
     risks = disclosure_risk(sales, {"town": ["town"], "address": ["town", "block"]})
     assert "Expand" not in plan_of(risks)
     assert sorted(map(tuple, risks.collect())) == [("address", 100, 100, 100, 100, 1.0), ("town", 100, 2, 0, 0, 0.0)]
+
+
+def test_combining_deliveries_shuffles_only_the_records_that_they_may_replace(spark, joined):
+    delivered = [SALES[0] | {"block": "7B"}, *NEW_SALES]
+    combined = deliveries.combined_input(*(frame(spark, rows, "resale_records") for rows in (SALES, delivered * 2)))
+    assert_same_rows(combined, SALES[1:] + delivered)
+    assert max(joined) < 50
