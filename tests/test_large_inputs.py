@@ -16,12 +16,13 @@ from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import audit, deliveries, stages
 from tidyledger.plans.identity import disclosure_risk
 from tidyledger.plans.manifest import COUNT_OF_ZONE
+from tidyledger.plans.ordering import read_export
 from tidyledger.plans.recovery import stop_halfway, verify_output
 from tidyledger.plans.release import try_release
 from tidyledger.plans.run import run_records
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import catalog_below, keeper_below
-from tidyledger.sinks.csv import write_zone_csv
+from tidyledger.sinks.csv import write_csv, write_zone_csv
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
 SALES = records(
@@ -182,3 +183,12 @@ def test_combining_deliveries_shuffles_only_the_records_that_they_may_replace(sp
     combined = deliveries.combined_input(*(frame(spark, rows, "resale_records") for rows in (SALES, delivered * 2)))
     assert_same_rows(combined, SALES[1:] + delivered)
     assert max(joined) < 50
+
+
+def test_an_export_is_numbered_across_files_without_python_workers(spark, tmp_path, monkeypatch):
+    output = tmp_path / "export [1]"
+    write_csv(spark.range(1, 901, numPartitions=30), str(output / "cleaned"))
+    write_csv(spark.range(0), str(output / "failed"))
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
+    expected = [{"zone": "cleaned", "position": position, "id": str(position)} for position in range(1, 901)]
+    assert_same_rows(read_export(spark, str(output), ["id"]), expected)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyledger.functions.text import quoted
 from tidyledger.operators.frames import aggregate, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.survivorship import standing
@@ -19,10 +20,8 @@ from tidyledger.plans.stages import IS_DUPLICATE
 from tidyledger.plans.zones import Zones
 from tidyledger.schema import FIELDS, LEASE_COLUMNS, SALE_KEY, source_order
 from tidyledger.session import run_together
-from tidyledger.sinks.csv import write_csv
-from tidyledger.sources.csv_scan import read_records
-from tidyledger.sources.folders import open_input
-from tidyledger.storage import materialize
+from tidyledger.sinks.csv import read_csv, write_csv
+from tidyledger.storage import COMPACT, glob_escaped, materialize
 
 _SALE_BY_SALE = [*(term for name in SALE_KEY for term in (f"{name} IS NULL", name)), "-resale_price"]
 
@@ -63,13 +62,24 @@ def export_in_order(zones: Zones, output_dir: str) -> None:
 
 
 def read_export(spark: SparkSession, output_dir: str, columns: Sequence[str]) -> DataFrame:
-    """`zone`, `position` from 1 within it, and `columns` as text, from the files of `export_in_order`."""
-    aliases = {f"exported_{index}": name for index, name in enumerate(columns)}
-    records = read_records(open_input(spark, output_dir), aliases, null_markers=[""])
-    records = materialize(with_columns(records, zone="substring_index(path, '/', 1)"), "export")
-    earlier_files = "sum(records) OVER (PARTITION BY zone ORDER BY length(path), path) - records"
-    offsets = aggregate(records, ["zone", "path"], records="count(*)").selectExpr("path", f"{earlier_files} AS skipped")
-    exported = (f"{alias} AS {name}" for alias, name in aliases.items())
-    return lookup(records, offsets, ["path"]).selectExpr(
-        "zone", "skipped + source_row_number - 1 AS position", *exported
-    )
+    """`zone`, `position` from 1 within it, and `columns` as text, from the files of `export_in_order`.
+
+    One task reads a file from end to end and numbers its records without gaps, so one offset per file places them.
+    """
+
+    def numbered(zone: str) -> DataFrame:
+        rows = read_csv(spark, glob_escaped(f"{output_dir}/{zone}"))
+        cells = (quoted(name) if name in rows.columns else "string(NULL)" for name in columns)
+        return rows.selectExpr(
+            f"'{zone}' AS zone",
+            "_metadata.file_name AS file",
+            "monotonically_increasing_id() AS number",
+            *(f"{cell} AS exported_{index}" for index, cell in enumerate(cells)),
+        )
+
+    records = materialize(numbered("cleaned").union(numbered("failed")), "export", **COMPACT)
+    files = aggregate(records, ["zone", "file"], records="count(*)", first_number="min(number)")
+    earlier_files = "sum(records) OVER (PARTITION BY zone ORDER BY length(file), file) - records"
+    offsets = files.selectExpr("zone", "file", f"{earlier_files} + 1 - first_number AS shift")
+    exported = (f"exported_{index} AS {name}" for index, name in enumerate(columns))
+    return lookup(records, offsets, ["zone", "file"]).selectExpr("zone", "number + shift AS position", *exported)
