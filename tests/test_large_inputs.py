@@ -22,6 +22,7 @@ from tidyledger.plans.release import try_release
 from tidyledger.plans.run import run_records
 from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import catalog_below, keeper_below
+from tidyledger.sinks.catalog import PUBLISHED_ZONES
 from tidyledger.sinks.csv import write_csv, write_zone_csv
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
@@ -192,3 +193,18 @@ def test_an_export_is_numbered_across_files_without_python_workers(spark, tmp_pa
     monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
     expected = [{"zone": "cleaned", "position": position, "id": str(position)} for position in range(1, 901)]
     assert_same_rows(read_export(spark, str(output), ["id"]), expected)
+
+
+def test_publishing_keeps_partitions_open_and_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch):
+    rows = frame(spark, transactions({}, {"month_date": month(3)}), "flat_transactions")
+    setting, save, seen = "spark.sql.maxConcurrentOutputFileWriters", type(rows.write).saveAsTable, []
+
+    def watched(writer, name):
+        seen.append(int(spark.conf.get(setting)))
+        save(writer, name)
+
+    monkeypatch.setattr(type(rows.write), "saveAsTable", watched)
+    catalog = catalog_below(spark, str(tmp_path))
+    catalog.publish(dict.fromkeys(PUBLISHED_ZONES, rows))
+    assert min(seen) > 1 and spark.conf.get(setting) == "0"
+    assert catalog.partitions("hashed") == {(2016, 1), (2012, 4)}
