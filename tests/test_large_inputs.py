@@ -208,3 +208,11 @@ def test_publishing_keeps_partitions_open_and_leaves_the_session_as_it_was(spark
     catalog.publish(dict.fromkeys(PUBLISHED_ZONES, rows))
     assert min(seen) > 1 and spark.conf.get(setting) == "0"
     assert catalog.partitions("hashed") == {(2016, 1), (2012, 4)}
+
+
+def test_colliding_fingerprints_of_distinct_hashes_stop_no_publication(spark, monkeypatch):
+    monkeypatch.setattr(stages, "fingerprint", lambda _: "0")
+    identified = spark.range(100).selectExpr("string(id) AS resale_identifier")
+    assert stages.require_distinct_hashes(identified) is identified
+    with pytest.raises(stages.HashCollisionError, match="100 distinct identifiers gave 10 distinct"):
+        stages.require_distinct_hashes(identified, lambda identifier: f"right({identifier}, 1)")

@@ -21,7 +21,7 @@ from tidyledger.functions.months import parse_month
 from tidyledger.functions.numbers import is_positive, parse_number, parse_whole_number
 from tidyledger.functions.storeys import has_band_format, is_descending
 from tidyledger.functions.text import category_value, literals, needs_squeezing, squeeze_spaces
-from tidyledger.operators.frames import aggregate, listed, with_columns
+from tidyledger.operators.frames import aggregate, fingerprint, listed, with_columns
 from tidyledger.operators.lookup import Lookup, LongTailLookup
 from tidyledger.operators.outliers import is_outlier, with_bounds
 from tidyledger.operators.profiling import value_counts
@@ -261,13 +261,17 @@ def with_hash(identified: DataFrame, hash_of: Hashing | None = None) -> DataFram
 
 
 def require_distinct_hashes(identified: DataFrame, hash_of: Hashing | None = None) -> DataFrame:
-    """Return `identified` after making sure that `with_hash` gives no two of its identifiers the same hash."""
+    """Return `identified` after making sure that `with_hash` gives no two of its identifiers the same hash.
+
+    Distinct fingerprints prove distinct hashes, so the hashes themselves are shuffled only if that proof fails.
+    """
     pairs = with_hash(identified.selectExpr("resale_identifier").distinct(), hash_of)
-    counts = aggregate(pairs, [], clear="count(resale_identifier)", hashes="count(DISTINCT hashed_resale_identifier)")
-    clear, hashes = counts.first()
-    if clear != hashes:
-        raise HashCollisionError(clear, hashes)
-    return identified
+    for value in (fingerprint("hashed_resale_identifier"), "hashed_resale_identifier"):
+        counts = aggregate(pairs, [], clear="count(resale_identifier)", hashes=f"count(DISTINCT {value})")
+        clear, hashes = counts.first()
+        if clear == hashes:
+            return identified
+    raise HashCollisionError(clear, hashes)
 
 
 class HashCollisionError(RuntimeError):
