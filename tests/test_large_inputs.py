@@ -8,6 +8,7 @@ import pytest
 from tests.brute_force import Run
 from tests.support import CONFIG, NOON, assert_same_rows, column, frame, month, plan_of, records, transactions
 from tests.test_updates import assert_equal_to_a_full_run
+from tidyledger.analytics import linkage
 from tidyledger.analytics.comparables import value_by_comparables
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.config import RunConfig
@@ -216,3 +217,12 @@ def test_colliding_fingerprints_of_distinct_hashes_stop_no_publication(spark, mo
     assert stages.require_distinct_hashes(identified) is identified
     with pytest.raises(stages.HashCollisionError, match="100 distinct identifiers gave 10 distinct"):
         stages.require_distinct_hashes(identified, lambda identifier: f"right({identifier}, 1)")
+
+
+def test_sales_without_a_like_sale_nearby_are_not_clustered(spark, monkeypatch):
+    clustered = rows_passed_to(monkeypatch, linkage, "aggregate_by_sorting")
+    refiled = [{"block": "1A", "month_date": month(offset)} for offset in (0, 1, 3, 5, 5)]
+    rows = transactions(*refiled, *({"block": str(block)} for block in range(500)))
+    found = linkage.near_duplicates(usable_sales(frame(spark, rows, "flat_transactions")))
+    assert dict(found.select("txn_id", "cluster_id").collect()) == {1: 1, 2: 1, 4: 4, 5: 4}
+    assert max(clustered) < 20

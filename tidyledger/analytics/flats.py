@@ -17,6 +17,7 @@ from tidyledger.functions.text import category_value
 from tidyledger.operators.frames import aggregate, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.sequences import OrderedGroups, Running
+from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.operators.sizing import spread
 from tidyledger.sinks.batches import BatchTable
 from tidyledger.storage import materialize
@@ -37,7 +38,7 @@ def link_flats(transactions: DataFrame) -> DataFrame:
     filings = _with_addresses(transactions)
     refilings = near_duplicates(filings).where("txn_id <> cluster_id").selectExpr("txn_id", "cluster_id AS sale_id")
     refilings = materialize(refilings, "refilings")
-    flats = _flats_of(lookup(filings, refilings, ["txn_id"], "anti"))
+    flats = _flats_of(sparse_lookup(filings, refilings, ["txn_id"], "anti"))
 
     entries = lookup(transactions.selectExpr("txn_id"), refilings, ["txn_id"])
     evidence = """CASE
@@ -67,10 +68,10 @@ def register_flats(transactions: DataFrame, register: BatchTable) -> DataFrame:
     linked = link_flats(transactions).withColumnRenamed("flat_key", "flat")
     if register.batch_ids():
         linked = materialize(linked.join(register.read(), "txn_id", "left"), "linked")
+        keyed = lookup(linked, aggregate(linked, ["flat"], oldest_key="nvl(min(flat_key), flat)"), ["flat"])
     else:
-        linked = materialize(with_columns(linked, flat_key="bigint(NULL)"), "linked")
-    oldest = aggregate(linked, ["flat"], oldest_key="nvl(min(flat_key), flat)")
-    keyed = materialize(lookup(linked, oldest, ["flat"]), "keyed-flats")
+        keyed = with_columns(linked, flat_key="bigint(NULL)", oldest_key="flat")
+    keyed = materialize(keyed, "keyed-flats")
     new = keyed.where("flat_key IS NULL").selectExpr("txn_id", "oldest_key AS flat_key")
     if not new.isEmpty():
         register.append(new)
@@ -92,9 +93,12 @@ def _with_addresses(transactions: DataFrame) -> DataFrame:
         "resale_price",
     )
     tidy = materialize(tidy, "tidy")
-    spellings = street_clusters(tidy).selectExpr(*STREET, "canonical_name")
-    located = with_columns(lookup(tidy.where("block <> ''"), spellings, STREET, "inner"), street_name="canonical_name")
-    placed = with_columns(lookup(located, _reconciled_floors(located), FLAT_PROFILE, "inner"), storey_range="floors")
+    misspelt = street_clusters(tidy).where("canonical_name <> street_name").selectExpr(*STREET, "canonical_name")
+    located = sparse_lookup(tidy.where("town <> '' AND street_name <> '' AND block <> ''"), misspelt, STREET)
+    located = with_columns(located, street_name="nvl(canonical_name, street_name)")
+    narrowed = _reconciled_floors(located).where("floors <> storey_range")
+    placed = sparse_lookup(located.where(f"{lowest_floor('storey_range')} IS NOT NULL"), narrowed, FLAT_PROFILE)
+    placed = with_columns(placed, storey_range="nvl(floors, storey_range)")
     return materialize(placed.selectExpr(*tidy.columns), "addresses")
 
 

@@ -10,6 +10,8 @@ from tidyledger.analytics.sales import FLAT_PROFILE
 from tidyledger.operators.components import connected_components
 from tidyledger.operators.frames import aggregate, aggregate_by_sorting, hash_first, listed, with_columns
 from tidyledger.operators.lookup import lookup
+from tidyledger.operators.sieve import Sieve
+from tidyledger.operators.sizing import is_small
 from tidyledger.operators.spelling import one_edit_links
 from tidyledger.storage import materialize
 
@@ -41,7 +43,7 @@ def near_duplicates(sales: DataFrame) -> DataFrame:
     one month and one narrow price step are all linked, so they count as a single node. Among the
     nodes of two adjacent months, linking each to the next cheaper one connects all that must be.
     """
-    priced = with_columns(sales.dropna(subset=FLAT_PROFILE), price_step="floor(ln(resale_price) * 128)")
+    priced = with_columns(_in_company(sales.dropna(subset=FLAT_PROFILE)), price_step="floor(ln(resale_price) * 128)")
     cells = aggregate_by_sorting(
         priced,
         _PRICE_CELL,
@@ -74,5 +76,17 @@ def near_duplicates(sales: DataFrame) -> DataFrame:
     )
 
 
+def _in_company(sales: DataFrame) -> DataFrame:
+    """`sales` without most of those that have no sale of a like flat within a month, and so join no cluster."""
+    if is_small(sales):
+        return sales
+    sales = sales.select(*FLAT_PROFILE, "sale_month", "txn_id", "resale_price")
+    two_months = with_columns(sales, first_month="explode(array(sale_month - 1, sale_month))")
+    shared = Sieve.of_repeats(two_months, [*FLAT_PROFILE, "first_month"])
+    followers, others = shared.split(sales, [*FLAT_PROFILE, "sale_month - 1"])
+    followed, _ = shared.split(others, [*FLAT_PROFILE, "sale_month"])
+    return materialize(followers.union(followed), "in-company")
+
+
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return with_columns(lookup(nodes, connected_components(edges), ["node"]), component="nvl(component, node)")
