@@ -3,11 +3,13 @@
 import csv
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import Run
 from tests.support import CONFIG, NOON, assert_same_rows, column, frame, month, plan_of, records, transactions
 from tests.test_updates import assert_equal_to_a_full_run
+from tidyledger import storage
 from tidyledger.analytics import linkage
 from tidyledger.analytics.comparables import value_by_comparables
 from tidyledger.analytics.sales import usable_sales
@@ -25,6 +27,7 @@ from tidyledger.plans.zones import Zones
 from tidyledger.queries.common import catalog_below, keeper_below
 from tidyledger.sinks.catalog import PUBLISHED_ZONES
 from tidyledger.sinks.csv import write_csv, write_zone_csv
+from tidyledger.sinks.partitions import materialize_by_month
 
 # Made-up sales, of which the last few are refiled or damaged on purpose.
 SALES = records(
@@ -226,3 +229,31 @@ def test_sales_without_a_like_sale_nearby_are_not_clustered(spark, monkeypatch):
     found = linkage.near_duplicates(usable_sales(frame(spark, rows, "flat_transactions")))
     assert dict(found.select("txn_id", "cluster_id").collect()) == {1: 1, 2: 1, 4: 4, 5: 4}
     assert max(clustered) < 20
+
+
+def test_a_backfill_neither_shuffles_nor_copies_the_published_rows(spark, tmp_path, monkeypatch):
+    rows, scratch_folder, purposes = frame(spark, SALES, "resale_records"), storage.scratch_folder, []
+    ranged = rows_passed_to(monkeypatch, type(rows), "repartitionByRange")
+    monkeypatch.setattr(storage, "scratch_folder", lambda *named: purposes.append(named[1]) or scratch_folder(*named))
+    # The made-up town becomes frequent enough in the wider period, so a month with staying rows is rewritten.
+    rare = records(*({"town": "RARE", "month": when} for when in ("2010-02", "2012-05")), source_file="b.csv")
+    keeper = keeper_below(spark, str(tmp_path))
+    keeper.replace_all(rows.union(frame(spark, rare, "resale_records")))
+    for start in ("2012-01", "2010-01"):
+        config = RunConfig(start, minimum_category_frequency=2, as_of_date=CONFIG.as_of_date)
+        assert 2012 in keeper.refresh(config)
+    assert max(ranged) < 50 and not {"months", "tally"} & set(purposes)
+    assert "hash_0" not in pq.read_schema(next(tmp_path.glob("records/**/*.parquet"))).names
+    assert_equal_to_a_full_run(keeper, SALES + rare, config)
+
+
+@pytest.mark.parametrize("bytes_per_task", [10**9, 20_000])
+def test_months_are_gathered_apart_and_a_large_one_in_several_tasks(spark, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(sizing, "_STORED_BYTES_PER_TASK", bytes_per_task)
+    dated = "add_months(DATE'2012-01-01', int(if(id % 100 < 3, id % 100, 3))) AS month_date"
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("xxhash64(id) AS id", dated)
+    gathered = materialize_by_month(rows, "months")[1]
+    assert_same_rows(gathered, rows)
+    tasks, months = zip(*gathered.selectExpr("spark_partition_id()", "month_date").distinct().collect())
+    assert len(set(tasks)) == len(tasks) and [months.count(month(offset)) for offset in range(3)] == [1, 1, 1]
+    assert (months.count(month(3)) > 1) == (bytes_per_task == 20_000)
