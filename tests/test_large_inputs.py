@@ -257,3 +257,16 @@ def test_months_are_gathered_apart_and_a_large_one_in_several_tasks(spark, monke
     tasks, months = zip(*gathered.selectExpr("spark_partition_id()", "month_date").distinct().collect())
     assert len(set(tasks)) == len(tasks) and [months.count(month(offset)) for offset in range(3)] == [1, 1, 1]
     assert (months.count(month(3)) > 1) == (bytes_per_task == 20_000)
+
+
+def test_a_run_writes_equal_hashes_side_by_side(spark, tmp_path, set_limit):
+    set_limit(sizing.PLAIN_CSV_BYTES, -1)
+    sales = records(*({"block": str(n % 200 * 5), "street_name": f"LANE {n}"} for n in range(600)))
+    result = run_records(frame(spark, sales, "resale_records").coalesce(1), str(tmp_path), CONFIG)
+    hashes = []
+    for path in tmp_path.glob("hashed/*.csv.gz"):
+        with gzip.open(path, "rt", newline="", encoding="utf-8") as file:
+            hashes += [row["hashed_resale_identifier"] for row in csv.DictReader(file)]
+    assert len(hashes) == 600 and hashes[::3] == hashes[1::3] == hashes[2::3]
+    assert result.figures.first().distinct_identifiers == len(set(hashes)) == 200
+    assert stages.identifier_bitmaps(result.zones.transformed).count() == 16
