@@ -14,6 +14,7 @@ from tidyledger.analytics import linkage
 from tidyledger.analytics.comparables import value_by_comparables
 from tidyledger.analytics.sales import usable_sales
 from tidyledger.config import RunConfig
+from tidyledger.functions.identifiers import packed_hash
 from tidyledger.operators import lookup, sizing
 from tidyledger.operators.sieve import sparse_lookup
 from tidyledger.plans import audit, deliveries, stages
@@ -270,3 +271,19 @@ def test_a_run_writes_equal_hashes_side_by_side(spark, tmp_path, set_limit):
     assert len(hashes) == 600 and hashes[::3] == hashes[1::3] == hashes[2::3]
     assert result.figures.first().distinct_identifiers == len(set(hashes)) == 200
     assert stages.identifier_bitmaps(result.zones.transformed).count() == 16
+
+
+def test_merged_hashes_are_counted_again_without_the_sales(spark):
+    rows = frame(spark, NEW_SALES, "resale_records")
+    figures = audit.audit(Zones(rows, CONFIG, reused=True, hash_of=lambda identifier: f"left({identifier}, 3)"))
+    assert "sale_0" not in plan_of(figures)
+    counts = figures.select("distinct_sales", "hashed", "distinct_identifiers", "distinct_hashes").first()
+    assert tuple(counts) == (150, 150, 150, 15)
+
+
+def test_packing_halves_a_hash_and_merges_no_texts(spark):
+    # Made-up hashes, most of them malformed on purpose.
+    texts = ["ab" * 32, "ab", "AB", "0a", "a", "", "00", "zz", "7a7a", "ab\n", "é", None]
+    rows = frame(spark, ({"id": index, "text": text} for index, text in enumerate(texts)), "id int, text string")
+    packed = column(rows.selectExpr("id", f"{packed_hash('text')} AS packed"), "packed", by="id")
+    assert len(set(packed)) == len(texts) and len(packed[0]) == 33 and packed[-1] is None

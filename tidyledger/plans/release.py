@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidyledger.config import RunConfig
+from tidyledger.functions.identifiers import packed_hash
 from tidyledger.operators.frames import aggregate, side_by_side
 from tidyledger.plans import stages
 from tidyledger.plans.manifest import read_summary, withdraw_manifest, write_manifest
@@ -66,5 +67,6 @@ def live_state(catalog: ZoneCatalog, output_dir: str) -> dict:
         return {}
     catalog.register()
     counts = [aggregate(catalog.table(zone), [], **{f"live_{zone}": "count(*)"}) for zone in PUBLISHED_ZONES]
-    hashes = aggregate(catalog.table("hashed"), [], live_distinct_hashes="count(DISTINCT hashed_resale_identifier)")
+    digest = packed_hash("hashed_resale_identifier")
+    hashes = aggregate(catalog.table("hashed"), [], live_distinct_hashes=f"count(DISTINCT {digest})")
     return {"live_release_id": summary.get("release_id"), **side_by_side([*counts, hashes]).first().asDict()}
