@@ -287,3 +287,10 @@ def test_packing_halves_a_hash_and_merges_no_texts(spark):
     rows = frame(spark, ({"id": index, "text": text} for index, text in enumerate(texts)), "id int, text string")
     packed = column(rows.selectExpr("id", f"{packed_hash('text')} AS packed"), "packed", by="id")
     assert len(set(packed)) == len(texts) and len(packed[0]) == 33 and packed[-1] is None
+
+
+def test_only_resent_deliveries_are_shuffled_to_drop_repeats(spark, monkeypatch):
+    stored, delivered = (frame(spark, rows, "resale_records") for rows in (NEW_SALES, SALES + SALES[-5:] * 2))
+    compared = rows_passed_to(monkeypatch, type(stored), "distinct")
+    assert_same_rows(deliveries.combined_input(stored, delivered), NEW_SALES + SALES)
+    assert 15 <= max(compared) < 50
