@@ -294,3 +294,12 @@ def test_only_resent_deliveries_are_shuffled_to_drop_repeats(spark, monkeypatch)
     compared = rows_passed_to(monkeypatch, type(stored), "distinct")
     assert_same_rows(deliveries.combined_input(stored, delivered), NEW_SALES + SALES)
     assert 15 <= max(compared) < 50
+
+
+def test_the_hash_check_finds_all_identifiers_without_shuffling_them(spark):
+    zones = Zones(frame(spark, SALES, "resale_records"), CONFIG, by_month=True).require_distinct_hashes()
+    plan = plan_of(zones.identifiers)
+    assert "hashpartitioning(block" not in plan and "hashpartitioning(resale_identifier" not in plan
+    assert_same_rows(zones.identifiers, zones.transformed.select("resale_identifier").distinct())
+    edges = [{"resale_identifier": value} for value in ("S0004501T", "S0634501T", "S0644501T", "S999In12É", None)]
+    assert_same_rows(stages.distinct_identifiers(frame(spark, edges * 2, "resale_identifier string")), edges)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tidyledger.functions.identifiers import packed_hash
 from tidyledger.operators.frames import listed
 from tidyledger.operators.lookup import lookup
 from tidyledger.operators.quantiles import median, summarize
@@ -23,7 +24,7 @@ _SPAN_FIGURES_SQL = f"""
                count(*) AS sale_count,
                count_if(is_anomalous_price) AS anomaly_count,
                avg(resale_price) AS mean_price,
-               count(DISTINCT hashed_resale_identifier) AS distinct_hashes
+               count(DISTINCT {packed_hash("hashed_resale_identifier")}) AS distinct_hashes
         FROM IDENTIFIER(:hashed) WHERE {_IN_SPAN} GROUP BY ALL
     ), failures AS (
         SELECT {listed(_GROUP)}, count(*) AS failed_rows
