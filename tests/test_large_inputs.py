@@ -276,7 +276,7 @@ def test_a_run_writes_equal_hashes_side_by_side(spark, tmp_path, set_limit):
 def test_merged_hashes_are_counted_again_without_the_sales(spark):
     rows = frame(spark, NEW_SALES, "resale_records")
     figures = audit.audit(Zones(rows, CONFIG, reused=True, hash_of=lambda identifier: f"left({identifier}, 3)"))
-    assert "sale_0" not in plan_of(figures)
+    assert "sale_0" not in plan_of(figures) and "street_name" not in plan_of(figures)
     counts = figures.select("distinct_sales", "hashed", "distinct_identifiers", "distinct_hashes").first()
     assert tuple(counts) == (150, 150, 150, 15)
 
